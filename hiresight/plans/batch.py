@@ -255,3 +255,14 @@ def uppercase_export(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return write_then_return(spark, "uppercase_export", result,
                              lambda d, p: sink_csv(d, p, mode="error"), out_dir)
 
+
+
+# ---------------------------------------------------------------- near copies
+
+def near_duplicate_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of postings whose descriptions are near copies (Jaccard >= 0.8
+    over 5-word shingles)."""
+    from hiresight.operators.near_duplicates import near_duplicate_pairs
+
+    docs = read_table(spark, base_dir, "job_postings").select("job_id", "description")
+    return near_duplicate_pairs(docs, "job_id", "description")

@@ -6,6 +6,10 @@ pure DataFrame function; ``KeyedTable`` keeps the result as numbered Parquet
 versions so that a job never overwrites the folder it is reading, and a
 replayed micro-batch whose version is already complete is skipped.
 
+When the writer passes an order, every stored row keeps it in a hidden
+``_rank`` column, so a late, older version of a key arriving in a later
+micro-batch never replaces a newer one.
+
 Each version is a full rewrite of the table.  That suits tables up to a few
 hundred million keys; beyond that, write through a keyed store connector or a
 table format with ``MERGE``.
@@ -13,7 +17,7 @@ table format with ``MERGE``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,39 +25,49 @@ from pyspark.sql import types as T
 
 from hiresight.sinks import fs
 
+RANK = "_rank"
 _VERSION_PREFIX = "version="
 
 
 def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
-                order: Sequence[Column] | None = None) -> DataFrame:
+                order: Sequence[Column] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Merge ``incoming`` into ``stored``, one row per key.
 
-    A key present in ``incoming`` takes all values of its winning incoming row
-    (the largest ``order``, so a newer null replaces an older value); stored
+    A key present in ``incoming`` takes all values of its winning row: the
+    incoming row with the largest ``order`` (so a newer null replaces an older
+    value), unless ``stored`` keeps a ``_rank`` that is larger still.  Stored
     keys that are not incoming keep their row.  Null and empty keys are never
-    written.  The merge is one aggregation keyed by ``keys``: partial
-    aggregation runs before the shuffle, so a hot key costs one row per task.
+    written.  The merge is one aggregation keyed by ``keys``: ``max_by`` keeps
+    one candidate per key and task before the shuffle, so a hot key costs one
+    row per task.  With an order the result carries ``_rank``.
     """
-    cols = stored.columns
+    cols = list(columns or [c for c in stored.columns if c != RANK])
     order = list(order or [])
-    rank_fields = [F.lit(0).alias("_side")] + [F.lit(None).cast(o_type).alias(f"_o{i}")
-                   for i, o_type in enumerate(_order_types(incoming, order))]
-    new_rank = [F.lit(1).alias("_side")] + [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    old = stored.select(F.struct(*cols).alias("_row"), F.struct(*rank_fields).alias("_rank"),
-                        *[F.col(k).alias(f"_k_{k}") for k in keys])
-    new = incoming.select(F.struct(*cols).alias("_row"), F.struct(*new_rank).alias("_rank"),
-                          *[F.col(k).alias(f"_k_{k}") for k in keys])
+    new_rank = F.struct(F.lit(1).alias("side"), *[o.alias(f"o{i}") for i, o in enumerate(order)])
+    rank_type = incoming.select(new_rank.alias("r")).schema["r"].dataType
+    if RANK in stored.columns:
+        old_rank = F.col(RANK).cast(rank_type)
+    else:
+        old_rank = F.struct(F.lit(0).alias("side"), *[
+            F.lit(None).cast(f.dataType).alias(f.name) for f in rank_type.fields[1:]])
+    old = stored.select(F.struct(*cols).alias("_row"), old_rank.alias("_r"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    new = incoming.select(F.struct(*cols).alias("_row"), new_rank.alias("_r"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
     both = old.unionByName(new)
-    for k in keys:
-        both = both.where(F.col(f"_k_{k}").isNotNull() & (F.col(f"_k_{k}").cast("string") != ""))
-    merged = both.groupBy(*[f"_k_{k}" for k in keys]).agg(F.max_by("_row", "_rank").alias("_row"))
-    return merged.select("_row.*")
+    for i, _ in enumerate(keys):
+        k = F.col(f"_k{i}")
+        both = both.where(k.isNotNull() & (k.cast("string") != ""))
+    merged = both.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(
+        F.max_by(F.struct("_row", "_r"), "_r").alias("_w"))
+    out = merged.select("_w._row.*", F.col("_w._r").alias(RANK))
+    return out if order else out.drop(RANK)
 
 
-def _order_types(df: DataFrame, order: Sequence[Column]) -> list[T.DataType]:
-    if not order:
-        return []
-    return [f.dataType for f in df.select(*order).schema.fields]
+def add_counts(stored: DataFrame, deltas: DataFrame, key: str, value: str) -> DataFrame:
+    """Add signed ``deltas`` to stored counts per key (null is a key of its
+    own) and drop keys whose count falls to zero."""
+    both = stored.select(key, value).unionByName(deltas.select(key, value))
+    summed = both.groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
+    return summed.where(F.col(value) != 0)
 
 
 class KeyedTable:
@@ -65,7 +79,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
 
-    def _committed_versions(self) -> list[int]:
+    def committed_versions(self) -> list[int]:
         out = []
         for name in fs.list_subdirs(self.spark, self.path):
             if name.startswith(_VERSION_PREFIX) and fs.exists(
@@ -74,39 +88,53 @@ class KeyedTable:
         return sorted(out)
 
     def latest_version(self) -> int | None:
-        versions = self._committed_versions()
+        versions = self.committed_versions()
         return versions[-1] if versions else None
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{version:012d}"
 
-    def current(self) -> DataFrame:
-        """The newest complete version, or an empty table."""
+    def stored(self) -> DataFrame | None:
+        """The newest complete version with any hidden columns, or None."""
         version = self.latest_version()
         if version is None:
+            return None
+        return self.spark.read.parquet(self._version_path(version))
+
+    def current(self) -> DataFrame:
+        """The newest complete version, as the table's schema; empty if none."""
+        stored = self.stored()
+        if stored is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        return stored.select(*self.schema.names)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from stored rows, once; later calls change nothing."""
         if self.latest_version() is None:
-            self._write(rows.select(*self.schema.names), 0)
+            self.commit(rows.select(*self.schema.names), 0)
 
     def upsert(self, incoming: DataFrame, order: Sequence[Column] | None = None,
                version: int | None = None) -> int:
-        """Merge ``incoming`` into the current rows and commit a new version.
+        """Merge ``incoming`` into the stored rows and commit a new version."""
+        return self.apply(lambda stored: upsert_rows(stored, incoming, self.keys, order,
+                                                     columns=self.schema.names), version)
+
+    def apply(self, merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
+        """Commit ``merge(stored rows)`` as a new version.
 
         Pass ``version`` (for example derived from a micro-batch id) to make a
         replay idempotent: if that version is already complete nothing is
         written again.  Returns the committed version.
         """
-        latest = self.latest_version()
-        if version is not None and version in self._committed_versions():
+        versions = self.committed_versions()
+        if version is not None and version in versions:
             return version
-        target = version if version is not None else (0 if latest is None else latest + 1)
-        merged = upsert_rows(self.current(), incoming, self.keys, order)
-        self._write(merged, target)
+        target = version if version is not None else (versions[-1] + 1 if versions else 0)
+        stored = self.stored()
+        if stored is None:
+            stored = self.spark.createDataFrame([], self.schema)
+        self.commit(merge(stored), target)
         return target
 
-    def _write(self, df: DataFrame, version: int) -> None:
+    def commit(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self._version_path(version))

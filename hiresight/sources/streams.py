@@ -57,3 +57,20 @@ def stream_table_column(spark: SparkSession, path: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the Parquet files of table ``name`` under ``base_dir`` as a
+    stream: a folder of part files, or a single ``name.parquet`` file, which
+    is picked out of its folder by name."""
+    from hiresight.sinks import fs
+    from hiresight.sources.tables import table_path
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(base_dir, name)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
