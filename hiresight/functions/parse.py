@@ -29,7 +29,8 @@ def is_plain_decimal(c: ColumnOrName) -> Column:
 def decimal_or_null(c: ColumnOrName) -> Column:
     """The value of a plain decimal number as a double, otherwise null."""
     c = _col(c)
-    return F.when(is_plain_decimal(c), F.trim(c).try_cast(T.DoubleType()))
+    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(is_plain_decimal(c), stripped.try_cast(T.DoubleType()))
 
 
 def salary_mean(mx: ColumnOrName, md: ColumnOrName, mn: ColumnOrName) -> Column:

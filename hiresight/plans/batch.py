@@ -266,3 +266,211 @@ def near_duplicate_postings(spark: SparkSession, base_dir: str) -> DataFrame:
 
     docs = read_table(spark, base_dir, "job_postings").select("job_id", "description")
     return near_duplicate_pairs(docs, "job_id", "description")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables (one view per table name) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+DISTINCT_LOCATIONS_SQL = r"""
+SELECT DISTINCT location FROM job_postings
+"""
+
+LOCATION_CATALOG_SQL = r"""
+SELECT location FROM (SELECT DISTINCT location FROM tech_jobs)
+UNION ALL SELECT location FROM (SELECT DISTINCT "Location" AS location FROM merged_jobs)
+UNION ALL SELECT location FROM (SELECT DISTINCT "Location" AS location FROM online_jobs)
+"""
+
+LOCATION_CATALOG_GLOBAL_SQL = r"""
+SELECT DISTINCT location FROM (
+  SELECT location FROM tech_jobs
+  UNION ALL SELECT "Location" FROM merged_jobs
+  UNION ALL SELECT "Location" FROM online_jobs)
+"""
+
+LOCATION_JOB_COUNTS_SQL = r"""
+SELECT location, count(*) AS count FROM job_postings GROUP BY location
+"""
+
+SHORT_TITLES_SQL = r"""
+SELECT title FROM job_postings WHERE title IS NOT NULL AND length(title) < 40
+UNION ALL SELECT "Title" FROM online_jobs WHERE "Title" IS NOT NULL AND length("Title") < 40
+"""
+
+ROLE_JOB_COUNTS_SQL = r"""
+SELECT title, count(*) AS count FROM job_postings GROUP BY title
+"""
+
+COMPANY_JOB_COUNTS_SQL = r"""
+SELECT company_id, count(*) AS count FROM job_postings GROUP BY company_id
+"""
+
+AGENCY_JOB_COUNTS_SQL = r"""
+SELECT agency, count(*) AS count FROM nyc_jobs GROUP BY agency
+"""
+
+AGENCY_OPEN_POSITIONS_SQL = r"""
+SELECT agency, count(*) AS jobs, CAST(sum(positions) AS BIGINT) AS positions
+FROM (SELECT agency, job_id, max(number_of_positions) AS positions FROM nyc_jobs GROUP BY agency, job_id)
+GROUP BY agency
+"""
+
+COMPANY_LOCATION_COUNTS_SQL = r"""
+SELECT company_id, location, count(*) AS postings FROM job_postings GROUP BY company_id, location
+"""
+
+COMPANY_MENTIONS_SQL = r"""
+SELECT company, count(*) AS count FROM (
+  SELECT company_name AS company FROM tech_jobs UNION ALL SELECT "Company" FROM online_jobs)
+GROUP BY company
+"""
+
+UNIFIED_POSTINGS_SQL = r"""
+SELECT 'job_postings' AS source, title, CAST(company_id AS VARCHAR) AS company, location FROM job_postings
+UNION ALL SELECT 'tech_jobs', designation, company_name, location FROM tech_jobs
+UNION ALL SELECT 'nyc_jobs', business_title, agency, CAST(NULL AS VARCHAR) FROM nyc_jobs
+UNION ALL SELECT 'merged_jobs', "Category", CAST(NULL AS VARCHAR), "Location" FROM merged_jobs
+UNION ALL SELECT 'online_jobs', "Title", "Company", "Location" FROM online_jobs
+"""
+
+ROLE_MENTIONS_ALL_SQL = r"""
+SELECT title, count(*) AS postings, CAST(count(DISTINCT source) AS INTEGER) AS sources
+FROM (SELECT source, trim(regexp_replace(lower(title), '\s+', ' ', 'g')) AS title FROM (
+SELECT 'job_postings' AS source, title, CAST(company_id AS VARCHAR) AS company, location FROM job_postings
+UNION ALL SELECT 'tech_jobs', designation, company_name, location FROM tech_jobs
+UNION ALL SELECT 'nyc_jobs', business_title, agency, CAST(NULL AS VARCHAR) FROM nyc_jobs
+UNION ALL SELECT 'merged_jobs', "Category", CAST(NULL AS VARCHAR), "Location" FROM merged_jobs
+UNION ALL SELECT 'online_jobs', "Title", "Company", "Location" FROM online_jobs))
+WHERE title IS NOT NULL AND title <> ''
+GROUP BY title
+"""
+
+WORKPLACE_SHARE_BY_CATEGORY_SQL = r"""
+SELECT "Category", count(*) AS postings,
+  count(*) FILTER (WHERE "Workplace" = 'Remote') AS remote,
+  count(*) FILTER (WHERE "Workplace" = 'Hybrid') AS hybrid,
+  count(*) FILTER (WHERE "Workplace" = 'On-site') AS onsite,
+  count(*) FILTER (WHERE "Workplace" IS NULL OR "Workplace" NOT IN ('Remote', 'Hybrid', 'On-site')) AS unknown,
+  CAST(count(*) FILTER (WHERE "Workplace" = 'Remote') AS DOUBLE) / count(*) AS remote_share
+FROM merged_jobs GROUP BY "Category"
+"""
+
+REMOTE_COUNT_SQL = r"""
+SELECT count(*) FILTER (WHERE remote_allowed = '1.0') AS remote_count FROM job_postings
+"""
+
+REMOTE_COUNT_BOOLEAN_SQL = r"""
+SELECT 'remote' AS key, count(*) AS count FROM job_postings WHERE lower(remote_allowed) = 'true' GROUP BY 1
+"""
+
+REMOTE_SHARE_SQL = r"""
+SELECT count(*) FILTER (WHERE remote_allowed = '1.0') AS remote_count, count(*) AS total,
+  CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE remote_allowed = '1.0') AS DOUBLE) / count(*) END AS remote_share
+FROM job_postings
+"""
+
+REMOTE_SHARE_BY_COMPANY_SQL = r"""
+SELECT company_id, count(*) AS total, count(*) FILTER (WHERE remote_allowed = '1.0') AS remote_count,
+  CAST(count(*) FILTER (WHERE remote_allowed = '1.0') AS DOUBLE) / count(*) AS remote_share
+FROM job_postings GROUP BY company_id
+"""
+
+AVERAGE_SALARY_SQL = r"""
+SELECT 'salary' AS key, avg(v) AS avg_salary FROM (SELECT (CASE WHEN regexp_full_match(max_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(max_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END + CASE WHEN regexp_full_match(med_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(med_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END + CASE WHEN regexp_full_match(min_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(min_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END) / 3 AS v FROM job_postings) GROUP BY 1
+"""
+
+AVERAGE_SALARY_BY_PAY_PERIOD_SQL = r"""
+SELECT pay_period, count(*) AS rows, avg(v) AS avg_salary, min(lo) AS lowest, max(hi) AS highest
+FROM (SELECT pay_period, (CASE WHEN regexp_full_match(max_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(max_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END + CASE WHEN regexp_full_match(med_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(med_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END + CASE WHEN regexp_full_match(min_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(min_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END) / 3 AS v, CASE WHEN regexp_full_match(min_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(min_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lo, CASE WHEN regexp_full_match(max_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(max_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS hi FROM job_postings)
+WHERE pay_period IS NOT NULL AND v IS NOT NULL
+GROUP BY pay_period
+"""
+
+AVERAGE_SALARY_PER_LOCATION_SQL = r"""
+SELECT location, count(v) AS usable, avg(v) AS avg_salary FROM (SELECT location, (CASE WHEN regexp_full_match(max_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(max_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END + CASE WHEN regexp_full_match(med_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(med_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END + CASE WHEN regexp_full_match(min_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(min_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END) / 3 AS v FROM job_postings) GROUP BY location
+"""
+
+AVERAGE_SALARY_PER_ROLE_SQL = r"""
+SELECT title, avg(v) AS avg_salary FROM (SELECT title, (CASE WHEN regexp_full_match(max_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(max_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END + CASE WHEN regexp_full_match(med_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(med_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END + CASE WHEN regexp_full_match(min_salary, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(regexp_replace(min_salary, '^\s+|\s+$', '', 'g') AS DOUBLE) END) / 3 AS v FROM job_postings) GROUP BY title
+"""
+
+TECH_SKILL_DEMAND_SQL = r"""
+SELECT skill, count(*) FILTER (WHERE flag = 1) AS postings,
+  CAST(count(*) FILTER (WHERE flag = 1) AS DOUBLE) / (SELECT count(*) FROM tech_jobs) AS share
+FROM (UNPIVOT (SELECT python, cpp, java, hadoop, scala, flask, pandas, spark, numpy, php, sql, mysql, css, mongodb, nltk, tensorflow, linux, ruby, javascript, django, react, reactjs, ai, ui, tableau, nodejs, excel, power_bi, selenium, html, ml FROM tech_jobs) ON python, cpp, java, hadoop, scala, flask, pandas, spark, numpy, php, sql, mysql, css, mongodb, nltk, tensorflow, linux, ruby, javascript, django, react, reactjs, ai, ui, tableau, nodejs, excel, power_bi, selenium, html, ml INTO NAME skill VALUE flag)
+GROUP BY skill
+"""
+
+SKILL_DEMAND_BY_CLASS_SQL = r"""
+WITH rows AS (SELECT row_number() OVER () AS rid, class, python, cpp, java, hadoop, scala, flask, pandas, spark, numpy, php, sql, mysql, css, mongodb, nltk, tensorflow, linux, ruby, javascript, django, react, reactjs, ai, ui, tableau, nodejs, excel, power_bi, selenium, html, ml FROM tech_jobs),
+long AS (UNPIVOT rows ON python, cpp, java, hadoop, scala, flask, pandas, spark, numpy, php, sql, mysql, css, mongodb, nltk, tensorflow, linux, ruby, javascript, django, react, reactjs, ai, ui, tableau, nodejs, excel, power_bi, selenium, html, ml INTO NAME skill VALUE flag),
+sizes AS (SELECT class, count(*) AS n FROM tech_jobs GROUP BY class)
+SELECT l.class, l.skill, count(*) FILTER (WHERE l.flag = 1) AS postings,
+  CAST(count(*) FILTER (WHERE l.flag = 1) AS DOUBLE) / any_value(s.n) AS share
+FROM long l JOIN sizes s ON l.class IS NOT DISTINCT FROM s.class
+GROUP BY l.class, l.skill
+"""
+
+SKILL_PAIRS_SQL = r"""
+WITH rows AS (SELECT row_number() OVER () AS rid, python, cpp, java, hadoop, scala, flask, pandas, spark, numpy, php, sql, mysql, css, mongodb, nltk, tensorflow, linux, ruby, javascript, django, react, reactjs, ai, ui, tableau, nodejs, excel, power_bi, selenium, html, ml FROM tech_jobs),
+long AS (SELECT rid, skill FROM (UNPIVOT rows ON python, cpp, java, hadoop, scala, flask, pandas, spark, numpy, php, sql, mysql, css, mongodb, nltk, tensorflow, linux, ruby, javascript, django, react, reactjs, ai, ui, tableau, nodejs, excel, power_bi, selenium, html, ml INTO NAME skill VALUE flag) WHERE flag = 1)
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS pairs
+FROM long a JOIN long b ON a.rid = b.rid AND a.skill < b.skill
+GROUP BY a.skill, b.skill
+"""
+
+SKILL_KEYWORDS_SQL = r"""
+SELECT skill, count(*) AS count FROM (
+  SELECT unnest(regexp_extract_all(lower(t), '[\p{L}\p{N}+#]+(?:\.[\p{L}\p{N}]+)*')) AS skill FROM (
+    SELECT skills_desc AS t FROM job_postings UNION ALL SELECT "RequiredQual" FROM online_jobs))
+GROUP BY skill
+"""
+
+KEYWORD_RANKING_SQL = r"""
+WITH words AS (
+  SELECT 'job_postings' AS source, unnest(string_split(concat_ws(' ', CAST("job_id" AS VARCHAR), CAST("company_id" AS VARCHAR), CAST("title" AS VARCHAR), CAST("description" AS VARCHAR), CAST("max_salary" AS VARCHAR), CAST("med_salary" AS VARCHAR), CAST("min_salary" AS VARCHAR), CAST("pay_period" AS VARCHAR), CAST("formatted_work_type" AS VARCHAR), CAST("location" AS VARCHAR), CAST("applies" AS VARCHAR), CAST("remote_allowed" AS VARCHAR), CAST("views" AS VARCHAR), CAST("job_posting_url" AS VARCHAR), CAST("application_url" AS VARCHAR), CAST("application_type" AS VARCHAR), CAST("formatted_experience_level" AS VARCHAR), CAST("skills_desc" AS VARCHAR), CAST("posting_domain" AS VARCHAR), CAST("sponsored" AS VARCHAR), CAST("work_type" AS VARCHAR), CAST("currency" AS VARCHAR), CAST("compensation_type" AS VARCHAR), CAST("scraped" AS VARCHAR)), ' ')) AS word FROM job_postings
+  UNION ALL SELECT 'tech_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("company_name" AS VARCHAR), CAST("class" AS VARCHAR), CAST("designation" AS VARCHAR), CAST("location" AS VARCHAR), CAST("total_applicants" AS VARCHAR), CAST("linkedin_followers" AS VARCHAR), CAST("level" AS VARCHAR), CAST("involvement" AS VARCHAR), CAST("employee_count" AS VARCHAR), CAST("industry" AS VARCHAR), CAST("python" AS VARCHAR), CAST("cpp" AS VARCHAR), CAST("java" AS VARCHAR), CAST("hadoop" AS VARCHAR), CAST("scala" AS VARCHAR), CAST("flask" AS VARCHAR), CAST("pandas" AS VARCHAR), CAST("spark" AS VARCHAR), CAST("numpy" AS VARCHAR), CAST("php" AS VARCHAR), CAST("sql" AS VARCHAR), CAST("mysql" AS VARCHAR), CAST("css" AS VARCHAR), CAST("mongodb" AS VARCHAR), CAST("nltk" AS VARCHAR), CAST("tensorflow" AS VARCHAR), CAST("linux" AS VARCHAR), CAST("ruby" AS VARCHAR), CAST("javascript" AS VARCHAR), CAST("django" AS VARCHAR), CAST("react" AS VARCHAR), CAST("reactjs" AS VARCHAR), CAST("ai" AS VARCHAR), CAST("ui" AS VARCHAR), CAST("tableau" AS VARCHAR), CAST("nodejs" AS VARCHAR), CAST("excel" AS VARCHAR), CAST("power_bi" AS VARCHAR), CAST("selenium" AS VARCHAR), CAST("html" AS VARCHAR), CAST("ml" AS VARCHAR)), ' ')) AS word FROM tech_jobs
+  UNION ALL SELECT 'nyc_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("job_id" AS VARCHAR), CAST("agency" AS VARCHAR), CAST("posting_type" AS VARCHAR), CAST("number_of_positions" AS VARCHAR), CAST("business_title" AS VARCHAR), CAST("civil_service_title" AS VARCHAR), CAST("title_code_no" AS VARCHAR), CAST("level" AS VARCHAR), CAST("job_category" AS VARCHAR), CAST("full_time_part_time_indicator" AS VARCHAR), CAST("salary" AS VARCHAR)), ' ')) AS word FROM nyc_jobs
+  UNION ALL SELECT 'merged_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("_c0" AS VARCHAR), CAST("Category" AS VARCHAR), CAST("Workplace" AS VARCHAR), CAST("Location" AS VARCHAR), CAST("Department" AS VARCHAR), CAST("Type" AS VARCHAR)), ' ')) AS word FROM merged_jobs
+  UNION ALL SELECT 'online_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("jobpost" AS VARCHAR), CAST("date" AS VARCHAR), CAST("Title" AS VARCHAR), CAST("Company" AS VARCHAR), CAST("AnnouncementCode" AS VARCHAR), CAST("Term" AS VARCHAR), CAST("Eligibility" AS VARCHAR), CAST("Audience" AS VARCHAR), CAST("StartDate" AS VARCHAR), CAST("Duration" AS VARCHAR), CAST("Location" AS VARCHAR), CAST("JobDescription" AS VARCHAR), CAST("JobRequirment" AS VARCHAR), CAST("RequiredQual" AS VARCHAR), CAST("Salary" AS VARCHAR), CAST("ApplicationP" AS VARCHAR), CAST("OpeningDate" AS VARCHAR), CAST("Deadline" AS VARCHAR), CAST("Notes" AS VARCHAR), CAST("AboutC" AS VARCHAR), CAST("Attach" AS VARCHAR), CAST("Year" AS VARCHAR), CAST("Month" AS VARCHAR)), ' ')) AS word FROM online_jobs)
+SELECT word, count(*) AS count FROM words WHERE length(word) >= 4 GROUP BY word ORDER BY count DESC, word
+"""
+
+TOP_KEYWORDS_SQL = r"""
+WITH words AS (
+  SELECT 'job_postings' AS source, unnest(string_split(concat_ws(' ', CAST("job_id" AS VARCHAR), CAST("company_id" AS VARCHAR), CAST("title" AS VARCHAR), CAST("description" AS VARCHAR), CAST("max_salary" AS VARCHAR), CAST("med_salary" AS VARCHAR), CAST("min_salary" AS VARCHAR), CAST("pay_period" AS VARCHAR), CAST("formatted_work_type" AS VARCHAR), CAST("location" AS VARCHAR), CAST("applies" AS VARCHAR), CAST("remote_allowed" AS VARCHAR), CAST("views" AS VARCHAR), CAST("job_posting_url" AS VARCHAR), CAST("application_url" AS VARCHAR), CAST("application_type" AS VARCHAR), CAST("formatted_experience_level" AS VARCHAR), CAST("skills_desc" AS VARCHAR), CAST("posting_domain" AS VARCHAR), CAST("sponsored" AS VARCHAR), CAST("work_type" AS VARCHAR), CAST("currency" AS VARCHAR), CAST("compensation_type" AS VARCHAR), CAST("scraped" AS VARCHAR)), ' ')) AS word FROM job_postings
+  UNION ALL SELECT 'tech_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("company_name" AS VARCHAR), CAST("class" AS VARCHAR), CAST("designation" AS VARCHAR), CAST("location" AS VARCHAR), CAST("total_applicants" AS VARCHAR), CAST("linkedin_followers" AS VARCHAR), CAST("level" AS VARCHAR), CAST("involvement" AS VARCHAR), CAST("employee_count" AS VARCHAR), CAST("industry" AS VARCHAR), CAST("python" AS VARCHAR), CAST("cpp" AS VARCHAR), CAST("java" AS VARCHAR), CAST("hadoop" AS VARCHAR), CAST("scala" AS VARCHAR), CAST("flask" AS VARCHAR), CAST("pandas" AS VARCHAR), CAST("spark" AS VARCHAR), CAST("numpy" AS VARCHAR), CAST("php" AS VARCHAR), CAST("sql" AS VARCHAR), CAST("mysql" AS VARCHAR), CAST("css" AS VARCHAR), CAST("mongodb" AS VARCHAR), CAST("nltk" AS VARCHAR), CAST("tensorflow" AS VARCHAR), CAST("linux" AS VARCHAR), CAST("ruby" AS VARCHAR), CAST("javascript" AS VARCHAR), CAST("django" AS VARCHAR), CAST("react" AS VARCHAR), CAST("reactjs" AS VARCHAR), CAST("ai" AS VARCHAR), CAST("ui" AS VARCHAR), CAST("tableau" AS VARCHAR), CAST("nodejs" AS VARCHAR), CAST("excel" AS VARCHAR), CAST("power_bi" AS VARCHAR), CAST("selenium" AS VARCHAR), CAST("html" AS VARCHAR), CAST("ml" AS VARCHAR)), ' ')) AS word FROM tech_jobs
+  UNION ALL SELECT 'nyc_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("job_id" AS VARCHAR), CAST("agency" AS VARCHAR), CAST("posting_type" AS VARCHAR), CAST("number_of_positions" AS VARCHAR), CAST("business_title" AS VARCHAR), CAST("civil_service_title" AS VARCHAR), CAST("title_code_no" AS VARCHAR), CAST("level" AS VARCHAR), CAST("job_category" AS VARCHAR), CAST("full_time_part_time_indicator" AS VARCHAR), CAST("salary" AS VARCHAR)), ' ')) AS word FROM nyc_jobs
+  UNION ALL SELECT 'merged_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("_c0" AS VARCHAR), CAST("Category" AS VARCHAR), CAST("Workplace" AS VARCHAR), CAST("Location" AS VARCHAR), CAST("Department" AS VARCHAR), CAST("Type" AS VARCHAR)), ' ')) AS word FROM merged_jobs
+  UNION ALL SELECT 'online_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("jobpost" AS VARCHAR), CAST("date" AS VARCHAR), CAST("Title" AS VARCHAR), CAST("Company" AS VARCHAR), CAST("AnnouncementCode" AS VARCHAR), CAST("Term" AS VARCHAR), CAST("Eligibility" AS VARCHAR), CAST("Audience" AS VARCHAR), CAST("StartDate" AS VARCHAR), CAST("Duration" AS VARCHAR), CAST("Location" AS VARCHAR), CAST("JobDescription" AS VARCHAR), CAST("JobRequirment" AS VARCHAR), CAST("RequiredQual" AS VARCHAR), CAST("Salary" AS VARCHAR), CAST("ApplicationP" AS VARCHAR), CAST("OpeningDate" AS VARCHAR), CAST("Deadline" AS VARCHAR), CAST("Notes" AS VARCHAR), CAST("AboutC" AS VARCHAR), CAST("Attach" AS VARCHAR), CAST("Year" AS VARCHAR), CAST("Month" AS VARCHAR)), ' ')) AS word FROM online_jobs),
+counts AS (SELECT word, count(*) AS count FROM words WHERE length(word) >= 4 GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM counts ORDER BY count DESC, word LIMIT 20
+"""
+
+KEYWORD_COUNTS_BY_SOURCE_SQL = r"""
+WITH words AS (
+  SELECT 'job_postings' AS source, unnest(string_split(concat_ws(' ', CAST("job_id" AS VARCHAR), CAST("company_id" AS VARCHAR), CAST("title" AS VARCHAR), CAST("description" AS VARCHAR), CAST("max_salary" AS VARCHAR), CAST("med_salary" AS VARCHAR), CAST("min_salary" AS VARCHAR), CAST("pay_period" AS VARCHAR), CAST("formatted_work_type" AS VARCHAR), CAST("location" AS VARCHAR), CAST("applies" AS VARCHAR), CAST("remote_allowed" AS VARCHAR), CAST("views" AS VARCHAR), CAST("job_posting_url" AS VARCHAR), CAST("application_url" AS VARCHAR), CAST("application_type" AS VARCHAR), CAST("formatted_experience_level" AS VARCHAR), CAST("skills_desc" AS VARCHAR), CAST("posting_domain" AS VARCHAR), CAST("sponsored" AS VARCHAR), CAST("work_type" AS VARCHAR), CAST("currency" AS VARCHAR), CAST("compensation_type" AS VARCHAR), CAST("scraped" AS VARCHAR)), ' ')) AS word FROM job_postings
+  UNION ALL SELECT 'tech_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("company_name" AS VARCHAR), CAST("class" AS VARCHAR), CAST("designation" AS VARCHAR), CAST("location" AS VARCHAR), CAST("total_applicants" AS VARCHAR), CAST("linkedin_followers" AS VARCHAR), CAST("level" AS VARCHAR), CAST("involvement" AS VARCHAR), CAST("employee_count" AS VARCHAR), CAST("industry" AS VARCHAR), CAST("python" AS VARCHAR), CAST("cpp" AS VARCHAR), CAST("java" AS VARCHAR), CAST("hadoop" AS VARCHAR), CAST("scala" AS VARCHAR), CAST("flask" AS VARCHAR), CAST("pandas" AS VARCHAR), CAST("spark" AS VARCHAR), CAST("numpy" AS VARCHAR), CAST("php" AS VARCHAR), CAST("sql" AS VARCHAR), CAST("mysql" AS VARCHAR), CAST("css" AS VARCHAR), CAST("mongodb" AS VARCHAR), CAST("nltk" AS VARCHAR), CAST("tensorflow" AS VARCHAR), CAST("linux" AS VARCHAR), CAST("ruby" AS VARCHAR), CAST("javascript" AS VARCHAR), CAST("django" AS VARCHAR), CAST("react" AS VARCHAR), CAST("reactjs" AS VARCHAR), CAST("ai" AS VARCHAR), CAST("ui" AS VARCHAR), CAST("tableau" AS VARCHAR), CAST("nodejs" AS VARCHAR), CAST("excel" AS VARCHAR), CAST("power_bi" AS VARCHAR), CAST("selenium" AS VARCHAR), CAST("html" AS VARCHAR), CAST("ml" AS VARCHAR)), ' ')) AS word FROM tech_jobs
+  UNION ALL SELECT 'nyc_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("job_id" AS VARCHAR), CAST("agency" AS VARCHAR), CAST("posting_type" AS VARCHAR), CAST("number_of_positions" AS VARCHAR), CAST("business_title" AS VARCHAR), CAST("civil_service_title" AS VARCHAR), CAST("title_code_no" AS VARCHAR), CAST("level" AS VARCHAR), CAST("job_category" AS VARCHAR), CAST("full_time_part_time_indicator" AS VARCHAR), CAST("salary" AS VARCHAR)), ' ')) AS word FROM nyc_jobs
+  UNION ALL SELECT 'merged_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("_c0" AS VARCHAR), CAST("Category" AS VARCHAR), CAST("Workplace" AS VARCHAR), CAST("Location" AS VARCHAR), CAST("Department" AS VARCHAR), CAST("Type" AS VARCHAR)), ' ')) AS word FROM merged_jobs
+  UNION ALL SELECT 'online_jobs' AS source, unnest(string_split(concat_ws(' ', CAST("jobpost" AS VARCHAR), CAST("date" AS VARCHAR), CAST("Title" AS VARCHAR), CAST("Company" AS VARCHAR), CAST("AnnouncementCode" AS VARCHAR), CAST("Term" AS VARCHAR), CAST("Eligibility" AS VARCHAR), CAST("Audience" AS VARCHAR), CAST("StartDate" AS VARCHAR), CAST("Duration" AS VARCHAR), CAST("Location" AS VARCHAR), CAST("JobDescription" AS VARCHAR), CAST("JobRequirment" AS VARCHAR), CAST("RequiredQual" AS VARCHAR), CAST("Salary" AS VARCHAR), CAST("ApplicationP" AS VARCHAR), CAST("OpeningDate" AS VARCHAR), CAST("Deadline" AS VARCHAR), CAST("Notes" AS VARCHAR), CAST("AboutC" AS VARCHAR), CAST("Attach" AS VARCHAR), CAST("Year" AS VARCHAR), CAST("Month" AS VARCHAR)), ' ')) AS word FROM online_jobs)
+SELECT source, word, count(*) AS count FROM words WHERE length(word) >= 4 GROUP BY source, word
+"""
+
+WORD_COUNT_LINES_SQL = r"""
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM posting_lines)
+GROUP BY word
+"""
+
+POSITIONAL_FIELD_COUNTS_SQL = r"""
+SELECT f[3] AS field, count(*) AS count FROM (
+  SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM posting_lines)
+WHERE len(f) > 3 GROUP BY field
+"""
+
+UPPERCASE_EXPORT_SQL = r"""
+SELECT upper(replace(CAST("jobpost" AS VARCHAR), 'ß', 'SS')) AS "jobpost", upper(replace(CAST("date" AS VARCHAR), 'ß', 'SS')) AS "date", upper(replace(CAST("Title" AS VARCHAR), 'ß', 'SS')) AS "Title", upper(replace(CAST("Company" AS VARCHAR), 'ß', 'SS')) AS "Company", upper(replace(CAST("AnnouncementCode" AS VARCHAR), 'ß', 'SS')) AS "AnnouncementCode", upper(replace(CAST("Term" AS VARCHAR), 'ß', 'SS')) AS "Term", upper(replace(CAST("Eligibility" AS VARCHAR), 'ß', 'SS')) AS "Eligibility", upper(replace(CAST("Audience" AS VARCHAR), 'ß', 'SS')) AS "Audience", upper(replace(CAST("StartDate" AS VARCHAR), 'ß', 'SS')) AS "StartDate", upper(replace(CAST("Duration" AS VARCHAR), 'ß', 'SS')) AS "Duration", upper(replace(CAST("Location" AS VARCHAR), 'ß', 'SS')) AS "Location", upper(replace(CAST("JobDescription" AS VARCHAR), 'ß', 'SS')) AS "JobDescription", upper(replace(CAST("JobRequirment" AS VARCHAR), 'ß', 'SS')) AS "JobRequirment", upper(replace(CAST("RequiredQual" AS VARCHAR), 'ß', 'SS')) AS "RequiredQual", upper(replace(CAST("Salary" AS VARCHAR), 'ß', 'SS')) AS "Salary", upper(replace(CAST("ApplicationP" AS VARCHAR), 'ß', 'SS')) AS "ApplicationP", upper(replace(CAST("OpeningDate" AS VARCHAR), 'ß', 'SS')) AS "OpeningDate", upper(replace(CAST("Deadline" AS VARCHAR), 'ß', 'SS')) AS "Deadline", upper(replace(CAST("Notes" AS VARCHAR), 'ß', 'SS')) AS "Notes", upper(replace(CAST("AboutC" AS VARCHAR), 'ß', 'SS')) AS "AboutC", upper(replace(CAST("Attach" AS VARCHAR), 'ß', 'SS')) AS "Attach", upper(replace(CAST("Year" AS VARCHAR), 'ß', 'SS')) AS "Year", upper(replace(CAST("Month" AS VARCHAR), 'ß', 'SS')) AS "Month", upper(replace(CAST("IT" AS VARCHAR), 'ß', 'SS')) AS "IT" FROM online_jobs
+"""
