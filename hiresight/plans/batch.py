@@ -268,6 +268,89 @@ def near_duplicate_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_pairs(docs, "job_id", "description")
 
 
+# ---------------------------------------------------------------- serving tables
+
+def location_mentions_serving(spark: SparkSession, base_dir: str, now: _dt.datetime | None = None,
+                              work_dir: str | None = None) -> DataFrame:
+    """Upsert the location mention counts into the keyed batch location table
+    (seeded from its stored rows) and return the table after the write.  A
+    repeated run with the same ``now`` changes nothing."""
+    from hiresight.runtime import run_dir
+    from hiresight.schemas import LOCATION_COUNTS_SCHEMA
+    from hiresight.sinks.keyed import KeyedTable
+
+    d = work_dir or run_dir(spark, "location_mentions_serving")
+    table = KeyedTable(spark, f"{d}/jobs_locations", LOCATION_COUNTS_SCHEMA, ["location"])
+    table.seed(read_table(spark, base_dir, "serving_locations"))
+    table.upsert(location_mentions(spark, base_dir, now))
+    return table.current()
+
+
+def keyword_mentions_serving(spark: SparkSession, base_dir: str, now: _dt.datetime | None = None,
+                             work_dir: str | None = None) -> DataFrame:
+    """Count words of four or more characters over all layouts and upsert them
+    into the keyed words table; words not counted in this run keep their row."""
+    from hiresight.runtime import run_dir
+    from hiresight.schemas import WORD_COUNTS_SCHEMA
+    from hiresight.sinks.keyed import KeyedTable
+
+    d = work_dir or run_dir(spark, "keyword_mentions_serving")
+    counts = keywords.keyword_counts_all(_layouts(spark, base_dir))
+    rows = counts.select("word", F.col("count").alias("mentioned_times"),
+                         F.lit(resolve_now(now)).cast("timestamp").alias("createdat"))
+    table = KeyedTable(spark, f"{d}/words", WORD_COUNTS_SCHEMA, ["word"])
+    table.upsert(rows)
+    return table.current()
+
+
+def streamed_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every locations-topic value decoded as UTF-8 exactly as sent."""
+    return read_table(spark, base_dir, "location_messages").select(
+        F.col("value").cast("string").alias("location"))
+
+
+def location_catalog_merge(spark: SparkSession, base_dir: str, batch_list_dir: str | None = None,
+                           streamed_list_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Set union of the batch location list and the streamed one, written to a
+    new folder.  Earlier written lists are read when their folders are given
+    (the batch list as CSV, the streamed list as text); otherwise both lists
+    are taken from the tables.  A missing streamed list counts as empty."""
+    from hiresight.sinks import fs
+    from hiresight.sources.files import scan_result_dir
+
+    if batch_list_dir:
+        batch_list = scan_result_dir(spark, batch_list_dir, "location string")
+    else:
+        frames = _location_frames(spark, base_dir, LOCATION_SOURCES)
+        batch_list = catalogs.union_sources(frames, LOCATION_SOURCES, "location")
+    if streamed_list_dir:
+        streamed = (spark.read.text(streamed_list_dir).select(F.col("value").alias("location"))
+                    if fs.exists(spark, streamed_list_dir) else None)
+    else:
+        streamed = streamed_locations(spark, base_dir)
+    merged = catalogs.merge_catalogs(batch_list, streamed)
+    return write_then_return(spark, "location_catalog_merge", merged, sink_csv, out_dir)
+
+
+def combined_location_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Historical batch counts plus live topic counts under lower-cased keys,
+    upserted into their own keyed table."""
+    from hiresight.runtime import run_dir
+    from hiresight.sinks.keyed import KeyedTable
+    from hiresight.streaming.location_streams import location_mentions as live_mentions
+    from pyspark.sql import types as T
+
+    d = work_dir or run_dir(spark, "combined_location_counts")
+    batch_counts = location_mentions(spark, base_dir)
+    live_counts = live_mentions(read_table(spark, base_dir, "location_messages"))
+    combined = catalogs.combined_location_counts(batch_counts, live_counts)
+    schema = T.StructType([T.StructField("location", T.StringType()),
+                           T.StructField("mentioned_times", T.LongType())])
+    table = KeyedTable(spark, f"{d}/combined_locations", schema, ["location"])
+    table.upsert(combined)
+    return table.current()
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the tables (one view per table name) stating what the jobs
 # above return; the tests compare each job with its statement.
@@ -474,3 +557,27 @@ WHERE len(f) > 3 GROUP BY field
 UPPERCASE_EXPORT_SQL = r"""
 SELECT upper(replace(CAST("jobpost" AS VARCHAR), 'ß', 'SS')) AS "jobpost", upper(replace(CAST("date" AS VARCHAR), 'ß', 'SS')) AS "date", upper(replace(CAST("Title" AS VARCHAR), 'ß', 'SS')) AS "Title", upper(replace(CAST("Company" AS VARCHAR), 'ß', 'SS')) AS "Company", upper(replace(CAST("AnnouncementCode" AS VARCHAR), 'ß', 'SS')) AS "AnnouncementCode", upper(replace(CAST("Term" AS VARCHAR), 'ß', 'SS')) AS "Term", upper(replace(CAST("Eligibility" AS VARCHAR), 'ß', 'SS')) AS "Eligibility", upper(replace(CAST("Audience" AS VARCHAR), 'ß', 'SS')) AS "Audience", upper(replace(CAST("StartDate" AS VARCHAR), 'ß', 'SS')) AS "StartDate", upper(replace(CAST("Duration" AS VARCHAR), 'ß', 'SS')) AS "Duration", upper(replace(CAST("Location" AS VARCHAR), 'ß', 'SS')) AS "Location", upper(replace(CAST("JobDescription" AS VARCHAR), 'ß', 'SS')) AS "JobDescription", upper(replace(CAST("JobRequirment" AS VARCHAR), 'ß', 'SS')) AS "JobRequirment", upper(replace(CAST("RequiredQual" AS VARCHAR), 'ß', 'SS')) AS "RequiredQual", upper(replace(CAST("Salary" AS VARCHAR), 'ß', 'SS')) AS "Salary", upper(replace(CAST("ApplicationP" AS VARCHAR), 'ß', 'SS')) AS "ApplicationP", upper(replace(CAST("OpeningDate" AS VARCHAR), 'ß', 'SS')) AS "OpeningDate", upper(replace(CAST("Deadline" AS VARCHAR), 'ß', 'SS')) AS "Deadline", upper(replace(CAST("Notes" AS VARCHAR), 'ß', 'SS')) AS "Notes", upper(replace(CAST("AboutC" AS VARCHAR), 'ß', 'SS')) AS "AboutC", upper(replace(CAST("Attach" AS VARCHAR), 'ß', 'SS')) AS "Attach", upper(replace(CAST("Year" AS VARCHAR), 'ß', 'SS')) AS "Year", upper(replace(CAST("Month" AS VARCHAR), 'ß', 'SS')) AS "Month", upper(replace(CAST("IT" AS VARCHAR), 'ß', 'SS')) AS "IT" FROM online_jobs
 """
+
+LOCATION_CATALOG_MERGE_SQL = r"""
+SELECT DISTINCT location FROM (
+  SELECT location FROM tech_jobs
+  UNION ALL SELECT "Location" FROM merged_jobs
+  UNION ALL SELECT "Location" FROM online_jobs
+  UNION ALL SELECT decode(value) FROM location_messages)
+"""
+
+COMBINED_LOCATION_COUNTS_SQL = r"""
+WITH batch AS (
+  SELECT location FROM tech_jobs
+  UNION ALL SELECT "Location" FROM merged_jobs
+  UNION ALL SELECT "Location" FROM online_jobs),
+live AS (
+  SELECT CASE WHEN starts_with(v, '{')
+              THEN CASE WHEN json_valid(v) THEN json_extract_string(v, '$.location') END
+              ELSE v END AS location
+  FROM (SELECT decode(value) AS v FROM location_messages)),
+keys AS (
+  SELECT lower(location) AS location FROM batch WHERE location IS NOT NULL
+  UNION ALL SELECT lower(location) FROM live WHERE location IS NOT NULL)
+SELECT location, count(*) AS mentioned_times FROM keys WHERE location <> '' GROUP BY location
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from hiresight.operators import feed
 from hiresight.plans.batch import LOCATION_SOURCES
+from hiresight.plans.feed import FEED_POSTINGS_SQL
 from hiresight.runtime import run_dir
 from hiresight.schemas import (
     BROKER_RECORD_SCHEMA,
@@ -233,3 +234,45 @@ def live_feed_flow(spark: SparkSession, base_dir: str, work_dir: str | None = No
     locations = live.current().agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("live_locations").alias("table"), "n")
     return postings.unionByName(locations).withColumnRenamed("n", "rows")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the final tables of the live jobs above; the tests
+# compare each job with its statement.
+
+DISTINCT_INDUSTRIES_STREAM_SQL = FEED_POSTINGS_SQL + r"""
+SELECT DISTINCT regexp_replace(sector, '[\r\n]', ' ', 'g') AS industry
+FROM postings WHERE sector IS NOT NULL
+"""
+
+LIVE_SECTOR_COUNTS_SQL = FEED_POSTINGS_SQL + r""", ranked AS (
+  SELECT sector, row_number() OVER (PARTITION BY lower("jobUrl")
+    ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, position DESC) AS rn
+  FROM postings WHERE "jobUrl" IS NOT NULL AND "jobUrl" <> '')
+SELECT sector, count(*) AS jobs FROM ranked WHERE rn = 1 GROUP BY sector
+"""
+
+FEED_HOURLY_VOLUME_SQL = FEED_POSTINGS_SQL + r"""
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour_start,
+  count(*) AS postings, count(DISTINCT ("partition", "offset")) AS records
+FROM postings GROUP BY 1
+"""
+
+NEW_LOCATIONS_STREAM_SQL = r"""
+WITH known AS (
+  SELECT location FROM tech_jobs
+  UNION ALL SELECT "Location" FROM merged_jobs
+  UNION ALL SELECT "Location" FROM online_jobs)
+SELECT DISTINCT decode(value) AS location FROM location_messages
+WHERE value IS NOT NULL
+  AND decode(value) NOT IN (SELECT location FROM known WHERE location IS NOT NULL)
+"""
+
+STREAM_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(CASE WHEN value = '' THEN ['']
+                     WHEN rtrim(value, ' ') = '' THEN CAST([] AS VARCHAR[])
+                     ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM posting_lines WHERE value IS NOT NULL)
+GROUP BY word
+"""
