@@ -48,54 +48,58 @@ def _dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
 # ---------------------------------------------------------------- feed archive and routes
 
 def feed_archive_fanout(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        trigger: dict | None = None) -> DataFrame:
+                        trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
     """Archive feed postings as JSON lines and publish titles, locations and
     sectors; returns the archive."""
     d = _dir(spark, "feed_archive_fanout", work_dir)
     routes = {f: f"{d}/topics/{f}" for f in ("title", "location", "sector")}
-    queries = feed_streams.feed_archive_fanout(_records(spark, base_dir, "feed_messages"),
+    queries = feed_streams.feed_archive_fanout(_records(spark, base_dir, "feed_messages", max_files),
                                                f"{d}/archive", routes, f"{d}/checkpoints", trigger)
     if trigger is None:
         finish(queries)
     return spark.read.schema(feed_streams.ARCHIVE_SCHEMA).json(f"{d}/archive")
 
 
-def live_insights_view(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_insights_view(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """The postings archive followed one file per trigger, six columns."""
     d = _dir(spark, "live_insights_view", work_dir)
     archive = f"{d}/archive"
-    finish(feed_streams.feed_archive_fanout(_records(spark, base_dir, "feed_messages"), archive, {},
+    finish(feed_streams.feed_archive_fanout(_records(spark, base_dir, "feed_messages", max_files), archive, {},
                                             f"{d}/checkpoints/fanout"))
     view = feed_streams.live_insights(spark, archive, max_files_per_trigger=1)
     finish([start(view.writeStream.format("parquet").option("path", f"{d}/view"), f"{d}/checkpoints/view")])
     return spark.read.parquet(f"{d}/view").select(*feed_streams.INSIGHT_FIELDS)
 
 
-def distinct_titles_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def distinct_titles_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Each feed title the first time it appears, appended to a text folder."""
     d = _dir(spark, "distinct_titles_stream", work_dir)
-    postings = feed_streams.archive_postings(_records(spark, base_dir, "feed_messages"))
+    postings = feed_streams.archive_postings(_records(spark, base_dir, "feed_messages", max_files))
     titles = feed_streams.distinct_values_stream(postings, "title", "title")
     finish([feed_streams.sink_text_stream(titles, "title", f"{d}/titles", f"{d}/checkpoint")])
     return spark.read.text(f"{d}/titles").select(F.col("value").alias("title"))
 
 
-def distinct_industries_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def distinct_industries_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Each feed sector value the first time it appears, appended to a text folder."""
     d = _dir(spark, "distinct_industries_stream", work_dir)
-    postings = feed.parse_postings(_records(spark, base_dir, "feed_messages"))
+    postings = feed.parse_postings(_records(spark, base_dir, "feed_messages", max_files))
     sectors = feed_streams.distinct_values_stream(postings, "sector", "industry")
     finish([feed_streams.sink_text_stream(sectors, "industry", f"{d}/industries", f"{d}/checkpoint")])
     return spark.read.text(f"{d}/industries").select(F.col("value").alias("industry"))
 
 
-def feed_serving_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def feed_serving_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Upsert lower-cased feed postings into the postings serving table, seeded
     from its stored rows, and publish the lower-cased locations."""
     d = _dir(spark, "feed_serving_upsert", work_dir)
     table = KeyedTable(spark, f"{d}/serving_postings", SERVING_POSTINGS_SCHEMA, ["joburl"])
     table.seed(read_table(spark, base_dir, "serving_postings"))
-    records = _records(spark, base_dir, "feed_messages")
+    records = _records(spark, base_dir, "feed_messages", max_files)
     upsert = feed_streams.upsert_serving_postings(records, table, f"{d}/checkpoints/upsert")
     locations = feed_streams.publish(feed_streams.serving_rows(records), "location",
                                      f"{d}/topics/location", f"{d}/checkpoints/locations")
@@ -103,14 +107,15 @@ def feed_serving_upsert(spark: SparkSession, base_dir: str, work_dir: str | None
     return table.current()
 
 
-def feed_hourly_volume(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def feed_hourly_volume(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Postings and records per hour of broker time, late records revising
     their own hour."""
     d = _dir(spark, "feed_hourly_volume", work_dir)
     schema = T.StructType([T.StructField("hour_start", T.TimestampType()),
                            T.StructField("postings", T.LongType()), T.StructField("records", T.LongType())])
     table = KeyedTable(spark, f"{d}/hourly", schema, ["hour_start"])
-    hourly = feed_streams.hourly_volume_stream(_records(spark, base_dir, "feed_messages"))
+    hourly = feed_streams.hourly_volume_stream(_records(spark, base_dir, "feed_messages", max_files))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, version=batch_id + 1)
@@ -120,31 +125,34 @@ def feed_hourly_volume(spark: SparkSession, base_dir: str, work_dir: str | None
 
 
 def _latest_group_job(spark: SparkSession, base_dir: str, work_dir: str | None, job: str,
-                      field: str, resolve: bool) -> DataFrame:
+                      field: str, resolve: bool, max_files: int | None = None) -> DataFrame:
     d = _dir(spark, job, work_dir)
     schema = T.StructType([T.StructField(field, T.StringType()), T.StructField("jobs", T.LongType())])
     table = KeyedTable(spark, f"{d}/counts", schema, [field])
-    finish([feed_streams.latest_group_counts(_records(spark, base_dir, "feed_messages"), field, table,
+    finish([feed_streams.latest_group_counts(_records(spark, base_dir, "feed_messages", max_files), field, table,
                                              f"{d}/checkpoint", resolve=resolve)])
     return table.current()
 
 
-def live_company_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_company_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Distinct jobs per company name of each job's latest posting."""
-    return _latest_group_job(spark, base_dir, work_dir, "live_company_counts", "companyName", True)
+    return _latest_group_job(spark, base_dir, work_dir, "live_company_counts", "companyName", True, max_files)
 
 
-def live_sector_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_sector_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Distinct jobs per sector of each job's latest posting."""
-    return _latest_group_job(spark, base_dir, work_dir, "live_sector_counts", "sector", False)
+    return _latest_group_job(spark, base_dir, work_dir, "live_sector_counts", "sector", False, max_files)
 
 
-def approx_live_distinct_titles(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_live_distinct_titles(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Running estimate of distinct feed titles in bounded state."""
     d = _dir(spark, "approx_live_distinct_titles", work_dir)
     schema = T.StructType([T.StructField("approx_titles", T.DoubleType())])
     table = KeyedTable(spark, f"{d}/estimate", schema, [])
-    est = feed_streams.approx_distinct_titles_stream(_records(spark, base_dir, "feed_messages"))
+    est = feed_streams.approx_distinct_titles_stream(_records(spark, base_dir, "feed_messages", max_files))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.apply(lambda _stored: batch, version=batch_id + 1)
@@ -155,12 +163,13 @@ def approx_live_distinct_titles(spark: SparkSession, base_dir: str, work_dir: st
 
 # ---------------------------------------------------------------- locations topic
 
-def live_location_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_location_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Running mention counts per location from the locations topic, kept in
     a live table apart from the batch counts."""
     d = _dir(spark, "live_location_counts", work_dir)
     table = KeyedTable(spark, f"{d}/live_locations", LIVE_LOCATION_COUNTS_SCHEMA, ["location"])
-    finish([location_streams.upsert_location_counts(_records(spark, base_dir, "location_messages"),
+    finish([location_streams.upsert_location_counts(_records(spark, base_dir, "location_messages", max_files),
                                                     table, f"{d}/checkpoint")])
     return table.current()
 
@@ -175,34 +184,37 @@ def known_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.distinct()
 
 
-def new_locations_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def new_locations_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Streamed locations not yet in the batch list, each emitted once to
     their own text folder."""
     d = _dir(spark, "new_locations_stream", work_dir)
     known = known_locations(spark, base_dir)
-    fresh = location_streams.new_locations(_records(spark, base_dir, "location_messages"), known)
+    fresh = location_streams.new_locations(_records(spark, base_dir, "location_messages", max_files), known)
     finish([feed_streams.sink_text_stream(fresh, "location", f"{d}/new_locations", f"{d}/checkpoint")])
     return spark.read.text(f"{d}/new_locations").select(F.col("value").alias("location"))
 
 
 # ---------------------------------------------------------------- line streams
 
-def stream_word_count(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_word_count(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Cumulative word count over the export lines followed as a stream; the
     complete table is committed after every micro-batch."""
     d = _dir(spark, "stream_word_count", work_dir)
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
     table = KeyedTable(spark, f"{d}/counts", schema, ["word"])
-    lines = stream_table(spark, base_dir, "posting_lines", LINES_SCHEMA)
+    lines = stream_table(spark, base_dir, "posting_lines", LINES_SCHEMA, max_files)
     finish([word_streams.write_complete_table(word_streams.cumulative_word_count(lines), table, f"{d}/checkpoint")])
     return table.current()
 
 
-def micro_batch_word_count(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def micro_batch_word_count(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Word counts within each micro-batch of the export lines followed as a
     stream, with no state between batches."""
     d = _dir(spark, "micro_batch_word_count", work_dir)
-    lines = stream_table(spark, base_dir, "posting_lines", LINES_SCHEMA)
+    lines = stream_table(spark, base_dir, "posting_lines", LINES_SCHEMA, max_files)
     finish([word_streams.micro_batch_word_counts(lines, f"{d}/counts", f"{d}/checkpoint",
                                                  trigger={"availableNow": True})])
     return spark.read.parquet(f"{d}/counts").select(F.col("batch_id").cast("bigint"), "word", "count")
@@ -210,7 +222,8 @@ def micro_batch_word_count(spark: SparkSession, base_dir: str, work_dir: str | N
 
 # ---------------------------------------------------------------- the live flow
 
-def live_feed_flow(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_feed_flow(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """The live flow end to end: feed to the postings serving table, the
     lower-cased locations published to the locations topic, and live location
     counts kept over that topic.  Every query has its own checkpoint under
@@ -218,14 +231,14 @@ def live_feed_flow(spark: SparkSession, base_dir: str, work_dir: str | None = No
     d = _dir(spark, "live_feed_flow", work_dir)
     table = KeyedTable(spark, f"{d}/serving_postings", SERVING_POSTINGS_SCHEMA, ["joburl"])
     table.seed(read_table(spark, base_dir, "serving_postings"))
-    records = _records(spark, base_dir, "feed_messages")
+    records = _records(spark, base_dir, "feed_messages", max_files)
     topic = f"{d}/topics/locations"
     finish([
         feed_streams.upsert_serving_postings(records, table, f"{d}/checkpoints/serving"),
         feed_streams.publish(feed_streams.serving_rows(records), "location", topic, f"{d}/checkpoints/publish"),
     ])
     published = spark.readStream.schema(feed_streams.TOPIC_SCHEMA).parquet(topic)
-    external = _records(spark, base_dir, "location_messages").select(F.col("value").cast("string").alias("value"))
+    external = _records(spark, base_dir, "location_messages", max_files).select(F.col("value").cast("string").alias("value"))
     messages = published.unionByName(external)
     live = KeyedTable(spark, f"{d}/live_locations", LIVE_LOCATION_COUNTS_SCHEMA, ["location"])
     finish([location_streams.upsert_location_counts(messages, live, f"{d}/checkpoints/live_locations")])

@@ -46,7 +46,8 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
     new_rank = F.struct(F.lit(1).alias("side"), *[o.alias(f"o{i}") for i, o in enumerate(order)])
     rank_type = incoming.select(new_rank.alias("r")).schema["r"].dataType
     if RANK in stored.columns:
-        old_rank = F.col(RANK).cast(rank_type)
+        old_rank = F.struct(*[F.col(f"{RANK}.{f.name}").cast(f.dataType).alias(f.name)
+                              for f in rank_type.fields])
     else:
         old_rank = F.struct(F.lit(0).alias("side"), *[
             F.lit(None).cast(f.dataType).alias(f.name) for f in rank_type.fields[1:]])

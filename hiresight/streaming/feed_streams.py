@@ -163,20 +163,19 @@ def latest_group_counts(records: DataFrame, group_field: str, table: KeyedTable,
     return start(deltas.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-def hourly_volume_stream(records: DataFrame, lateness: str = "3 days") -> DataFrame:
+def hourly_volume_stream(records: DataFrame) -> DataFrame:
     """Postings and contributing records per UTC hour of broker time.
 
     Each record is reduced to its posting count first, so no distinct count
-    is needed.  The watermark only bounds state: records up to ``lateness``
-    behind the newest one still revise their own hour.
+    is needed.  There is no watermark: a late record, however late and from
+    whichever partition, revises its own hour.  The state is one row per hour
+    (under 9,000 a year), so it stays small whatever the volume.
     """
     envelope = F.from_json(F.col("value").cast("string"), feed.ENVELOPE_SCHEMA)
     per_record = records.select("timestamp", F.coalesce(F.size(envelope), F.lit(-1)).alias("n"))
     per_record = per_record.where(F.col("n") > 0)
-    return (per_record.withWatermark("timestamp", lateness)
-            .groupBy(F.window("timestamp", "1 hour").alias("w"))
-            .agg(F.sum("n").cast("bigint").alias("postings"), F.count(F.lit(1)).alias("records"))
-            .select(F.col("w.start").alias("hour_start"), "postings", "records"))
+    return (per_record.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
+            .agg(F.sum("n").cast("bigint").alias("postings"), F.count(F.lit(1)).alias("records")))
 
 
 def approx_distinct_titles_stream(records: DataFrame, rsd: float = 0.005) -> DataFrame:
