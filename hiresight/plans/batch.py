@@ -581,3 +581,44 @@ keys AS (
   UNION ALL SELECT lower(location) FROM live WHERE location IS NOT NULL)
 SELECT location, count(*) AS mentioned_times FROM keys WHERE location <> '' GROUP BY location
 """
+
+
+# ---------------------------------------------------------------- approximate metrics and raw exports
+# (jobs defined after the reference SQL above, which they do not need)
+
+def approx_distinct_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct locations over the four tables with one."""
+    from hiresight.operators.sketches import approx_distinct
+
+    frames = _location_frames(spark, base_dir, ALL_LOCATION_SOURCES)
+    locs = catalogs.union_sources(frames, ALL_LOCATION_SOURCES, "location")
+    return approx_distinct(locs, "location", alias="approx_locations")
+
+
+def approx_salary_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantiles of yearly posted salaries (midpoint of the
+    maximum and minimum figure)."""
+    from hiresight.operators.sketches import approx_quantiles
+
+    yearly = salary.yearly_salary(read_table(spark, base_dir, "job_postings"))
+    return approx_quantiles(yearly, "salary")
+
+
+def approx_top_keywords(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The twenty most frequent words over all layouts, in one pass."""
+    from hiresight.operators.sketches import top_words
+
+    return top_words(keywords.keyword_counts_all(_layouts(spark, base_dir)), k)
+
+
+def export_lines_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse raw export lines into merged-layout rows; rejected records go to
+    a quarantine table beside the accepted rows."""
+    from hiresight.operators.export_lines import parse_export_lines
+    from hiresight.runtime import run_dir
+
+    d = out_dir or run_dir(spark, "export_lines_parse")
+    accepted, rejected = parse_export_lines(read_table(spark, base_dir, "posting_lines"))
+    rejected.write.mode("overwrite").parquet(f"{d}/quarantine")
+    return write_then_return(spark, "export_lines_parse", accepted,
+                             lambda df, p: df.write.mode("overwrite").parquet(p), f"{d}/accepted")
