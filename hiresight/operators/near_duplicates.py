@@ -13,6 +13,7 @@ probability 1 - (1 - 0.8^5)^12 > 0.99, and higher similarities more often.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +22,18 @@ SHINGLE_WORDS = 5
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = SHINGLE_WORDS) -> DataFrame:
     """``id, shingles``: the distinct runs of ``k`` consecutive lower-cased
-    words of each text with at least ``k`` words."""
+    words of each text with at least ``k`` words.
+
+    The runs are built by zipping ``k`` shifted slices of the word array, so
+    the work is linear in the text length.  (A lambda that indexes the word
+    array would let the optimizer re-evaluate the word split per run.)
+    """
     words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"(?U)\S+"), 0)
     with_words = docs.select(F.col(id_col).alias("id"), words.alias("w")).where(F.size("w") >= k)
+    runs = F.greatest(F.size("w") - k + 1, F.lit(0))
+    shifted = [F.slice("w", j + 1, runs).alias(f"s{j}") for j in range(k)]
     shingles = F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("w") - k + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(F.col("w"), i, k), " ")))
+        F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[f"s{j}"] for j in range(k)])))
     return with_words.select("id", shingles.alias("shingles"))
 
 
@@ -49,7 +56,9 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str = "job_id", text_col: str
                          threshold: float = 0.8, bands: int = 12, rows: int = 5) -> DataFrame:
     """Pairs of different ids whose shingle sets have Jaccard similarity of at
     least ``threshold``: ``id_a < id_b`` and the exact similarity."""
-    sets = shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col)
+    # The sets feed the signatures and both sides of the verification, so
+    # they are built once and kept (spilling to disk when memory is short).
+    sets = shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col).persist(StorageLevel.MEMORY_AND_DISK)
     sigs = minhash_signatures(sets, bands * rows)
     buckets = sigs.select("id", F.explode(_band_keys(F.col("sig"), bands, rows)).alias("k")).select(
         "id", "k.band", "k.bucket")

@@ -1,7 +1,8 @@
 """Approximate metrics in bounded memory.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose buffer
-is a fixed number of registers per task; quantiles use Spark's mergeable
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), whose size is
+fixed by ``lg_k`` whatever the number of rows, and which merge across tasks,
+micro-batches and runs (``hll_union_agg``); quantiles use Spark's mergeable
 quantile summaries (``percentile_approx``), whose size depends only on the
 accuracy.  Both merge partial results before the shuffle.
 """
@@ -16,13 +17,21 @@ from pyspark.sql import functions as F
 DEFAULT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
-def approx_distinct(values: DataFrame, column: str, rsd: float = 0.005, alias: str = "approx") -> DataFrame:
-    """One row: the estimated number of distinct non-null values.
+def distinct_sketch(values: DataFrame, column: str, lg_k: int = 16) -> DataFrame:
+    """One row, ``sketch``: an HLL sketch of the non-null values.  With
+    ``lg_k = 16`` the relative standard error is about 0.4%, in 64 KiB."""
+    return values.agg(F.hll_sketch_agg(column, lg_k).alias("sketch"))
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.005 keeps
-    the error within 2% with a wide margin, in 2^16 registers.
-    """
-    return values.agg(F.approx_count_distinct(column, rsd).cast("double").alias(alias))
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One row, ``sketch``: the union of the sketches in column ``sketch``."""
+    return sketches.agg(F.hll_union_agg("sketch", True).alias("sketch"))
+
+
+def approx_distinct(values: DataFrame, column: str, lg_k: int = 16, alias: str = "approx") -> DataFrame:
+    """One row: the estimated number of distinct non-null values."""
+    sketch = distinct_sketch(values, column, lg_k)
+    return sketch.select(F.hll_sketch_estimate("sketch").cast("double").alias(alias))
 
 
 def approx_quantiles(values: DataFrame, column: str, quantiles: Sequence[float] = DEFAULT_QUANTILES,

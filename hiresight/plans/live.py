@@ -148,17 +148,14 @@ def live_sector_counts(spark: SparkSession, base_dir: str, work_dir: str | None
 
 def approx_live_distinct_titles(spark: SparkSession, base_dir: str, work_dir: str | None = None,
         max_files: int | None = None) -> DataFrame:
-    """Running estimate of distinct feed titles in bounded state."""
+    """Running estimate of distinct feed titles, kept as one mergeable sketch."""
     d = _dir(spark, "approx_live_distinct_titles", work_dir)
-    schema = T.StructType([T.StructField("approx_titles", T.DoubleType())])
+    schema = T.StructType([T.StructField("sketch", T.BinaryType()),
+                           T.StructField("approx_titles", T.DoubleType())])
     table = KeyedTable(spark, f"{d}/estimate", schema, [])
-    est = feed_streams.approx_distinct_titles_stream(_records(spark, base_dir, "feed_messages", max_files))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(lambda _stored: batch, version=batch_id + 1)
-
-    finish([start(est.writeStream.outputMode("complete").foreachBatch(write_batch), f"{d}/checkpoint")])
-    return table.current()
+    titles = feed_streams.feed_titles(_records(spark, base_dir, "feed_messages", max_files))
+    finish([feed_streams.approx_distinct_titles(titles, table, f"{d}/checkpoint")])
+    return table.current().select("approx_titles")
 
 
 # ---------------------------------------------------------------- locations topic

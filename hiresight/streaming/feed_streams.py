@@ -178,15 +178,33 @@ def hourly_volume_stream(records: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("postings"), F.count(F.lit(1)).alias("records")))
 
 
-def approx_distinct_titles_stream(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Running estimate of distinct titles; the state is one HyperLogLog++
-    sketch, whatever the number of titles."""
-    titles = archive_postings(records).select("title").where(F.col("title").isNotNull())
-    return titles.agg(F.approx_count_distinct("title", rsd).cast("double").alias("approx_titles"))
+def feed_titles(records: DataFrame) -> DataFrame:
+    """Non-null titles of the archived postings (escapes resolved)."""
+    return archive_postings(records).select("title").where(F.col("title").isNotNull())
+
+
+def approx_distinct_titles(titles: DataFrame, table: KeyedTable, checkpoint: str,
+                           lg_k: int = 16, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a running estimate of distinct titles.
+
+    Each micro-batch is reduced to one HLL sketch, merged with the stored
+    sketch and committed with its estimate, so the state is one 64 KiB
+    sketch however many titles arrive, and a replayed batch changes nothing.
+    """
+    from hiresight.operators.sketches import distinct_sketch, merge_sketches
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def merge(stored: DataFrame) -> DataFrame:
+            merged = merge_sketches(stored.select("sketch").unionByName(distinct_sketch(batch, "title", lg_k)))
+            return merged.select("sketch", F.hll_sketch_estimate("sketch").cast("double").alias("approx_titles"))
+
+        table.apply(merge, version=batch_id + 1)
+
+    return start(titles.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 __all__ = [
-    "ARCHIVE_SCHEMA", "TOPIC_SCHEMA", "SERVING_POSTINGS_SCHEMA", "approx_distinct_titles_stream",
+    "ARCHIVE_SCHEMA", "TOPIC_SCHEMA", "SERVING_POSTINGS_SCHEMA", "approx_distinct_titles", "feed_titles",
     "archive_postings", "distinct_values_stream", "feed_archive_fanout", "hourly_volume_stream",
     "latest_group_counts", "live_insights", "publish", "serving_rows", "sink_text_stream",
     "upsert_serving_postings",
