@@ -126,3 +126,18 @@ def hourly_volume(postings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("postings"),
         F.count_distinct("partition", "offset").alias("records"),
     )
+
+
+def pack_messages(postings: DataFrame, seq: str, size: int = 5,
+                  fields: Sequence[str] = POSTING_FIELDS) -> DataFrame:
+    """Pack postings into feed messages: JSON arrays of ``size`` consecutive
+    postings by the dense sequence column ``seq`` (0, 1, 2, ...); the last
+    message may be shorter.  The inverse of ``parse_postings``.
+
+    Each group holds at most ``size`` rows, so collecting it is bounded.
+    Returns ``message_no, value`` with the value as UTF-8 bytes.
+    """
+    grouped = postings.groupBy(F.floor(F.col(seq) / size).alias("message_no")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(seq).alias("s"), F.struct(*fields).alias("p")))).alias("rows"))
+    body = F.to_json(F.transform("rows", lambda r: r["p"]), {"ignoreNullFields": "false"})
+    return grouped.select("message_no", F.encode(body, "UTF-8").alias("value"))

@@ -56,7 +56,8 @@ def remote_label(flag: str | Column = "remote_allowed") -> Column:
             .when(c.isin("0.0", "0", "false"), 0.0))
 
 
-def remote_flag_model(postings: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.1) -> DataFrame:
+def remote_flag_model(postings: DataFrame, num_features: int = 1 << 16, reg_param: float = 0.1,
+                      max_iter: int = 30) -> DataFrame:
     """Train a logistic regression on title and description text of flagged
     postings and score every posting.
 
@@ -71,7 +72,7 @@ def remote_flag_model(postings: DataFrame, num_features: int = 1 << 18, reg_para
     docs = docs.withColumn("split", F.when(F.col("label").isNull(), "unlabeled")
                            .otherwise(holdout_split("job_id")))
     stages = _text_features("text", "text", num_features) + [
-        LogisticRegression(featuresCol="text_tfidf", labelCol="label", maxIter=50, regParam=reg_param)]
+        LogisticRegression(featuresCol="text_tfidf", labelCol="label", maxIter=max_iter, regParam=reg_param)]
     model = Pipeline(stages=stages).fit(docs.where(F.col("split") == "train"))
     scored = model.transform(docs)
     return scored.select("job_id", "label", "split",
@@ -88,7 +89,8 @@ def yearly_salary_value(postings: DataFrame) -> Column:
     return F.coalesce(med, mid) * factor
 
 
-def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_param: float = 0.5) -> DataFrame:
+def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_param: float = 0.5,
+                          max_iter: int = 30) -> DataFrame:
     """Train a linear model of log yearly salary on title, location,
     experience level and skills of postings with usable salaries, and score
     every posting.
@@ -113,7 +115,7 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["title_tfidf", "skills_tfidf", "location_oh", "level_oh"],
                         outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param,
+        LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
                          elasticNetParam=0.0),
     ])
     model = Pipeline(stages=stages).fit(docs.where(F.col("split") == "train"))
@@ -121,7 +123,7 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
     return scored.select("job_id", "split", "yearly_salary", F.exp("prediction").alias("predicted_salary"))
 
 
-def topic_clusters(docs: DataFrame, k: int = 8, num_features: int = 1 << 16, max_iter: int = 20,
+def topic_clusters(docs: DataFrame, k: int = 8, num_features: int = 1 << 14, max_iter: int = 15,
                    seed: int = 7) -> DataFrame:
     """Cluster texts by k-means over normalised TF-IDF vectors.
 

@@ -250,8 +250,9 @@ def positional_field_counts(spark: SparkSession, base_dir: str, out_dir: str | N
 def uppercase_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Smoke job: upper-case every column of the online announcements and
     write a CSV with a header to a new folder, refusing to overwrite."""
-    df = read_table(spark, base_dir, "online_jobs")
-    result = df.select(*[F.upper(F.col(f"`{c}`").cast("string")).alias(c) for c in df.columns])
+    from hiresight.operators.columns import uppercase_all
+
+    result = uppercase_all(read_table(spark, base_dir, "online_jobs"))
     return write_then_return(spark, "uppercase_export", result,
                              lambda d, p: sink_csv(d, p, mode="error"), out_dir)
 

@@ -127,11 +127,13 @@ def feed_hourly_volume(spark: SparkSession, base_dir: str, work_dir: str | None
 def _latest_group_job(spark: SparkSession, base_dir: str, work_dir: str | None, job: str,
                       field: str, resolve: bool, max_files: int | None = None) -> DataFrame:
     d = _dir(spark, job, work_dir)
-    schema = T.StructType([T.StructField(field, T.StringType()), T.StructField("jobs", T.LongType())])
-    table = KeyedTable(spark, f"{d}/counts", schema, [field])
-    finish([feed_streams.latest_group_counts(_records(spark, base_dir, "feed_messages", max_files), field, table,
-                                             f"{d}/checkpoint", resolve=resolve)])
-    return table.current()
+    jobs_schema = T.StructType([T.StructField("job", T.StringType()), T.StructField("grp", T.StringType())])
+    counts_schema = T.StructType([T.StructField(field, T.StringType()), T.StructField("jobs", T.LongType())])
+    jobs = KeyedTable(spark, f"{d}/jobs", jobs_schema, ["job"])
+    counts = KeyedTable(spark, f"{d}/counts", counts_schema, [field])
+    finish([feed_streams.latest_group_counts(_records(spark, base_dir, "feed_messages", max_files), field,
+                                             jobs, counts, f"{d}/checkpoint", resolve=resolve)])
+    return counts.current()
 
 
 def live_company_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,

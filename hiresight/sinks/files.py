@@ -48,3 +48,11 @@ def sink_text(df: DataFrame, path: str, column: str, mode: str = "append") -> No
 def sink_console(df: DataFrame, n: int = 20) -> None:
     """Print the first rows, as a quick look at a result."""
     df.show(n, truncate=False)
+
+
+def stream_sink_console(sdf: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None):
+    """Print each micro-batch (append, update or complete mode)."""
+    from hiresight.streaming.runner import start
+
+    return start(sdf.writeStream.format("console").outputMode(mode).option("truncate", "false"),
+                 checkpoint, trigger)

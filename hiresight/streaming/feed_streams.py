@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hiresight.functions.text import replace_newlines
 from hiresight.operators import feed
 from hiresight.schemas import KEPT_FIELDS, SERVING_POSTINGS_SCHEMA
-from hiresight.sinks.keyed import KeyedTable, add_counts
+from hiresight.sinks.keyed import KeyedTable
 from hiresight.streaming.runner import start
 
 ARCHIVE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in KEPT_FIELDS])
@@ -106,61 +102,34 @@ def upsert_serving_postings(records: DataFrame, table: KeyedTable, checkpoint: s
     return start(rows.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-_LATEST_STATE = T.StructType([
-    T.StructField("ts", T.LongType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("position", T.IntegerType()),
-    T.StructField("has_group", T.BooleanType()), T.StructField("group", T.StringType()),
-])
-_DELTA_SCHEMA = T.StructType([T.StructField("group", T.StringType()), T.StructField("delta", T.LongType())])
-
-
-def latest_group_counts(records: DataFrame, group_field: str, table: KeyedTable, checkpoint: str,
-                        resolve: bool = True, trigger: dict | None = None) -> StreamingQuery:
+def latest_group_counts(records: DataFrame, group_field: str, jobs: KeyedTable, counts: KeyedTable,
+                        checkpoint: str, resolve: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Keep, per value of ``group_field``, the number of distinct jobs whose
     latest posting carries it.
 
-    State per job (its latest recency and group) lives in the state store;
-    each micro-batch emits only the +1/-1 changes, which are added to the
-    counts table.  Re-deliveries and older re-scrapes change nothing.
+    Every micro-batch first reduces its postings to the latest one per job
+    (partial aggregation before the shuffle), upserts those into the keyed
+    job table by recency, so re-deliveries and older re-scrapes never win,
+    and commits the per-group counts of the job table.  All of it runs in the
+    JVM; both tables are versioned by micro-batch, so a replay is harmless.
     """
-    # Defined here so that it is shipped to the Python workers with the query.
-    def latest_group_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per job: remember the group of its latest posting and emit -1/+1 when
-        that group changes."""
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["ts", "partition", "offset", "position"], kind="mergesort")
-        last = pdf.iloc[-1]
-        new_rank = (int(last["ts"]), int(last["partition"]), int(last["offset"]), int(last["position"]))
-        new_group = None if pd.isna(last["group"]) else str(last["group"])
-        out = []
-        if state.exists:
-            ts, part, off, pos, _, old_group = state.get
-            if new_rank <= (ts, part, off, pos):
-                return
-            if old_group != new_group:
-                out = [(old_group, -1), (new_group, 1)]
-        else:
-            out = [(new_group, 1)]
-        state.update((*new_rank, True, new_group))
-        if out:
-            yield pd.DataFrame(out, columns=["group", "delta"])
-
     postings = feed.parse_postings(records)
     if resolve:
         postings = feed.resolve_posting_escapes(postings)
     keyed = postings.select(
-        feed.job_key().alias("job"),
-        F.unix_micros("timestamp").alias("ts"), "partition", "offset", "position",
-        F.col(group_field).alias("group"),
+        feed.job_key().alias("job"), *feed.RECENCY, F.col(group_field).alias("grp"),
     ).where(F.col("job").isNotNull())
-    deltas = keyed.groupBy("job").applyInPandasWithState(
-        latest_group_changes, _DELTA_SCHEMA, _LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        renamed = batch.select(F.col("group").alias(group_field), F.col("delta").alias("jobs"))
-        table.apply(lambda stored: add_counts(stored, renamed, group_field, "jobs"), version=batch_id + 1)
-
-    return start(deltas.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+        rank = F.struct(*feed.RECENCY)
+        latest = batch.groupBy("job").agg(F.max_by(F.struct("grp", *feed.RECENCY), rank).alias("w"))
+        latest = latest.select("job", "w.grp", *[F.col(f"w.{c}").alias(c) for c in feed.RECENCY])
+        jobs.upsert(latest, order=[F.col(c) for c in feed.RECENCY], version=batch_id + 1)
+        totals = (jobs.current().groupBy(F.col("grp").alias(group_field))
+                  .agg(F.count(F.lit(1)).alias("jobs")))
+        counts.apply(lambda _stored: totals, version=batch_id + 1)
+
+    return start(keyed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def hourly_volume_stream(records: DataFrame) -> DataFrame:
