@@ -254,7 +254,7 @@ def uppercase_export(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
     result = uppercase_all(read_table(spark, base_dir, "online_jobs"))
     return write_then_return(spark, "uppercase_export", result,
-                             lambda d, p: sink_csv(d, p, mode="error"), out_dir)
+                             lambda d, p: sink_csv(d, p, mode="error", null_value=""), out_dir)
 
 
 
@@ -300,8 +300,7 @@ def keyword_mentions_serving(spark: SparkSession, base_dir: str, now: _dt.dateti
     rows = counts.select("word", F.col("count").alias("mentioned_times"),
                          F.lit(resolve_now(now)).cast("timestamp").alias("createdat"))
     table = KeyedTable(spark, f"{d}/words", WORD_COUNTS_SCHEMA, ["word"])
-    table.upsert(rows)
-    return table.current()
+    return write_then_return(spark, "keyword_mentions_serving", rows, lambda df, _p: table.upsert(df), d)
 
 
 def streamed_locations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,11 +17,14 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def sink_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str = NULL_MARKER) -> None:
     """CSV with a header.  ``overwrite`` replaces earlier output; ``error``
     refuses to touch an existing folder.  Values keep their spaces, quotes and
-    line breaks, and null is told apart from the empty string."""
-    df.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
+    line breaks.  Null is written as ``null_value``: the default marker keeps
+    a null apart from an empty line even in a one-column file; ``""`` gives
+    the common encoding (null unquoted and empty, the empty string quoted)
+    that any CSV reader understands for files of several columns."""
+    df.write.options(**dict(CSV_WRITE_OPTIONS, nullValue=null_value)).mode(mode).csv(path)
 
 
 def sink_kv_text(df: DataFrame, path: str, key: str, value: str, mode: str = "overwrite") -> None:

@@ -101,3 +101,25 @@ def test_uppercase_export_refuses_existing_folder(spark, sf0001, scratch):
         assert "already exists" in str(e).lower() or "path" in str(e).lower()
     else:
         raise AssertionError("an existing output folder was overwritten")
+
+
+def test_uppercase_export_reads_back_with_plain_csv_options(spark, sf001, scratch):
+    out = os.path.join(scratch, "upper")
+    rows = batch.uppercase_export(spark, sf001, out_dir=out)
+    back = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+            .schema(rows.schema).csv(out))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_keyword_serving_keeps_words_not_counted(spark, sf0001, sf001, scratch):
+    now = dt.datetime(2026, 7, 1)
+    first = {r[0]: r[1] for r in batch.keyword_mentions_serving(spark, sf001, now, work_dir=scratch).collect()}
+    later = dt.datetime(2026, 7, 2)
+    counted = {r[0]: r[1] for r in batch.keyword_mentions_serving(spark, sf0001, later, work_dir=scratch).collect()}
+    from hiresight.schemas import WORD_COUNTS_SCHEMA
+    from hiresight.sinks.keyed import KeyedTable
+    table = {r[0]: (r[1], r[2]) for r in KeyedTable(spark, os.path.join(scratch, "words"), WORD_COUNTS_SCHEMA,
+                                                    ["word"]).current().collect()}
+    assert set(table) == set(first) | set(counted)
+    for w, (n, created) in table.items():
+        assert (n, created) == ((counted[w], later) if w in counted else (first[w], now))
