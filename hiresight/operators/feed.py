@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hiresight.functions.text import collapse_whitespace, resolve_escapes
 from hiresight.schemas import ENVELOPE_SCHEMA, KEPT_FIELDS, POSTING_FIELDS, UNESCAPED_FIELDS
@@ -22,17 +23,26 @@ from hiresight.schemas import ENVELOPE_SCHEMA, KEPT_FIELDS, POSTING_FIELDS, UNES
 RECENCY = ["timestamp", "partition", "offset", "position"]
 
 
-def parse_postings(records: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
-    """One row per posting of each record.
+def envelope_schema(fields: Sequence[str] = POSTING_FIELDS) -> T.ArrayType:
+    """The message schema reduced to ``fields``: the JSON reader then skips
+    the other values instead of materialising them."""
+    return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+
+
+def parse_postings(records: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp"),
+                   fields: Sequence[str] = POSTING_FIELDS) -> DataFrame:
+    """One row per posting of each record, with the posting ``fields``.
 
     A JSON array gives one posting per element and a lone object counts as a
     one-element array; a null element gives an all-null posting; null, ``[]``,
     truncated JSON and plain text give nothing.  Absent fields are null and
     ``""`` stays ``""``.  ``position`` is the 0-based index in the array.
+    Jobs that need few fields pass only those, which makes parsing cheaper.
     """
-    envelope = F.from_json(F.col("value").cast("string"), ENVELOPE_SCHEMA)
+    schema = ENVELOPE_SCHEMA if list(fields) == POSTING_FIELDS else envelope_schema(fields)
+    envelope = F.from_json(F.col("value").cast("string"), schema)
     exploded = records.select(*keep, F.posexplode(envelope).alias("position", "p"))
-    return exploded.select(*keep, "position", *[F.col("p")[f].alias(f) for f in POSTING_FIELDS])
+    return exploded.select(*keep, "position", *[F.col("p")[f].alias(f) for f in fields])
 
 
 def kept_fields(postings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +85,7 @@ def message_audit(records: DataFrame) -> DataFrame:
     """Classify each record: ``null``, ``array`` (with its length), ``empty``,
     ``object`` or ``invalid``.  White space around the JSON is allowed."""
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, ENVELOPE_SCHEMA)
+    parsed = F.from_json(text, envelope_schema(["jobUrl"]))
     first = F.substring(F.ltrim(F.regexp_replace(text, r"^[ \t\r\n]+", "")), 1, 1)
     status = (F.when(F.col("value").isNull(), "null")
               .when(parsed.isNull(), "invalid")

@@ -76,8 +76,8 @@ def distinct_titles_stream(spark: SparkSession, base_dir: str, work_dir: str | N
         max_files: int | None = None) -> DataFrame:
     """Each feed title the first time it appears, appended to a text folder."""
     d = _dir(spark, "distinct_titles_stream", work_dir)
-    postings = feed_streams.archive_postings(_records(spark, base_dir, "feed_messages", max_files))
-    titles = feed_streams.distinct_values_stream(postings, "title", "title")
+    titles = feed_streams.distinct_values_stream(
+        feed_streams.feed_titles(_records(spark, base_dir, "feed_messages", max_files)), "title", "title")
     finish([feed_streams.sink_text_stream(titles, "title", f"{d}/titles", f"{d}/checkpoint")])
     return spark.read.text(f"{d}/titles").select(F.col("value").alias("title"))
 
@@ -86,7 +86,7 @@ def distinct_industries_stream(spark: SparkSession, base_dir: str, work_dir: str
         max_files: int | None = None) -> DataFrame:
     """Each feed sector value the first time it appears, appended to a text folder."""
     d = _dir(spark, "distinct_industries_stream", work_dir)
-    postings = feed.parse_postings(_records(spark, base_dir, "feed_messages", max_files))
+    postings = feed.parse_postings(_records(spark, base_dir, "feed_messages", max_files), keep=(), fields=["sector"])
     sectors = feed_streams.distinct_values_stream(postings, "sector", "industry")
     finish([feed_streams.sink_text_stream(sectors, "industry", f"{d}/industries", f"{d}/checkpoint")])
     return spark.read.text(f"{d}/industries").select(F.col("value").alias("industry"))

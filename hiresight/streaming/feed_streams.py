@@ -113,7 +113,7 @@ def latest_group_counts(records: DataFrame, group_field: str, jobs: KeyedTable,
     and commits the per-group counts of the job table.  All of it runs in the
     JVM; both tables are versioned by micro-batch, so a replay is harmless.
     """
-    postings = feed.parse_postings(records)
+    postings = feed.parse_postings(records, fields=["jobUrl", group_field])
     if resolve:
         postings = feed.resolve_posting_escapes(postings)
     keyed = postings.select(
@@ -140,7 +140,7 @@ def hourly_volume_stream(records: DataFrame) -> DataFrame:
     whichever partition, revises its own hour.  The state is one row per hour
     (under 9,000 a year), so it stays small whatever the volume.
     """
-    envelope = F.from_json(F.col("value").cast("string"), feed.ENVELOPE_SCHEMA)
+    envelope = F.from_json(F.col("value").cast("string"), feed.envelope_schema(["jobUrl"]))
     per_record = records.select("timestamp", F.coalesce(F.size(envelope), F.lit(-1)).alias("n"))
     per_record = per_record.where(F.col("n") > 0)
     return (per_record.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
@@ -148,8 +148,9 @@ def hourly_volume_stream(records: DataFrame) -> DataFrame:
 
 
 def feed_titles(records: DataFrame) -> DataFrame:
-    """Non-null titles of the archived postings (escapes resolved)."""
-    return archive_postings(records).select("title").where(F.col("title").isNotNull())
+    """Non-null titles of the feed postings, escapes resolved as archived."""
+    titles = feed.resolve_posting_escapes(feed.parse_postings(records, keep=(), fields=["title"]))
+    return titles.select("title").where(F.col("title").isNotNull())
 
 
 def approx_distinct_titles(titles: DataFrame, table: KeyedTable, checkpoint: str,
