@@ -65,3 +65,39 @@ def workplace_share_by_category(merged: DataFrame) -> DataFrame:
         F.count_if(w.isNull() | ~w.isin("Remote", "Hybrid", "On-site")).alias("unknown"),
     )
     return counts.withColumn("remote_share", F.try_divide(F.col("remote").cast("double"), F.col("postings")))
+
+
+def _days(start: str, end: str):
+    """Days from ``start`` to ``end`` as a fraction; null if either is null."""
+    return (F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))) / 86_400_000_000.0
+
+
+def posting_freshness(postings: DataFrame) -> DataFrame:
+    """How long postings stay open, per work type.
+
+    Copies of a job (equal ``job_id``) count once.  Per
+    ``formatted_work_type`` (null is a group): postings, relisted (listed
+    later than first listed), mean days from listing to expiry, and closed
+    postings with their mean days from listing to closing.
+    """
+    jobs = postings.dropDuplicates(["job_id"])
+    return jobs.groupBy("formatted_work_type").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("listed_time") > F.col("original_listed_time")).cast("bigint").alias("relisted"),
+        F.avg(_days("listed_time", "expiry")).alias("avg_days_to_expiry"),
+        F.count("closed_time").alias("closed"),
+        F.avg(_days("listed_time", "closed_time")).alias("avg_days_to_close"),
+    )
+
+
+def sponsored_share_by_domain(postings: DataFrame) -> DataFrame:
+    """Per posting domain (null is a group), copies counted once: postings,
+    sponsored share, and mean applies and views per posting."""
+    jobs = postings.dropDuplicates(["job_id"])
+    out = jobs.groupBy("posting_domain").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("sponsored") == 1).cast("bigint").alias("sponsored"),
+        F.avg("applies").alias("avg_applies"),
+        F.avg("views").alias("avg_views"),
+    )
+    return out.withColumn("sponsored_share", F.col("sponsored") / F.col("postings"))

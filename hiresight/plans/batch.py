@@ -351,6 +351,20 @@ def combined_location_counts(spark: SparkSession, base_dir: str, work_dir: str |
     return table.current()
 
 
+# ---------------------------------------------------------------- listing health
+
+def posting_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long postings stay open and how often they are relisted, per work type."""
+    cols = ["job_id", "formatted_work_type", "original_listed_time", "listed_time", "expiry", "closed_time"]
+    return counts.posting_freshness(read_table(spark, base_dir, "job_postings").select(*cols))
+
+
+def sponsored_share_by_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sponsored share and engagement (applies, views) per posting domain."""
+    cols = ["job_id", "posting_domain", "sponsored", "applies", "views"]
+    return counts.sponsored_share_by_domain(read_table(spark, base_dir, "job_postings").select(*cols))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the tables (one view per table name) stating what the jobs
 # above return; the tests compare each job with its statement.
@@ -622,3 +636,21 @@ def export_lines_parse(spark: SparkSession, base_dir: str, out_dir: str | None =
     rejected.write.mode("overwrite").parquet(f"{d}/quarantine")
     return write_then_return(spark, "export_lines_parse", accepted,
                              lambda df, p: df.write.mode("overwrite").parquet(p), f"{d}/accepted")
+
+POSTING_FRESHNESS_SQL = r"""
+WITH jobs AS (SELECT DISTINCT ON (job_id) * FROM job_postings)
+SELECT formatted_work_type, count(*) AS postings,
+  count(*) FILTER (WHERE listed_time > original_listed_time) AS relisted,
+  avg((epoch_us(expiry) - epoch_us(listed_time)) / 86400000000.0) AS avg_days_to_expiry,
+  count(closed_time) AS closed,
+  avg((epoch_us(closed_time) - epoch_us(listed_time)) / 86400000000.0) AS avg_days_to_close
+FROM jobs GROUP BY formatted_work_type
+"""
+
+SPONSORED_SHARE_BY_DOMAIN_SQL = r"""
+WITH jobs AS (SELECT DISTINCT ON (job_id) * FROM job_postings)
+SELECT posting_domain, count(*) AS postings, count(*) FILTER (WHERE sponsored = 1) AS sponsored,
+  avg(applies) AS avg_applies, avg(views) AS avg_views,
+  CAST(count(*) FILTER (WHERE sponsored = 1) AS DOUBLE) / count(*) AS sponsored_share
+FROM jobs GROUP BY posting_domain
+"""

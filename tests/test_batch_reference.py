@@ -39,6 +39,8 @@ JOBS = {
     "word_count_lines": batch.WORD_COUNT_LINES_SQL,
     "positional_field_counts": batch.POSITIONAL_FIELD_COUNTS_SQL,
     "uppercase_export": batch.UPPERCASE_EXPORT_SQL,
+    "posting_freshness": batch.POSTING_FRESHNESS_SQL,
+    "sponsored_share_by_domain": batch.SPONSORED_SHARE_BY_DOMAIN_SQL,
 }
 
 
