@@ -32,6 +32,7 @@ def connected_names(edges: DataFrame, max_rounds: int = 100, checkpoint_every: i
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("name").distinct().withColumn("label", F.col("name"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         link_labels = (edges.join(labels, "name").groupBy("link")
                        .agg(F.min("label").alias("label")))
@@ -42,6 +43,9 @@ def connected_names(edges: DataFrame, max_rounds: int = 100, checkpoint_every: i
                            (F.col("proposed") < F.col("label")).alias("_changed")))
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
         changed = updated.where("_changed").count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("name", "label")
         if changed == 0:
             break
