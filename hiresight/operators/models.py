@@ -12,13 +12,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    HashingTF,
     IDF,
+    FeatureHasher,
+    HashingTF,
     Normalizer,
-    OneHotEncoder,
     RegexTokenizer,
     StopWordsRemover,
-    StringIndexer,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -109,12 +108,9 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
     docs = docs.withColumn("split", F.when(usable, holdout_split("job_id")).otherwise("unlabeled"))
     docs = docs.withColumn("label", F.when(usable, F.log(F.col("yearly_salary"))))
     stages = (_text_features("title", "title", num_features) + _text_features("skills", "skills", num_features) + [
-        StringIndexer(inputCols=["location", "level"], outputCols=["location_ix", "level_ix"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["location_ix", "level_ix"], outputCols=["location_oh", "level_oh"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["title_tfidf", "skills_tfidf", "location_oh", "level_oh"],
-                        outputCol="features"),
+        # Categories are hashed, so no vocabulary of locations is gathered on the driver.
+        FeatureHasher(inputCols=["location", "level"], outputCol="categories", numFeatures=1 << 14),
+        VectorAssembler(inputCols=["title_tfidf", "skills_tfidf", "categories"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
                          elasticNetParam=0.0),
     ])
