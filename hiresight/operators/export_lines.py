@@ -23,9 +23,16 @@ def _quotes(c: Column) -> Column:
     return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
-    """``file, line_no, record``: lines joined into records, one trailing CR
-    removed from each line; blank lines outside quotes give no record."""
+def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """``(records, open_tail)``.
+
+    ``records`` has ``file, line_no, record``: lines joined into records, one
+    trailing CR removed from each line; blank lines outside quotes give no
+    record.  ``open_tail`` has the lines of a file's last record when its
+    quote is never closed: such a record would run to the end of the file,
+    so its lines are returned one by one (``file, line_no, record``) instead
+    of being gathered into one string by one task.
+    """
     base = lines.select(
         "file", "line_no",
         F.regexp_replace("value", "\r$", "").alias("text"),
@@ -54,11 +61,18 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     located = (starts.join(carry_start.select("file", "chunk", "prev_start"), ["file", "chunk"])
                .withColumn("first_line", F.coalesce("first_in_chunk", "prev_start")))
 
-    grouped = located.groupBy("file", "first_line").agg(
+    # A file whose quotes do not balance ends inside its last record.
+    files = chunks.groupBy("file").agg((F.sum("cq") % 2 == 1).alias("open_end"))
+    last = last_start.groupBy("file").agg(F.max("ls").alias("last_start"))
+    marked = (located.join(files.join(last, "file"), "file")
+              .withColumn("in_open_tail", F.col("open_end") & (F.col("first_line") == F.col("last_start"))))
+
+    grouped = marked.where(~F.col("in_open_tail")).groupBy("file", "first_line").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))),
                                  lambda s: s["text"]), "\n").alias("record"))
     records = grouped.select("file", F.col("first_line").alias("line_no"), "record")
-    return records.where(F.col("record") != "")
+    open_tail = marked.where(F.col("in_open_tail")).select("file", "line_no", F.col("text").alias("record"))
+    return records.where(F.col("record") != ""), open_tail
 
 
 def split_record(record: Column) -> Column:
@@ -80,8 +94,9 @@ def unquote(field: Column) -> Column:
 def parse_export_lines(lines: DataFrame, width: int = 6) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)``.  The first record of each file (its header) is
     dropped; a record of exactly ``width`` fields becomes a merged-layout row,
-    any other record is rejected with its file, first line and text."""
-    records = assemble_records(lines)
+    any other record is rejected with its file, first line and text.  A
+    record whose quote never closes is rejected line by line."""
+    records, open_tail = assemble_records(lines)
     header = records.groupBy("file").agg(F.min("line_no").alias("_header_line"))
     body = (records.join(header, "file")
             .where(F.col("line_no") != F.col("_header_line")).drop("_header_line"))
@@ -94,5 +109,5 @@ def parse_export_lines(lines: DataFrame, width: int = 6) -> tuple[DataFrame, Dat
         F.when(first.rlike(r"^[+-]?[0-9]+$"), first.try_cast("bigint")).alias("_c0"),
         *[F.col("v")[i + 1].alias(c) for i, c in enumerate(MERGED_COLUMNS)],
     )
-    rejected = split.where(~ok).select("file", "line_no", "record")
+    rejected = split.where(~ok).select("file", "line_no", "record").unionByName(open_tail)
     return rows, rejected

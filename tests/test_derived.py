@@ -223,3 +223,15 @@ def test_topic_clusters_cover_every_description(spark, sf0001):
     expected = main.where("description is not null and description != ''").select("job_id").distinct().count()
     assert out.where("source = 'job_postings'").count() == expected
     assert out.select("cluster").distinct().count() <= 4
+
+
+def test_export_lines_unclosed_quote_is_quarantined_line_by_line(spark):
+    # Made-up export whose fourth line opens a quote that is never closed.
+    lines = [",Category,Workplace,Location,Department,Type", "1,Dev,Remote,Oslo,IT,Full",
+             "2,HR,Hybrid,Rome,Sales,Part", '3,"Ops,On-site,Rome,Sales,Part', "4,QA,Remote,Oslo,IT,Full",
+             "5,QA,Remote,Oslo,IT,Full"]
+    df = spark.createDataFrame([("g.csv", i + 1, v) for i, v in enumerate(lines)], "file string, line_no bigint, value string")
+    from hiresight.operators import export_lines
+    rows, rejected = export_lines.parse_export_lines(df)
+    assert sorted(r[1] for r in rows.collect()) == [2, 3]
+    assert sorted((r[1], r[2]) for r in rejected.collect()) == [(4, lines[3]), (5, lines[4]), (6, lines[5])]
