@@ -1,6 +1,7 @@
 """Near-duplicate postings by MinHash locality-sensitive hashing.
 
-Each description becomes the set of its 5-word shingles.  ``bands * rows``
+Each description becomes the set of its 5-word shingles; identical sets are
+collapsed to one representative.  ``bands * rows``
 MinHash values are computed in one aggregation over the exploded shingles
 (each value is a min, so partial aggregation keeps the shuffle at one row per
 document and task).  Documents sharing one band of the signature become
@@ -52,25 +53,50 @@ def _band_keys(sig: Column, bands: int, rows: int) -> Column:
         for b in range(bands)])
 
 
-def near_duplicate_pairs(docs: DataFrame, id_col: str = "job_id", text_col: str = "description",
-                         threshold: float = 0.8, bands: int = 12, rows: int = 5) -> DataFrame:
-    """Pairs of different ids whose shingle sets have Jaccard similarity of at
-    least ``threshold``: ``id_a < id_b`` and the exact similarity."""
-    # The sets feed the signatures and both sides of the verification, so
-    # they are built once and kept (spilling to disk when memory is short).
-    sets = shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col).persist(StorageLevel.MEMORY_AND_DISK)
-    sigs = minhash_signatures(sets, bands * rows)
+def _candidate_pairs(sigs: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Pairs of ids sharing at least one band of their signatures."""
     buckets = sigs.select("id", F.explode(_band_keys(F.col("sig"), bands, rows)).alias("k")).select(
         "id", "k.band", "k.bucket")
     a = buckets.select(F.col("id").alias("id_a"), "band", "bucket")
     b = buckets.select(F.col("id").alias("id_b"), "band", "bucket")
-    candidates = (a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b"))
-                  .select("id_a", "id_b").distinct())
-    sa = sets.select(F.col("id").alias("id_a"), F.col("shingles").alias("sa"))
-    sb = sets.select(F.col("id").alias("id_b"), F.col("shingles").alias("sb"))
-    scored = candidates.join(sa, "id_a").join(sb, "id_b")
+    return (a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b"))
+            .select("id_a", "id_b").distinct())
+
+
+def near_duplicate_pairs(docs: DataFrame, id_col: str = "job_id", text_col: str = "description",
+                         threshold: float = 0.8, bands: int = 12, rows: int = 5) -> DataFrame:
+    """Pairs of different ids whose shingle sets have Jaccard similarity of at
+    least ``threshold``: ``id_a < id_b`` and the exact similarity.
+
+    Texts with identical shingle sets are first collapsed to one
+    representative (the smallest id), found by an aggregation rather than by
+    pairing them, so LSH candidates and exact verification run once per
+    distinct set.  Representative pairs are then expanded to their members,
+    and members of one set pair with each other at similarity 1.
+    """
+    # The sets feed the grouping, the signatures and the verification, so
+    # they are built once and kept (spilling to disk when memory is short).
+    sets = shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col).withColumn(
+        "key", F.array_sort("shingles")).persist(StorageLevel.MEMORY_AND_DISK)
+    rep_of = sets.groupBy("key").agg(F.min("id").alias("rep"))
+    members = sets.join(rep_of, "key").select("id", "rep")
+    reps = sets.join(rep_of.select(F.col("rep").alias("id")), "id").select("id", "shingles")
+
+    candidates = _candidate_pairs(minhash_signatures(reps, bands * rows), bands, rows)
+    sa = reps.select(F.col("id").alias("id_a"), F.col("shingles").alias("sa"))
+    sb = reps.select(F.col("id").alias("id_b"), F.col("shingles").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))
-    sim = inter / (F.size("sa") + F.size("sb") - inter)
-    out = scored.select("id_a", "id_b", sim.cast("double").alias("similarity"))
-    return out.where(F.col("similarity") >= threshold).select(
-        F.col("id_a").alias(f"{id_col}_a"), F.col("id_b").alias(f"{id_col}_b"), "similarity")
+    sim = (inter / (F.size("sa") + F.size("sb") - inter)).cast("double")
+    rep_pairs = (candidates.join(sa, "id_a").join(sb, "id_b")
+                 .select("id_a", "id_b", sim.alias("similarity"))
+                 .where(F.col("similarity") >= threshold))
+
+    ma = members.select(F.col("id").alias("x"), F.col("rep").alias("id_a"))
+    mb = members.select(F.col("id").alias("y"), F.col("rep").alias("id_b"))
+    across = rep_pairs.join(ma, "id_a").join(mb, "id_b").select("x", "y", "similarity")
+    within = (members.alias("l").join(members.alias("r"), "rep")
+              .where(F.col("l.id") < F.col("r.id"))
+              .select(F.col("l.id").alias("x"), F.col("r.id").alias("y"), F.lit(1.0).alias("similarity")))
+    out = across.unionByName(within)
+    return out.select(F.least("x", "y").alias(f"{id_col}_a"), F.greatest("x", "y").alias(f"{id_col}_b"),
+                      "similarity")

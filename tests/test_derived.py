@@ -235,3 +235,13 @@ def test_export_lines_unclosed_quote_is_quarantined_line_by_line(spark):
     rows, rejected = export_lines.parse_export_lines(df)
     assert sorted(r[1] for r in rows.collect()) == [2, 3]
     assert sorted((r[1], r[2]) for r in rejected.collect()) == [(4, lines[3]), (5, lines[4]), (6, lines[5])]
+
+
+def test_near_duplicates_identical_texts_pair_once_each(spark):
+    # Made-up descriptions: three ids share one text, one id is a near copy of it.
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(10, base), (11, base), (12, base), (13, base + " extra"), (14, "short text only")]
+    df = spark.createDataFrame(rows, "job_id bigint, description string")
+    got = sorted(tuple(r) for r in near_duplicate_pairs(df).collect())
+    near = 56 / 57
+    assert got == [(10, 11, 1.0), (10, 12, 1.0), (10, 13, near), (11, 12, 1.0), (11, 13, near), (12, 13, near)]
