@@ -74,13 +74,16 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str = "job_id", text_col: str
     distinct set.  Representative pairs are then expanded to their members,
     and members of one set pair with each other at similarity 1.
     """
-    # The sets feed the grouping, the signatures and the verification, so
-    # they are built once and kept (spilling to disk when memory is short).
-    sets = shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col).withColumn(
-        "key", F.array_sort("shingles")).persist(StorageLevel.MEMORY_AND_DISK)
-    rep_of = sets.groupBy("key").agg(F.min("id").alias("rep"))
-    members = sets.join(rep_of, "key").select("id", "rep")
-    reps = sets.join(rep_of.select(F.col("rep").alias("id")), "id").select("id", "shingles")
+    sets = shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col)
+    # Identical texts give identical arrays; two independent hashes of the
+    # array (96 bits) name the set without shuffling the arrays themselves.
+    keyed = sets.select("id", "shingles", F.xxhash64("shingles").alias("k1"), F.hash("shingles").alias("k2"))
+    rep_of = keyed.groupBy("k1", "k2").agg(F.min("id").alias("rep"))
+    # Each set feeds the signatures and the verification, so the keyed sets
+    # are built once and kept (spilling to disk when memory is short).
+    members = (keyed.join(rep_of, ["k1", "k2"]).select("id", "rep", "shingles")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    reps = members.where(F.col("id") == F.col("rep")).select("id", "shingles")
 
     candidates = _candidate_pairs(minhash_signatures(reps, bands * rows), bands, rows)
     sa = reps.select(F.col("id").alias("id_a"), F.col("shingles").alias("sa"))
@@ -91,6 +94,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str = "job_id", text_col: str
                  .select("id_a", "id_b", sim.alias("similarity"))
                  .where(F.col("similarity") >= threshold))
 
+    members = members.select("id", "rep")
     ma = members.select(F.col("id").alias("x"), F.col("rep").alias("id_a"))
     mb = members.select(F.col("id").alias("y"), F.col("rep").alias("id_b"))
     across = rep_pairs.join(ma, "id_a").join(mb, "id_b").select("x", "y", "similarity")
