@@ -1,7 +1,8 @@
 """The scraper feed: broker records whose values are JSON arrays of postings.
 
-Parsing is one ``from_json`` against the fixed seventeen-field schema and one
-``posexplode``: no Python, no shuffle, the same on batch and stream.  The
+Parsing is one ``from_json`` against the fixed seventeen-field schema (or the
+part of it a job uses) and one ``posexplode``: no Python, no shuffle, the same
+on batch and stream.  The
 record coordinates (partition, offset, array position) and the broker
 timestamp travel with every posting, so later steps can pick the latest
 version of a job deterministically.

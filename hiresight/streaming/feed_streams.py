@@ -20,7 +20,7 @@ TOPIC_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 def archive_postings(records: DataFrame) -> DataFrame:
     """Feed records as the archived postings: nine fields, escapes resolved."""
-    return feed.kept_fields(feed.resolve_posting_escapes(feed.parse_postings(records)))
+    return feed.kept_fields(feed.resolve_posting_escapes(feed.parse_postings(records, fields=KEPT_FIELDS)))
 
 
 def publish(sdf: DataFrame, column: str, target: str | dict[str, str], checkpoint: str,
@@ -78,7 +78,7 @@ def sink_text_stream(sdf: DataFrame, column: str, path: str, checkpoint: str,
 
 def serving_rows(records: DataFrame) -> DataFrame:
     """Feed records as rows of the postings serving table, with their recency."""
-    postings = feed.parse_postings(records)
+    postings = feed.parse_postings(records, fields=KEPT_FIELDS)
     lowered = feed.lower_case_postings(postings, keep=feed.RECENCY)
     return lowered.withColumn("joburl", feed.job_key("joburl"))
 
