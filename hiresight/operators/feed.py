@@ -152,3 +152,22 @@ def pack_messages(postings: DataFrame, seq: str, size: int = 5,
         F.array_sort(F.collect_list(F.struct(F.col(seq).alias("s"), F.struct(*fields).alias("p")))).alias("rows"))
     body = F.to_json(F.transform("rows", lambda r: r["p"]), {"ignoreNullFields": "false"})
     return grouped.select("message_no", F.encode(body, "UTF-8").alias("value"))
+
+
+def company_page_conflicts(postings: DataFrame) -> DataFrame:
+    """Company pages (lower-cased, query string removed) that carry more than
+    one company id on the feed: the page, its distinct ids, the smallest and
+    largest id and its postings.  Distinct ids are counted exactly after a
+    partial aggregation per (page, id), so no page's ids are gathered in one
+    list."""
+    page = F.substring_index(F.lower(F.col("companyUrl")), "?", 1)
+    pairs = (postings.select(page.alias("company_page"), F.col("companyId").alias("company_id"))
+             .where((F.col("company_page") != "") & (F.col("company_id") != "")))
+    per_id = pairs.groupBy("company_page", "company_id").agg(F.count(F.lit(1)).alias("n"))
+    out = per_id.groupBy("company_page").agg(
+        F.count(F.lit(1)).alias("company_ids"),
+        F.min("company_id").alias("first_id"),
+        F.max("company_id").alias("last_id"),
+        F.sum("n").cast("bigint").alias("postings"),
+    )
+    return out.where(F.col("company_ids") > 1)
