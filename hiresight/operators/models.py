@@ -71,7 +71,8 @@ def remote_flag_model(postings: DataFrame, num_features: int = 1 << 16, reg_para
     docs = docs.withColumn("split", F.when(F.col("label").isNull(), "unlabeled")
                            .otherwise(holdout_split("job_id")))
     stages = _text_features("text", "text", num_features) + [
-        LogisticRegression(featuresCol="text_tfidf", labelCol="label", maxIter=max_iter, regParam=reg_param)]
+        LogisticRegression(featuresCol="text_tfidf", labelCol="label", maxIter=max_iter, regParam=reg_param,
+                           tol=1e-4)]
     model = Pipeline(stages=stages).fit(docs.where(F.col("split") == "train"))
     scored = model.transform(docs)
     return scored.select("job_id", "label", "split",
@@ -112,7 +113,7 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
         FeatureHasher(inputCols=["location", "level"], outputCol="categories", numFeatures=1 << 14),
         VectorAssembler(inputCols=["title_tfidf", "skills_tfidf", "categories"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
-                         elasticNetParam=0.0),
+                         elasticNetParam=0.0, tol=1e-4),
     ])
     model = Pipeline(stages=stages).fit(docs.where(F.col("split") == "train"))
     scored = model.transform(docs)
