@@ -69,10 +69,14 @@ def normalise_title(c: ColumnOrName) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
-# A leftover escape run: one or more \uXXXX escapes (so surrogate pairs decode
-# together), one of the JSON single-character escapes, a lone backslash, or a
-# run of plain text.
-_ESCAPE_PIECES = r'(?:\\u[0-9a-fA-F]{4})+|\\[nrtbf"\\]|\\|[^\\]+'
+# One decodable \uXXXX escape: a surrogate pair, or a character outside the
+# surrogate range.  A lone surrogate names no character and stays as written.
+_UNICODE_ESCAPE = (r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+                   r"|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4}")
+
+# A leftover escape run: one or more decodable \uXXXX escapes, one of the
+# JSON single-character escapes, a lone backslash, or a run of plain text.
+_ESCAPE_PIECES = rf'(?:{_UNICODE_ESCAPE})+|\\[nrtbf"\\]|\\|[^\\]+'
 
 
 def resolve_escapes(c: ColumnOrName) -> Column:
