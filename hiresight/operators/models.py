@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
+    CountVectorizer,
     FeatureHasher,
     HashingTF,
     Normalizer,
@@ -120,20 +121,35 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
     return scored.select("job_id", "split", "yearly_salary", F.exp("prediction").alias("predicted_salary"))
 
 
-def topic_clusters(docs: DataFrame, k: int = 8, num_features: int = 1 << 14, max_iter: int = 15,
-                   seed: int = 7) -> DataFrame:
+def topic_clusters(docs: DataFrame, k: int = 8, vocab_size: int = 1 << 15, max_iter: int = 15,
+                   seed: int = 7, top_terms: int = 5) -> DataFrame:
     """Cluster texts by k-means over normalised TF-IDF vectors.
 
     ``docs`` has ``source, posting_id, text``; returns ``source, posting_id,
-    cluster, cluster_size``.  k-means refines the centres over several passes
-    of the data; every pass is one distributed aggregation of the points.
+    cluster, cluster_size, top_terms``.  The vocabulary is the ``vocab_size``
+    most frequent terms (counted in a distributed pass; only that bounded
+    list reaches the driver), so each cluster can be named by the heaviest
+    terms of its centre.  k-means refines the centres over several passes of
+    the data; every pass is one distributed aggregation of the points.
     """
-    stages = _text_features("text", "text", num_features) + [
-        Normalizer(inputCol="text_tfidf", outputCol="features"),
+    stages = [
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}+#]+", toLowercase=True),
+        StopWordsRemover(inputCol="tokens", outputCol="terms"),
+        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=2.0),
+        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+        Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, maxIter=max_iter, seed=seed),
     ]
     usable = docs.where(F.col("text").isNotNull() & (F.length("text") > 0))
-    scored = Pipeline(stages=stages).fit(usable).transform(usable)
-    out = scored.select("source", "posting_id", F.col("cluster").cast("int"))
+    model = Pipeline(stages=stages).fit(usable)
+    vocabulary = model.stages[2].vocabulary
+    names = []
+    for c, centre in enumerate(model.stages[-1].clusterCenters()):
+        heaviest = sorted(range(len(centre)), key=lambda i: -centre[i])[:top_terms]
+        names.append((c, [vocabulary[i] for i in heaviest if centre[i] > 0]))
+    spark = docs.sparkSession
+    labels = spark.createDataFrame(names, "cluster int, top_terms array<string>")
+    out = model.transform(usable).select("source", "posting_id", F.col("cluster").cast("int"))
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return out.join(sizes, "cluster").select("source", "posting_id", "cluster", "cluster_size")
+    return (out.join(sizes, "cluster").join(labels, "cluster", "left")
+            .select("source", "posting_id", "cluster", "cluster_size", "top_terms"))
