@@ -58,3 +58,34 @@ def test_splits_and_whitespace_match_python(spark, texts):
     assert run(spark, texts, split_on_whitespace) == [re.findall(r"[^ \t\n\r\f]+", t) for t in texts]
     assert run(spark, texts, collapse_whitespace) == [re.sub(r"[ \t\n\r\f\v]+", " ", t) for t in texts]
     assert run(spark, texts, normalise_title) == [" ".join(re.split(r"[ \t\n\r\f\v]+", t.lower().strip(" \t\n\r\f\v"))) if t.strip(" \t\n\r\f\v") else "" for t in texts]
+
+
+KEYS = st.sampled_from(["a", "b", "c", "", None])
+VALUES = st.one_of(st.none(), st.text(alphabet="xyz", max_size=3))
+ROWS = st.lists(st.tuples(KEYS, VALUES, st.integers(min_value=0, max_value=5)), max_size=12)
+
+
+@settings(max_examples=15, deadline=None)
+@given(ROWS, ROWS)
+def test_upsert_matches_python(spark, stored_rows, incoming_rows):
+    from pyspark.sql import functions as F
+
+    from hiresight.sinks.keyed import upsert_rows
+
+    schema = "k string, v string, t int"
+    stored = {}
+    for k, v, t in stored_rows:
+        stored.setdefault(k, (k, v, t))
+    stored_df = spark.createDataFrame(list(stored.values()), schema)
+    # Incoming rows differing only in value but tied in order make the winner
+    # arbitrary; keep one row per (key, order) so the answer is defined.
+    ties = {}
+    for k, v, t in incoming_rows:
+        ties.setdefault((k, t), (k, v, t))
+    incoming_df = spark.createDataFrame(list(ties.values()), schema)
+    expected = {k: row for k, row in stored.items() if k}
+    for k, v, t in sorted(ties.values(), key=lambda r: r[2]):
+        if k:
+            expected[k] = (k, v, t)
+    got = upsert_rows(stored_df, incoming_df, ["k"], [F.col("t")]).drop("_rank").collect()
+    assert sorted(map(tuple, got)) == sorted(expected.values())
