@@ -95,9 +95,10 @@ class KeyedTable:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{version:012d}"
 
-    def stored(self) -> DataFrame | None:
-        """The newest complete version with any hidden columns, or None."""
-        version = self.latest_version()
+    def stored(self, version: int | None = None) -> DataFrame | None:
+        """A complete version (the newest by default) with any hidden
+        columns, or None when the table has none."""
+        version = self.latest_version() if version is None else version
         if version is None:
             return None
         return self.spark.read.parquet(self._version_path(version))
@@ -131,7 +132,7 @@ class KeyedTable:
         if version is not None and version in versions:
             return version
         target = version if version is not None else (versions[-1] + 1 if versions else 0)
-        stored = self.stored()
+        stored = self.stored(versions[-1]) if versions else None
         if stored is None:
             stored = self.spark.createDataFrame([], self.schema)
         self.commit(merge(stored), target)
