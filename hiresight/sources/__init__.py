@@ -2,6 +2,7 @@
 
 from hiresight.sources.files import (
     scan_csv,
+    scan_csv_folder,
     scan_csv_inferred,
     scan_csv_layouts,
     scan_json_dump,
@@ -16,7 +17,7 @@ from hiresight.sources.streams import (
 from hiresight.sources.tables import read_table
 
 __all__ = [
-    "read_table", "scan_csv", "scan_csv_inferred", "scan_csv_layouts",
+    "read_table", "scan_csv", "scan_csv_folder", "scan_csv_inferred", "scan_csv_layouts",
     "scan_json_dump", "scan_result_dir", "scan_text_lines", "stream_json_files",
     "stream_records", "stream_text_lines",
 ]

@@ -22,7 +22,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | str | None = None,
              multi_line: bool = True, **options: str) -> DataFrame:
     """Read CSV files with a header.  Without a schema every column is a string.
 
@@ -56,6 +56,32 @@ def scan_csv_layouts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return out
 
 
+def scan_csv_folder(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read every CSV file of a folder (or glob) as one table, though their
+    layouts differ.
+
+    Only the header line of each file is read up front; files with the same
+    header form one scan with that header, and the scans are matched by
+    column name, so there is one scan per layout rather than per file.
+    """
+    from collections import defaultdict
+
+    from hiresight.sinks import fs
+
+    by_header: dict[str, list[str]] = defaultdict(list)
+    for path in fs.glob_files(spark, pattern):
+        header = fs.first_line(spark, path)
+        if header is not None:
+            by_header[header.rstrip("\r")].append(path)
+    if not by_header:
+        raise ValueError(f"no CSV files match {pattern}")
+    frames = [scan_csv(spark, paths) for _, paths in sorted(by_header.items())]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def scan_result_dir(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read back the CSV part files an earlier job wrote to ``path``."""
     return scan_csv(spark, path, schema=schema, pathGlobFilter="*.csv")
