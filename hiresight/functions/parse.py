@@ -59,3 +59,15 @@ def parse_json_field(c: ColumnOrName, field: str = "location") -> Column:
     """Parse a JSON object and take one string field; null when the text is not
     an object or lacks the field."""
     return F.from_json(_col(c), f"`{field}` string")[field]
+
+
+def utc_hour(ts: ColumnOrName) -> Column:
+    """The start of the UTC hour of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def utc_month(ts: ColumnOrName) -> Column:
+    """The first day of the UTC month of a timestamp, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+    return F.trunc(day, "month")

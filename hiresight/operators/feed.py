@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hiresight.functions.parse import utc_hour
 from hiresight.functions.text import collapse_whitespace, resolve_escapes
 from hiresight.schemas import ENVELOPE_SCHEMA, KEPT_FIELDS, POSTING_FIELDS, UNESCAPED_FIELDS
 
@@ -132,7 +133,7 @@ def rescrape_counts(postings: DataFrame) -> DataFrame:
 
 def hourly_volume(postings: DataFrame) -> DataFrame:
     """Postings and contributing records per UTC hour of broker time."""
-    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour_start")
+    hour = utc_hour("timestamp").alias("hour_start")
     return postings.groupBy(hour).agg(
         F.count(F.lit(1)).alias("postings"),
         F.count_distinct("partition", "offset").alias("records"),

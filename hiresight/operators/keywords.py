@@ -105,3 +105,10 @@ def positional_field_counts(lines: DataFrame, index: int = 2, more_than: int = 3
     f = extract_fields(lines, column)
     picked = f.where(F.size("fields") > more_than).select(F.col("fields")[index].alias("field"))
     return picked.groupBy("field").agg(F.count(F.lit(1)).alias("count"))
+
+
+def skill_keywords_by_month(texts: DataFrame, column: str = "text", month: str = "month") -> DataFrame:
+    """Lower-cased skill tokens counted per month; rows without a month form
+    one group of their own."""
+    tokens = texts.select(month, F.explode(F.regexp_extract_all(F.lower(F.col(column)), F.lit(SKILL_TOKEN), 0)).alias("skill"))
+    return tokens.groupBy(month, "skill").agg(F.count(F.lit(1)).alias("count"))

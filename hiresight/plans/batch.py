@@ -365,6 +365,28 @@ def sponsored_share_by_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.sponsored_share_by_domain(read_table(spark, base_dir, "job_postings").select(*cols))
 
 
+def skill_demand_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skill tokens of the free-text skill fields per month of listing: the
+    UTC month of ``listed_time`` for main postings, ``Year`` and ``Month`` for
+    online announcements (no month when they do not name a valid one)."""
+    from hiresight.functions.parse import utc_month
+
+    main = read_table(spark, base_dir, "job_postings").select(
+        utc_month("listed_time").alias("month"), F.col("skills_desc").alias("text"))
+    online = read_table(spark, base_dir, "online_jobs").select(
+        F.when(F.col("Month").between(1, 12) & F.col("Year").between(1, 9999),
+               F.make_date("Year", "Month", F.lit(1))).alias("month"),
+        F.col("RequiredQual").alias("text"))
+    return keywords.skill_keywords_by_month(main.unionByName(online))
+
+
+def salary_by_experience_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly salary (pay period normalised) per experience level: postings,
+    mean and approximate quartiles."""
+    cols = ["formatted_experience_level", "max_salary", "med_salary", "min_salary", "pay_period"]
+    return salary.salary_by_experience_level(read_table(spark, base_dir, "job_postings").select(*cols))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the tables (one view per table name) stating what the jobs
 # above return; the tests compare each job with its statement.
@@ -654,3 +676,14 @@ SELECT posting_domain, count(*) AS postings, count(*) FILTER (WHERE sponsored =
   CAST(count(*) FILTER (WHERE sponsored = 1) AS DOUBLE) / count(*) AS sponsored_share
 FROM jobs GROUP BY posting_domain
 """
+
+SKILL_DEMAND_BY_MONTH_SQL = r"""
+WITH texts AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', listed_time)) AS DATE) AS month, skills_desc AS t FROM job_postings
+  UNION ALL
+  SELECT CASE WHEN "Month" BETWEEN 1 AND 12 AND "Year" BETWEEN 1 AND 9999 THEN make_date("Year", "Month", 1) END,
+         "RequiredQual" FROM online_jobs)
+SELECT month, skill, count(*) AS count FROM (
+  SELECT month, unnest(regexp_extract_all(lower(t), '[\p{L}\p{N}+#]+(?:\.[\p{L}\p{N}]+)*')) AS skill FROM texts)
+GROUP BY month, skill
+"""

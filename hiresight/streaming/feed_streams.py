@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hiresight.functions.text import replace_newlines
+from hiresight.functions.parse import utc_hour
 from hiresight.operators import feed
 from hiresight.schemas import KEPT_FIELDS, SERVING_POSTINGS_SCHEMA
 from hiresight.sinks.keyed import KeyedTable
@@ -143,7 +144,7 @@ def hourly_volume_stream(records: DataFrame) -> DataFrame:
     envelope = F.from_json(F.col("value").cast("string"), feed.envelope_schema(["jobUrl"]))
     per_record = records.select("timestamp", F.coalesce(F.size(envelope), F.lit(-1)).alias("n"))
     per_record = per_record.where(F.col("n") > 0)
-    return (per_record.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
+    return (per_record.groupBy(utc_hour("timestamp").alias("hour_start"))
             .agg(F.sum("n").cast("bigint").alias("postings"), F.count(F.lit(1)).alias("records")))
 
 

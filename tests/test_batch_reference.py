@@ -41,6 +41,7 @@ JOBS = {
     "uppercase_export": batch.UPPERCASE_EXPORT_SQL,
     "posting_freshness": batch.POSTING_FRESHNESS_SQL,
     "sponsored_share_by_domain": batch.SPONSORED_SHARE_BY_DOMAIN_SQL,
+    "skill_demand_by_month": batch.SKILL_DEMAND_BY_MONTH_SQL,
 }
 
 

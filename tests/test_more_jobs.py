@@ -95,3 +95,45 @@ def test_batch_report_writes_each_job(spark, sf001, scratch):
         assert n == getattr(batch, name)(spark, sf001).count()
     agency = spark.read.option("header", "true").csv(rows["agency_job_counts"][0])
     assert agency.columns == ["agency", "count"]
+
+
+def test_salary_by_experience_level_brute_force(spark, odd):
+    table = pq.read_table(os.path.join(odd, "job_postings.parquet"), columns=[
+        "formatted_experience_level", "max_salary", "med_salary", "min_salary", "pay_period"]).to_pylist()
+    plain = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$")
+    factor = {"HOURLY": 2080.0, "WEEKLY": 52.0, "BIWEEKLY": 26.0, "MONTHLY": 12.0, "YEARLY": 1.0}
+
+    def num(v):
+        return float(v.strip()) if v is not None and plain.match(v) else None
+
+    groups = collections.defaultdict(list)
+    for r in table:
+        med, mx, mn = num(r["med_salary"]), num(r["max_salary"]), num(r["min_salary"])
+        base = med if med is not None else ((mx + mn) / 2 if mx is not None and mn is not None else None)
+        f = factor.get(r["pay_period"])
+        if base is not None and f is not None:
+            groups[r["formatted_experience_level"]].append(base * f)
+    got = {r[0]: r for r in batch.salary_by_experience_level(spark, odd).collect()}
+    assert set(got) == set(groups)
+    for level, values in groups.items():
+        _, n, mean, p25, p50, p75 = got[level]
+        values.sort()
+        assert n == len(values) and abs(mean - sum(values) / n) < 1e-6 * max(1.0, abs(mean))
+        for q, v in ((0.25, p25), (0.5, p50), (0.75, p75)):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_time_buckets_do_not_depend_on_session_time_zone(spark, sf001):
+    records = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet"))
+    utc_hours = sorted(map(tuple, feed.hourly_volume(feed.parse_postings(records)).collect()))
+    utc_months = sorted(map(tuple, batch.skill_demand_by_month(spark, sf001).collect()), key=str)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hours = sorted(map(tuple, feed.hourly_volume(feed.parse_postings(records)).collect()))
+        months = sorted(map(tuple, batch.skill_demand_by_month(spark, sf001).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[1:] for r in hours] == [r[1:] for r in utc_hours]
+    assert months == utc_months
