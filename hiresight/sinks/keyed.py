@@ -12,7 +12,9 @@ micro-batch never replaces a newer one.
 
 Each version is a full rewrite of the table.  That suits tables up to a few
 hundred million keys; beyond that, write through a keyed store connector or a
-table format with ``MERGE``.
+table format with ``MERGE``.  A table removes the older versions it wrote
+itself in the same run, keeping the newest two, so a long-running stream
+does not pile up copies; versions from earlier runs are left alone.
 """
 
 from __future__ import annotations
@@ -74,11 +76,16 @@ def add_counts(stored: DataFrame, deltas: DataFrame, key: str, value: str) -> Da
 class KeyedTable:
     """A keyed table stored as numbered Parquet versions under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
+        # Versions written by this object; only these are ever removed, and
+        # the newest ``keep`` of them stay for readers and replays.
+        self.keep = max(2, keep)
+        self._written: list[int] = []
 
     def committed_versions(self) -> list[int]:
         out = []
@@ -140,3 +147,6 @@ class KeyedTable:
 
     def commit(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self._version_path(version))
+        self._written.append(version)
+        while len(self._written) > self.keep:
+            fs.delete_dir(self.spark, self._version_path(self._written.pop(0)))

@@ -123,3 +123,15 @@ def test_keyword_serving_keeps_words_not_counted(spark, sf0001, sf001, scratch):
     assert set(table) == set(first) | set(counted)
     for w, (n, created) in table.items():
         assert (n, created) == ((counted[w], later) if w in counted else (first[w], now))
+
+
+def test_keyed_table_keeps_two_of_its_own_versions(spark, scratch):
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    path = os.path.join(scratch, "kt")
+    earlier = KeyedTable(spark, path, schema, ["k"])
+    earlier.seed(spark.createDataFrame([("a", 0)], schema))
+    table = KeyedTable(spark, path, schema, ["k"])
+    for i in range(1, 6):
+        table.upsert(spark.createDataFrame([("a", i), (f"k{i}", i)], schema), version=i)
+    assert table.committed_versions() == [0, 4, 5]
+    assert sorted(map(tuple, table.current().collect())) == [("a", 5)] + [(f"k{i}", i) for i in range(1, 6)]
