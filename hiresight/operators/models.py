@@ -74,8 +74,11 @@ def remote_flag_model(postings: DataFrame, num_features: int = 1 << 16, reg_para
     stages = _text_features("text", "text", num_features) + [
         LogisticRegression(featuresCol="text_tfidf", labelCol="label", maxIter=max_iter, regParam=reg_param,
                            tol=1e-4)]
-    model = Pipeline(stages=stages).fit(docs.where(F.col("split") == "train"))
-    scored = model.transform(docs)
+    train = docs.where(F.col("split") == "train")
+    if train.isEmpty():
+        return docs.select("job_id", "label", "split", F.lit(None).cast("double").alias("probability"),
+                           F.lit(None).cast("double").alias("prediction"))
+    scored = Pipeline(stages=stages).fit(train).transform(docs)
     return scored.select("job_id", "label", "split",
                          vector_to_array("probability")[1].alias("probability"),
                          F.col("prediction").cast("double").alias("prediction"))
@@ -116,8 +119,10 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
         LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
                          elasticNetParam=0.0, tol=1e-4),
     ])
-    model = Pipeline(stages=stages).fit(docs.where(F.col("split") == "train"))
-    scored = model.transform(docs)
+    train = docs.where(F.col("split") == "train")
+    if train.isEmpty():
+        return docs.select("job_id", "split", "yearly_salary", F.lit(None).cast("double").alias("predicted_salary"))
+    scored = Pipeline(stages=stages).fit(train).transform(docs)
     return scored.select("job_id", "split", "yearly_salary", F.exp("prediction").alias("predicted_salary"))
 
 
@@ -141,6 +146,9 @@ def topic_clusters(docs: DataFrame, k: int = 8, vocab_size: int = 1 << 15, max_i
         KMeans(featuresCol="features", predictionCol="cluster", k=k, maxIter=max_iter, seed=seed),
     ]
     usable = docs.where(F.col("text").isNotNull() & (F.length("text") > 0))
+    if usable.isEmpty():
+        return docs.sparkSession.createDataFrame(
+            [], "source string, posting_id string, cluster int, cluster_size bigint, top_terms array<string>")
     model = Pipeline(stages=stages).fit(usable)
     vocabulary = model.stages[2].vocabulary
     names = []
