@@ -11,6 +11,7 @@ fields are cut with one regular expression per record.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,46 +33,56 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> tuple[Data
     quote is never closed: such a record would run to the end of the file,
     so its lines are returned one by one (``file, line_no, record``) instead
     of being gathered into one string by one task.
+
+    The lines are read once: the per-line table is kept (spilling to disk)
+    while the per-chunk and per-file summaries, which are small, are derived
+    from it.
     """
     base = lines.select(
         "file", "line_no",
         F.regexp_replace("value", "\r$", "").alias("text"),
         F.floor((F.col("line_no") - 1) / chunk_lines).alias("chunk"),
-    ).withColumn("q", _quotes(F.col("text")))
+    ).withColumn("q", _quotes(F.col("text"))).persist(StorageLevel.MEMORY_AND_DISK)
 
     # Level one: quote totals per chunk, and their running parity per file.
     chunks = base.groupBy("file", "chunk").agg(F.sum("q").alias("cq"))
     per_file = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("carry", F.coalesce(F.sum("cq").over(per_file), F.lit(0)))
 
-    # Level two: running parity within each chunk, plus the chunk's carry.
-    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    with_state = (base.join(chunks.select("file", "chunk", "carry"), ["file", "chunk"])
-                  .withColumn("before", F.col("carry") + F.coalesce(F.sum("q").over(in_chunk), F.lit(0))))
-    starts = with_state.withColumn("is_start", (F.col("before") % 2) == 0)
-
-    # The first line of each line's record: the last start at or before it,
-    # again within the chunk first, then carried across chunks.
-    upto = Window.partitionBy("file", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    starts = starts.withColumn("first_in_chunk", F.max(F.when(F.col("is_start"), F.col("line_no"))).over(upto))
-    last_start = starts.groupBy("file", "chunk").agg(F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("ls"))
+    # Level two, one pass over the lines: running parity within each chunk
+    # plus the chunk's carry gives the record starts; the last start at or
+    # before each line, and the chunk's last start, come from the same window.
+    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
+    starts = (base.join(chunks.select("file", "chunk", "carry"), ["file", "chunk"])
+              .withColumn("before", F.col("carry") + F.coalesce(
+                  F.sum("q").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("start_line", F.when(F.col("before") % 2 == 0, F.col("line_no")))
+              .withColumn("first_in_chunk", F.max("start_line").over(
+                  in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("chunk_last_start", F.max("start_line").over(
+                  in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+              .select("file", "chunk", "line_no", "text", "first_in_chunk", "chunk_last_start")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+
+    # Per chunk: the last start of all earlier chunks; per file: whether the
+    # quotes balance, and its last start.  Both tables have one row per chunk.
+    last_start = starts.groupBy("file", "chunk").agg(F.max("chunk_last_start").alias("ls"))
     carry_start = last_start.withColumn(
         "prev_start", F.max("ls").over(Window.partitionBy("file").orderBy("chunk")
                                        .rowsBetween(Window.unboundedPreceding, -1)))
-    located = (starts.join(carry_start.select("file", "chunk", "prev_start"), ["file", "chunk"])
-               .withColumn("first_line", F.coalesce("first_in_chunk", "prev_start")))
+    files = (chunks.groupBy("file").agg((F.sum("cq") % 2 == 1).alias("open_end"))
+             .join(last_start.groupBy("file").agg(F.max("ls").alias("last_start")), "file"))
+    chunk_info = carry_start.join(files, "file").select("file", "chunk", "prev_start", "open_end", "last_start")
 
-    # A file whose quotes do not balance ends inside its last record.
-    files = chunks.groupBy("file").agg((F.sum("cq") % 2 == 1).alias("open_end"))
-    last = last_start.groupBy("file").agg(F.max("ls").alias("last_start"))
-    marked = (located.join(files.join(last, "file"), "file")
-              .withColumn("in_open_tail", F.col("open_end") & (F.col("first_line") == F.col("last_start"))))
+    located = (starts.join(chunk_info, ["file", "chunk"])
+               .withColumn("first_line", F.coalesce("first_in_chunk", "prev_start"))
+               .withColumn("in_open_tail", F.col("open_end") & (F.col("first_line") == F.col("last_start"))))
 
-    grouped = marked.where(~F.col("in_open_tail")).groupBy("file", "first_line").agg(
+    grouped = located.where(~F.col("in_open_tail")).groupBy("file", "first_line").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))),
                                  lambda s: s["text"]), "\n").alias("record"))
     records = grouped.select("file", F.col("first_line").alias("line_no"), "record")
-    open_tail = marked.where(F.col("in_open_tail")).select("file", "line_no", F.col("text").alias("record"))
+    open_tail = located.where(F.col("in_open_tail")).select("file", "line_no", F.col("text").alias("record"))
     return records.where(F.col("record") != ""), open_tail
 
 
@@ -100,7 +111,8 @@ def parse_export_lines(lines: DataFrame, width: int = 6) -> tuple[DataFrame, Dat
     header = records.groupBy("file").agg(F.min("line_no").alias("_header_line"))
     body = (records.join(header, "file")
             .where(F.col("line_no") != F.col("_header_line")).drop("_header_line"))
-    split = body.withColumn("fields", split_record(F.col("record")))
+    # Both outputs come from the split records, so they are kept once.
+    split = body.withColumn("fields", split_record(F.col("record"))).persist(StorageLevel.MEMORY_AND_DISK)
     ok = F.col("fields").isNotNull() & (F.size("fields") == width)
     cleaned = split.where(ok).withColumn("v", F.transform("fields", unquote))
     first = F.col("v")[0]
