@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,7 +76,6 @@ def keywords_top(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words with their rank.  Planned as a top-k
     (``TakeOrderedAndProject``): each task keeps ``k`` rows, no full sort."""
     top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("count"), F.asc("word"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
 

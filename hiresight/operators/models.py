@@ -26,11 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiresight.functions.parse import decimal_or_null
-
-# Hours, weeks, months per year, to turn a salary figure into a yearly one.
-YEARLY_FACTOR = {"HOURLY": 2080.0, "WEEKLY": 52.0, "BIWEEKLY": 26.0, "MONTHLY": 12.0, "YEARLY": 1.0}
-
+from hiresight.operators.salary import yearly_salary_value
 
 def holdout_split(id_col: str | Column, test_percent: int = 20) -> Column:
     """``test`` for about ``test_percent`` percent of ids, ``train`` otherwise."""
@@ -84,15 +80,6 @@ def remote_flag_model(postings: DataFrame, num_features: int = 1 << 16, reg_para
                          F.col("prediction").cast("double").alias("prediction"))
 
 
-def yearly_salary_value(postings: DataFrame) -> Column:
-    """A posting's yearly salary: its median figure, else the midpoint of its
-    maximum and minimum, times the periods per year of its pay period."""
-    med = decimal_or_null("med_salary")
-    mid = (decimal_or_null("max_salary") + decimal_or_null("min_salary")) / 2.0
-    factor = F.create_map(*[x for k, v in YEARLY_FACTOR.items() for x in (F.lit(k), F.lit(v))])[F.col("pay_period")]
-    return F.coalesce(med, mid) * factor
-
-
 def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_param: float = 0.5,
                           max_iter: int = 30) -> DataFrame:
     """Train a linear model of log yearly salary on title, location,
@@ -107,7 +94,7 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
         F.coalesce("skills_desc", F.lit("")).alias("skills"),
         F.coalesce("location", F.lit("unknown")).alias("location"),
         F.coalesce("formatted_experience_level", F.lit("unknown")).alias("level"),
-        yearly_salary_value(postings).alias("yearly_salary"),
+        yearly_salary_value().alias("yearly_salary"),
     )
     usable = (F.col("yearly_salary") >= 1000) & (F.col("yearly_salary") <= 5_000_000)
     docs = docs.withColumn("split", F.when(usable, holdout_split("job_id")).otherwise("unlabeled"))

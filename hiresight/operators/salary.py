@@ -5,13 +5,16 @@ mean of partial means."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.functions.parse import decimal_or_null, is_plain_decimal, salary_mean
 
 SALARY_COLUMNS = ["max_salary", "med_salary", "min_salary"]
 
+# Hours, weeks, months per year, to turn a salary figure into a yearly one.
+YEARLY_FACTOR = {"HOURLY": 2080.0, "WEEKLY": 52.0, "BIWEEKLY": 26.0, "MONTHLY": 12.0, "YEARLY": 1.0}
+
 
 def _value():
     return salary_mean("max_salary", "med_salary", "min_salary")
@@ -84,14 +87,21 @@ def yearly_salary(postings: DataFrame) -> DataFrame:
             .select(mid.alias("salary")).where(F.col("salary").isNotNull()))
 
 
+def yearly_salary_value() -> Column:
+    """A posting's yearly salary: its median figure, else the midpoint of its
+    maximum and minimum, times the periods per year of its pay period."""
+    med = decimal_or_null("med_salary")
+    mid = (decimal_or_null("max_salary") + decimal_or_null("min_salary")) / 2.0
+    factor = F.create_map(*[x for k, v in YEARLY_FACTOR.items() for x in (F.lit(k), F.lit(v))])[F.col("pay_period")]
+    return F.coalesce(med, mid) * factor
+
+
 def salary_by_experience_level(postings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Yearly salary per experience level (null is a group) over postings
     with a usable figure: postings, mean and approximate quartiles.  The
     quartiles come from mergeable quantile summaries, so no level's salaries
     are gathered in one place."""
-    from hiresight.operators.models import yearly_salary_value
-
-    yearly = postings.select("formatted_experience_level", yearly_salary_value(postings).alias("y"))
+    yearly = postings.select("formatted_experience_level", yearly_salary_value().alias("y"))
     usable = yearly.where(F.col("y").isNotNull())
     out = usable.groupBy("formatted_experience_level").agg(
         F.count(F.lit(1)).alias("postings"),

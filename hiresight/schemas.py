@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# How hiresight's CSV files write null, so that it is never confused with an
+# empty string or an empty line.
+CSV_NULL_MARKER = "\\N"
+
 # The seventeen string fields of one scraped posting, in feed order.
 POSTING_FIELDS = [
     "publishedAt", "salary", "title", "jobUrl", "companyName", "companyUrl",

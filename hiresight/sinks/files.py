@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiresight.sources.files import NULL_MARKER
+from hiresight.schemas import CSV_NULL_MARKER as NULL_MARKER
+from hiresight.streaming.runner import start
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -55,7 +56,5 @@ def sink_console(df: DataFrame, n: int = 20) -> None:
 
 def stream_sink_console(sdf: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None):
     """Print each micro-batch (append, update or complete mode)."""
-    from hiresight.streaming.runner import start
-
     return start(sdf.writeStream.format("console").outputMode(mode).option("truncate", "false"),
                  checkpoint, trigger)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hiresight.schemas import ENVELOPE_SCHEMA
+from hiresight.schemas import CSV_NULL_MARKER, ENVELOPE_SCHEMA
+from hiresight.sinks import fs
 
-# A null marker that cannot be confused with an empty string.
-NULL_MARKER = "\\N"
+NULL_MARKER = CSV_NULL_MARKER
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -64,10 +66,6 @@ def scan_csv_folder(spark: SparkSession, pattern: str) -> DataFrame:
     header form one scan with that header, and the scans are matched by
     column name, so there is one scan per layout rather than per file.
     """
-    from collections import defaultdict
-
-    from hiresight.sinks import fs
-
     by_header: dict[str, list[str]] = defaultdict(list)
     for path in fs.glob_files(spark, pattern):
         header = fs.first_line(spark, path)
@@ -94,7 +92,5 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_json_dump(spark: SparkSession, path: str) -> DataFrame:
     """Scraped dumps, each file one JSON array of postings, one row per posting."""
-    from pyspark.sql import functions as F
-
     raw = spark.read.text(path, wholetext=True)
     return raw.select(F.explode(F.from_json("value", ENVELOPE_SCHEMA)).alias("p")).select("p.*")
