@@ -137,3 +137,14 @@ def test_time_buckets_do_not_depend_on_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r[1:] for r in hours] == [r[1:] for r in utc_hours]
     assert months == utc_months
+
+
+def test_command_line_runner(spark, sf0001, capsys):
+    import pytest
+
+    from hiresight.__main__ import main
+
+    assert main(["remote_share", sf0001, "--rows", "1"]) == 0
+    assert "remote_share" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["no_such_job", sf0001])
