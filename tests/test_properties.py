@@ -89,3 +89,49 @@ def test_upsert_matches_python(spark, stored_rows, incoming_rows):
             expected[k] = (k, v, t)
     got = upsert_rows(stored_df, incoming_df, ["k"], [F.col("t")]).drop("_rank").collect()
     assert sorted(map(tuple, got)) == sorted(expected.values())
+
+
+FIELD_VALUES = st.one_of(st.none(), st.just(""), st.text(alphabet="aZü é\\\"\n", max_size=6),
+                         st.integers(-5, 99), st.booleans())
+POSTING = st.dictionaries(st.sampled_from(["title", "jobUrl", "salary", "location", "Title"]), FIELD_VALUES, max_size=4)
+MESSAGE = st.one_of(
+    st.none(),
+    st.just("[]"), st.just("[null]"), st.just("not json"), st.just('[{"title": "cut'),
+    POSTING.map(json.dumps),
+    st.lists(st.one_of(st.none(), POSTING), min_size=1, max_size=4).map(json.dumps),
+)
+
+
+def python_postings(messages):
+    fields = ["title", "jobUrl", "salary", "location"]
+    out = []
+    for offset, text in enumerate(messages):
+        if text is None:
+            continue
+        try:
+            value = json.loads(text)
+        except ValueError:
+            continue
+        items = [value] if isinstance(value, dict) else value if isinstance(value, list) else []
+        for position, item in enumerate(items):
+            item = item or {}
+            row = []
+            for f in fields:
+                v = item.get(f)
+                row.append(v if v is None or isinstance(v, str) else json.dumps(v))
+            out.append((offset, position, *row))
+    return sorted(out, key=str)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(MESSAGE, min_size=1, max_size=25))
+def test_feed_parsing_matches_python_json(spark, messages):
+    from hiresight.operators import feed
+
+    records = spark.createDataFrame(
+        [(0, i, None, None if m is None else m.encode("utf-8")) for i, m in enumerate(messages)],
+        "partition int, offset bigint, timestamp timestamp, value binary")
+    got = feed.parse_postings(records, fields=["title", "jobUrl", "salary", "location"])
+    rows = sorted((tuple(r) for r in got.select("offset", "position", "title", "jobUrl", "salary", "location")
+                   .collect()), key=str)
+    assert rows == python_postings(messages)
