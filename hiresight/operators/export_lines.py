@@ -102,12 +102,13 @@ def unquote(field: Column) -> Column:
     return F.when(field != "", value)
 
 
-def parse_export_lines(lines: DataFrame, width: int = 6) -> tuple[DataFrame, DataFrame]:
+def parse_export_lines(lines: DataFrame, width: int = 6,
+                       chunk_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)``.  The first record of each file (its header) is
     dropped; a record of exactly ``width`` fields becomes a merged-layout row,
     any other record is rejected with its file, first line and text.  A
     record whose quote never closes is rejected line by line."""
-    records, open_tail = assemble_records(lines)
+    records, open_tail = assemble_records(lines, chunk_lines)
     header = records.groupBy("file").agg(F.min("line_no").alias("_header_line"))
     body = (records.join(header, "file")
             .where(F.col("line_no") != F.col("_header_line")).drop("_header_line"))

@@ -135,3 +135,42 @@ def test_feed_parsing_matches_python_json(spark, messages):
     rows = sorted((tuple(r) for r in got.select("offset", "position", "title", "jobUrl", "salary", "location")
                    .collect()), key=str)
     assert rows == python_postings(messages)
+
+
+CELL = st.one_of(st.just(""), st.text(alphabet='ab ,"\nü', max_size=5))
+RECORD = st.lists(CELL, min_size=4, max_size=7)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(RECORD, min_size=1, max_size=6), min_size=1, max_size=3), st.booleans())
+def test_export_parsing_matches_python_csv(spark, files, crlf):
+    import csv
+    import io
+
+    from hiresight.operators.export_lines import parse_export_lines
+
+    rows, expected = [], []
+    for n, records in enumerate(files):
+        buf = io.StringIO()
+        writer = csv.writer(buf, lineterminator="\n")
+        writer.writerow(["", "Category", "Workplace", "Location", "Department", "Type"])
+        for rec in records:
+            writer.writerow(rec)
+        lines = buf.getvalue().split("\n")[:-1]
+        name = f"f{n}.csv"
+        rows += [(name, i + 1, line + ("\r" if crlf else "")) for i, line in enumerate(lines)]
+        reader = csv.reader(io.StringIO("\n".join(lines)))
+        prev, header = 0, True
+        for rec in reader:
+            start, prev = prev + 1, reader.line_num
+            if not rec:
+                continue
+            if header:
+                header = False
+                continue
+            if len(rec) == 6:
+                c0 = int(rec[0]) if rec[0].lstrip("+-").isdigit() else None
+                expected.append((name, start, c0, *[x if x != "" else None for x in rec[1:]]))
+    df = spark.createDataFrame(rows, "file string, line_no bigint, value string")
+    got, _ = parse_export_lines(df, chunk_lines=2)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
