@@ -174,3 +174,67 @@ def test_export_parsing_matches_python_csv(spark, files, crlf):
     df = spark.createDataFrame(rows, "file string, line_no bigint, value string")
     got, _ = parse_export_lines(df, chunk_lines=2)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(MESSAGE, st.just("  [ ]  "), st.just(' {"title": "x"} ')), min_size=1, max_size=25))
+def test_message_audit_matches_python_json(spark, messages):
+    from hiresight.operators import feed
+
+    def classify(text):
+        if text is None:
+            return "null", 0
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return "invalid", 0
+        if isinstance(value, list):
+            if not value:
+                return "empty", 0
+            ok = all(v is None or isinstance(v, dict) for v in value)
+            return ("array", len(value)) if ok else ("invalid", 0)
+        if isinstance(value, dict):
+            return "object", 1
+        return "invalid", 0
+
+    records = spark.createDataFrame(
+        [(0, i, None if m is None else m.encode("utf-8")) for i, m in enumerate(messages)],
+        "partition int, offset bigint, value binary")
+    got = sorted((r["offset"], r["status"], r["postings"]) for r in feed.message_audit(records).collect())
+    assert got == [(i, *classify(m)) for i, m in enumerate(messages)]
+
+
+NAMES = st.sampled_from(["acme", "Acme ", "ACME inc", "beta", "gamma", "delta", " zeta"])
+LINKS = st.sampled_from(["p1", "p2?x=1", "P2", "p3", "p4", "?q", ""])
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(NAMES, LINKS), max_size=14), st.integers(2, 12))
+def test_alias_groups_match_union_find(spark, pairs, chain):
+    from hiresight.operators.aliases import alias_groups
+
+    # A chain n0 - l0 - n1 - l1 - ... needs many rounds of propagation.
+    pairs = list(pairs) + [(f"n{i}", f"l{i}") for i in range(chain)] + [(f"n{i + 1}", f"l{i}") for i in range(chain)]
+    df = spark.createDataFrame(pairs, "companyName string, companyUrl string")
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    names = set()
+    for name, url in pairs:
+        n, link = name.strip().lower(), url.lower().split("?", 1)[0]
+        if n and link:
+            names.add(n)
+            a, b = find(("n", n)), find(("l", link))
+            if a != b:
+                parent[a] = b
+    groups = {}
+    for n in names:
+        groups.setdefault(find(("n", n)), set()).add(n)
+    expected = sorted((n, min(g), len(g)) for g in groups.values() for n in g)
+    assert sorted(map(tuple, alias_groups(df).collect())) == expected
