@@ -8,6 +8,7 @@ are reproducible and do not depend on partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -65,8 +66,10 @@ def remote_flag_model(postings: DataFrame, num_features: int = 1 << 16, reg_para
         F.concat_ws(" ", "title", "description").alias("text"),
         remote_label().alias("label"),
     )
+    # The pipeline reads its input once per fitted stage and again to score,
+    # so the prepared rows are kept (spilling to disk) rather than re-derived.
     docs = docs.withColumn("split", F.when(F.col("label").isNull(), "unlabeled")
-                           .otherwise(holdout_split("job_id")))
+                           .otherwise(holdout_split("job_id"))).persist(StorageLevel.MEMORY_AND_DISK)
     stages = _text_features("text", "text", num_features) + [
         LogisticRegression(featuresCol="text_tfidf", labelCol="label", maxIter=max_iter, regParam=reg_param,
                            tol=1e-4)]
