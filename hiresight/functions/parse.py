@@ -11,7 +11,8 @@ from hiresight.schemas import ENVELOPE_SCHEMA
 ColumnOrName = Column | str
 
 # A plain decimal number, optionally signed, with surrounding white space.
-PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# Patterns end in \z, not $: in Java, $ also matches before a final line break.
+PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -29,7 +30,7 @@ def is_plain_decimal(c: ColumnOrName) -> Column:
 def decimal_or_null(c: ColumnOrName) -> Column:
     """The value of a plain decimal number as a double, otherwise null."""
     c = _col(c)
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(c, r"^\s+|\s+\z", "")
     return F.when(is_plain_decimal(c), stripped.try_cast(T.DoubleType()))
 
 

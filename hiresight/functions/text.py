@@ -38,7 +38,7 @@ def split_on_space_trailing_dropped(c: ColumnOrName) -> Column:
     none; leading and inner empty pieces are kept.  Null gives null.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.regexp_replace(c, r" +\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c == "", F.array(F.lit("")))
@@ -66,7 +66,7 @@ def collapse_whitespace(c: ColumnOrName) -> Column:
 def normalise_title(c: ColumnOrName) -> Column:
     """Lower-case, trim white space at both ends and collapse inner runs."""
     collapsed = F.regexp_replace(F.lower(_col(c)), r"\s+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    return F.regexp_replace(collapsed, r"^ | \z", "")
 
 
 # One decodable \uXXXX escape: a surrogate pair, or a character outside the

@@ -19,7 +19,7 @@ from hiresight.runtime import ensure_checkpoint_dir
 def alias_edges(postings: DataFrame) -> DataFrame:
     """Distinct (name, link) pairs: name trimmed and lower-cased, link
     lower-cased without its query string; empty or null sides are ignored."""
-    name = F.lower(F.regexp_replace(F.col("companyName"), r"^\s+|\s+$", ""))
+    name = F.lower(F.regexp_replace(F.col("companyName"), r"^\s+|\s+\z", ""))
     link = F.substring_index(F.lower(F.col("companyUrl")), "?", 1)
     edges = postings.select(name.alias("name"), link.alias("link"))
     return edges.where(F.col("name").isNotNull() & (F.col("name") != "")

@@ -40,7 +40,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> tuple[Data
     """
     base = lines.select(
         "file", "line_no",
-        F.regexp_replace("value", "\r$", "").alias("text"),
+        F.regexp_replace("value", "\r\\z", "").alias("text"),
         F.floor((F.col("line_no") - 1) / chunk_lines).alias("chunk"),
     ).withColumn("q", _quotes(F.col("text"))).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -91,7 +91,7 @@ def split_record(record: Column) -> Column:
     record is not a sequence of well-formed fields."""
     led = F.concat(F.lit(","), record)
     fields = F.regexp_extract_all(led, F.lit(f",({FIELD})"), 1)
-    return F.when(led.rlike(f"^(?s)(,({FIELD}))*$"), fields)
+    return F.when(led.rlike(f"^(?s)(,({FIELD}))*\\z"), fields)
 
 
 def unquote(field: Column) -> Column:
@@ -119,7 +119,7 @@ def parse_export_lines(lines: DataFrame, width: int = 6,
     first = F.col("v")[0]
     rows = cleaned.select(
         "file", "line_no",
-        F.when(first.rlike(r"^[+-]?[0-9]+$"), first.try_cast("bigint")).alias("_c0"),
+        F.when(first.rlike(r"^[+-]?[0-9]+\z"), first.try_cast("bigint")).alias("_c0"),
         *[F.col("v")[i + 1].alias(c) for i, c in enumerate(MERGED_COLUMNS)],
     )
     rejected = split.where(~ok).select("file", "line_no", "record").unionByName(open_tail)

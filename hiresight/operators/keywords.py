@@ -95,7 +95,7 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
 def extract_fields(lines: DataFrame, column: str = "value") -> DataFrame:
     """Split raw lines at every comma, ignoring quotes, and drop trailing
     empty fields, in a ``fields`` array column."""
-    fields = F.split(F.regexp_replace(F.col(column), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col(column), r",+\z", ""), ",", -1)
     return lines.withColumn("fields", F.when(F.col(column) == "", F.array().cast("array<string>")).otherwise(fields))
 
 

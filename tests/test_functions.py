@@ -124,3 +124,14 @@ def test_message_location(spark):
                                 (None,), (b" Oslo ",), (b"",)], "value binary")
     got = [r[0] for r in df.select(message_location()).collect()]
     assert got == ["Oslo", "Rome", None, None, None, " Oslo ", ""]
+
+
+def test_end_of_text_is_not_before_a_final_line_break(spark):
+    # A space before a final line feed is not trailing, and a comma before a
+    # final carriage return is not a trailing empty field.
+    df = one_col(spark, [" \n", "a,b,\r"])
+    rows = df.select(split_on_space_trailing_dropped("v")).collect()
+    assert rows[0][0] == ["", "\n"]
+    lines = one_col(spark, ["x,a,b,\r"]).withColumnRenamed("v", "value")
+    assert dict(keywords.positional_field_counts(lines).collect()) == {"b": 1}
+    assert one_col(spark, ["85000.0 "]).select(decimal_or_null("v")).collect() == [(None,)]
