@@ -134,4 +134,5 @@ def test_end_of_text_is_not_before_a_final_line_break(spark):
     assert rows[0][0] == ["", "\n"]
     lines = one_col(spark, ["x,a,b,\r"]).withColumnRenamed("v", "value")
     assert dict(keywords.positional_field_counts(lines).collect()) == {"b": 1}
-    assert one_col(spark, ["85000.0 "]).select(decimal_or_null("v")).collect() == [(None,)]
+    # A line separator after the number is not surrounding white space.
+    assert one_col(spark, ["85000.0\u2028"]).select(decimal_or_null("v")).collect() == [(None,)]
