@@ -238,3 +238,24 @@ def test_alias_groups_match_union_find(spark, pairs, chain):
         groups.setdefault(find(("n", n)), set()).add(n)
     expected = sorted((n, min(g), len(g)) for g in groups.values() for n in g)
     assert sorted(map(tuple, alias_groups(df).collect())) == expected
+
+
+WORDY = st.lists(st.sampled_from(["Data", "data,", "C++", "c#", "Node.js.", ".NET", "Power BI", "SQL;", "ü7", "  ",
+                                  "\t", "naïve", "x.y.z", "++", "#", "3.5"]), max_size=10).map(" ".join)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.one_of(st.none(), WORDY), min_size=1, max_size=20))
+def test_words_and_skill_tokens_match_python(spark, texts):
+    import collections
+
+    import regex
+
+    from hiresight.operators import keywords
+
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = collections.Counter(w for t in texts if t is not None for w in t.split(" ") if len(w) >= 4)
+    assert dict(keywords.keyword_counts(df, ["text"]).collect()) == dict(words)
+    tokens = collections.Counter(tok for t in texts if t is not None
+                                 for tok in regex.findall(keywords.SKILL_TOKEN, t.lower()))
+    assert dict(keywords.skill_keywords(df).collect()) == dict(tokens)
