@@ -135,3 +135,11 @@ def test_keyed_table_keeps_two_of_its_own_versions(spark, scratch):
         table.upsert(spark.createDataFrame([("a", i), (f"k{i}", i)], schema), version=i)
     assert table.committed_versions() == [0, 4, 5]
     assert sorted(map(tuple, table.current().collect())) == [("a", 5)] + [(f"k{i}", i) for i in range(1, 6)]
+
+
+def test_run_folders_are_new_and_under_the_work_root(spark):
+    from hiresight.runtime import run_dir, work_root
+
+    root = work_root(spark)
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)
