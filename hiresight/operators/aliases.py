@@ -1,11 +1,12 @@
 """Company alias groups: names joined, transitively, by shared company pages.
 
 Connected components by iterated minimum-label propagation over the
-name-link graph.  Every round is two joins and two aggregations with partial
-aggregation, and the lineage is cut with a reliable checkpoint every few
-rounds, so the job survives lost executors and long chains.  The number of
-rounds is the graph's diameter, not its size; only one number per round (how
-many labels changed) reaches the driver.
+name-link graph, with pointer jumping (a name takes its label's label), so
+the number of rounds grows with the logarithm of the longest chain rather
+than its length.  Every round is a few joins and two aggregations with
+partial aggregation, and the lineage is cut with a reliable checkpoint every
+few rounds, so the job survives lost executors; only one number per round
+(how many labels changed) reaches the driver.
 """
 
 from __future__ import annotations
@@ -38,9 +39,14 @@ def connected_names(edges: DataFrame, max_rounds: int = 100, checkpoint_every: i
                        .agg(F.min("label").alias("label")))
         proposed = (edges.join(link_labels, "link").groupBy("name")
                     .agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "name", "left")
-                   .select("name", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed")))
+        stepped = (labels.join(proposed, "name", "left")
+                   .select("name", "label", F.least("label", F.coalesce("proposed", "label")).alias("new")))
+        # Pointer jumping: a name also takes its new label's new label, which
+        # halves the length of label chains each round.
+        hops = stepped.select(F.col("name").alias("new"), F.col("new").alias("hop"))
+        updated = (stepped.join(hops, "new", "left")
+                   .select("name", F.least("new", F.coalesce("hop", "new")).alias("label"),
+                           (F.least("new", F.coalesce("hop", "new")) < F.col("label")).alias("_changed")))
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
         changed = updated.where("_changed").count()
         if previous is not None:

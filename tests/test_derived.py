@@ -245,3 +245,11 @@ def test_near_duplicates_identical_texts_pair_once_each(spark):
     got = sorted(tuple(r) for r in near_duplicate_pairs(df).collect())
     near = 56 / 57
     assert got == [(10, 11, 1.0), (10, 12, 1.0), (10, 13, near), (11, 12, 1.0), (11, 13, near), (12, 13, near)]
+
+
+def test_alias_groups_long_chain(spark):
+    # Made-up chain of 300 names linked pairwise through 299 pages.
+    rows = [(f"n{i:03d}", f"p{i}") for i in range(299)] + [(f"n{i + 1:03d}", f"p{i}") for i in range(299)]
+    df = spark.createDataFrame(rows, "companyName string, companyUrl string")
+    got = alias_groups(df).collect()
+    assert len(got) == 300 and {(r[1], r[2]) for r in got} == {("n000", 300)}
