@@ -172,3 +172,26 @@ def company_page_conflicts(postings: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("postings"),
     )
     return out.where(F.col("company_ids") > 1)
+
+
+def rescrape_changes(postings: DataFrame) -> DataFrame:
+    """Jobs whose title or salary differs across their scrapes.
+
+    Per lower-cased job URL: postings, distinct non-null titles and
+    salaries, and the first and latest title and salary by recency.  One
+    aggregation with partial aggregation (distinct counts are exact), so a
+    job scraped very often is never ordered inside one task.
+    """
+    keyed = postings.withColumn("_key", job_key()).where(F.col("_key").isNotNull())
+    rank = F.struct(*RECENCY)
+    out = keyed.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct("title").alias("titles"),
+        F.count_distinct("salary").alias("salaries"),
+        F.min_by(F.struct("title", "salary"), rank).alias("first"),
+        F.max_by(F.struct("title", "salary"), rank).alias("latest"),
+    )
+    return out.where((F.col("titles") > 1) | (F.col("salaries") > 1)).select(
+        F.col("_key").alias("joburl"), "versions", "titles", "salaries",
+        F.col("first.title").alias("first_title"), F.col("latest.title").alias("latest_title"),
+        F.col("first.salary").alias("first_salary"), F.col("latest.salary").alias("latest_salary"))
