@@ -148,3 +148,19 @@ def test_command_line_runner(spark, sf0001, capsys):
     assert "remote_share" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["no_such_job", sf0001])
+
+
+def test_audit_quarantine_and_latest_snapshot_are_written(spark, odd, scratch):
+    q = os.path.join(scratch, "quarantine")
+    audit = feed_jobs.feed_message_audit(spark, odd, quarantine_dir=q)
+    bad = audit.where("status not in ('array', 'object')").count()
+    stored = spark.read.parquet(q)
+    assert stored.count() == bad and set(stored.columns) >= {"partition", "offset", "status", "value"}
+    assert stored.where("status = 'null'").where("value is not null").count() == 0
+
+    snap = os.path.join(scratch, "latest")
+    latest = feed_jobs.feed_latest_postings(spark, odd, out_dir=snap)
+    table = spark.read.parquet(snap)
+    assert table.columns == ["joburl", "versions", "last_seen", "posting"]
+    flat = table.select("joburl", "versions", "last_seen", "posting.*")
+    assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, latest.collect()), key=str)
