@@ -164,3 +164,13 @@ def test_audit_quarantine_and_latest_snapshot_are_written(spark, odd, scratch):
     assert table.columns == ["joburl", "versions", "last_seen", "posting"]
     flat = table.select("joburl", "versions", "last_seen", "posting.*")
     assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, latest.collect()), key=str)
+
+
+def test_export_lines_writes_accepted_and_quarantine(spark, odd, scratch):
+    from hiresight.operators.export_lines import parse_export_lines
+
+    out = os.path.join(scratch, "export")
+    accepted = batch.export_lines_parse(spark, odd, out_dir=out)
+    rows, rejected = parse_export_lines(spark.read.parquet(os.path.join(odd, "posting_lines.parquet")))
+    assert spark.read.parquet(os.path.join(out, "accepted")).count() == accepted.count() == rows.count()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == rejected.count() > 0
