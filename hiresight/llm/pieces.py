@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hiresight.sources.tables import read_table
 
 SPACE = "▁"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 16 << 20
 INDEX_CHARS = 1 << 20
 LONG_WORD = 1000
 NONE = np.iinfo(np.int64).max
@@ -57,14 +57,15 @@ class PieceModel:
         alphabet = sorted({c for i in usual for c in names[i]})
         self.code = np.ones(0x110000, dtype=np.int64)
         self.code[[ord(c) for c in alphabet]] = np.arange(2, len(alphabet) + 2)
-        self.bits = (len(alphabet) + 2).bit_length()
         self.char_id = np.full(len(alphabet) + 2, -1)
         for i in usual:
             if len(names[i]) == 1:
                 self.char_id[self.code[ord(names[i])]] = i
         self.long_ids = np.array([i for i in usual if len(names[i]) > 1])
-        self.long_names = [self.code[[ord(c) for c in names[i]]] for i in self.long_ids]
-        self.longest = max(map(len, self.long_names))
+        self.long_sizes = np.array([len(names[i]) for i in self.long_ids])
+        self.longest = int(self.long_sizes.max())
+        self.long_codes = np.zeros((len(self.long_ids), self.longest), dtype=np.int64)
+        self.long_codes[np.arange(self.longest) < self.long_sizes[:, None]] = self.code[[ord(c) for i in self.long_ids for c in names[i]]]
 
     def edges(self, codes: np.ndarray) -> np.ndarray:
         """Table of (position, length): the id of the piece that matches there, or 0.
@@ -73,20 +74,27 @@ class PieceModel:
         of packs, and so on, until a key is as long as the longest piece.
         Every piece is looked up in it by binary search.
         """
-        per, n = 63 // self.bits, len(codes)
-        packs = 1
+        # Only characters of this text matter; the fewer there are, the more fit into a pack.
+        used = np.flatnonzero(np.bincount(codes))
+        narrow = np.full(len(self.char_id), -1)
+        narrow[used] = np.arange(len(used))
+        bits, n = max(1, (len(used) - 1).bit_length()), len(codes)
+        names = narrow[self.long_codes]
+        possible = (names >= 0).all(axis=1)
+        names, length, ids = names[possible], self.long_sizes[possible], self.long_ids[possible]
+        per, packs = 62 // bits, 1
         while packs * per < self.longest:
             packs *= 2
-        padded = np.r_[codes, np.zeros(2 * packs * per, dtype=np.int64)]
-        shifts = self.bits * np.arange(per - 1, -1, -1)
-        key = sum(padded[j:len(padded) - per + 1 + j] << s for j, s in enumerate(shifts))
+        padded = np.r_[narrow[codes], np.zeros(2 * packs * per, dtype=np.int64)]
+        shifts = bits * np.arange(per - 1, -1, -1)
+        key = padded[:len(padded) - per + 1] << shifts[0]
+        for j, shift in enumerate(shifts[1:], 1):
+            key |= padded[j:len(padded) - per + 1 + j] << shift
         # The range of each pack of each piece; what lies behind its end may be anything.
-        low = np.zeros((len(self.long_ids), packs * per), dtype=np.int64)
-        high = np.full_like(low, (1 << self.bits) - 1)
-        for row, name in enumerate(self.long_names):
-            low[row, :len(name)] = high[row, :len(name)] = name
-        low, high = (x.reshape(-1, packs, per) @ (1 << shifts) for x in (low, high))
-        length = np.array([len(name) for name in self.long_names])
+        inside = np.arange(packs * per) < length[:, None]
+        names = np.pad(names, ((0, 0), (0, max(0, packs * per - self.longest))))[:, :packs * per]
+        low, high = ((np.where(inside, names, rest).reshape(-1, packs, per) << shifts).sum(axis=2)
+                     for rest in (0, (1 << bits) - 1))
         width = per
         high += 1
         while True:
@@ -112,7 +120,7 @@ class PieceModel:
         count = np.maximum(high - low, 0)
         at = order[_ragged(low, count)]
         table = np.zeros((n + 1, self.longest + 1), dtype=np.uint16 if len(self.rank) < 1 << 16 else np.uint32)
-        table[at, np.repeat(length, count)] = np.repeat(self.long_ids, count)
+        table[at, np.repeat(length, count)] = np.repeat(ids, count)
         return table
 
     def relax(self, codes: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -200,9 +208,9 @@ class PieceModel:
             span = np.diff(np.r_[start, len(codes)])
             single = span == 1
             piece = np.where(single, self.char_id[codes[start]], table[start, np.minimum(span, self.longest)])
-            word = np.searchsorted(stops, start)
-            real = ~np.isin(start, stops, assume_unique=True)
-            start, piece, word = start[real], piece[real].astype(np.int64), word[real]
+            real = codes[start] != 0
+            word = np.cumsum(~real)[real]
+            start, piece = start[real], piece[real].astype(np.int64)
             strange = np.flatnonzero(piece < 0)  # characters without a piece are spelt in bytes
             if len(strange):
                 spelt = [chr(c).encode() for c in text[start[strange]]]
