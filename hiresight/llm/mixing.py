@@ -117,36 +117,33 @@ def pivotal_round(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, size: Column, source: str = "source", id_column: str = "doc_id",
                 weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-                seed: int = 6) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies`` to the documents.
+                seed: int = 6, result: str = "mix") -> DataFrame:
+    """Add the column ``result`` to the documents: size, source_size, target and copies.
 
     ``copies`` says how often the mix takes the document whole.  A source's
     taken sizes miss its target by less than the size of one document.
     Documents of size 0 get no copies.  Null sources form a source of their
     own; repeated rows are mixed one by one; the same rows and seed give the
-    same mix.  Columns with the names of the four results are replaced.
+    same mix.  A column already named ``result`` is replaced.
     """
-    docs = docs.drop("source_size", "target", "copies").withColumn("size", size)
-    order = [F.col(source).asc_nulls_last(), F.col("size").desc(), F.col(id_column),
+    docs = docs.drop(result)
+    order = [F.col(source).asc_nulls_last(), F.col("__size").desc(), F.col(id_column),
              F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])]
-    numbered = number_rows(docs, order, "__row")
-    sizes = numbered.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most)
+    numbered = number_rows(docs.withColumn("__size", size), order, "__row")
+    sized = numbered.select(F.col("__row").alias("row"), F.col("__size").cast("double").alias("size"),
+                            F.col(source).alias("of"))
+    sizes = numbered.groupBy(F.col(source).alias("source")).agg(F.sum("__size").alias("source_size"))
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rates = stored(targets.withColumn("__whole", F.floor(due + 1e-9).cast("int"))
-                   .withColumn("__part", F.greatest(due - F.col("__whole"), F.lit(0.0))), "mix-rates")
-    rated = numbered.select(F.col(source).alias("__source"), "size", F.col("__row").alias("row")).join(
-        rates, F.col("__source").eqNullSafe(F.col("source")))
-    open_rows = rated.where((F.col("__part") > 1e-9) & (F.col("size") > 0)).select(
-        F.struct("source").alias("part"), "row", F.col("size").cast("double").alias("size"),
-        F.col("__part").alias("p"))
-    extra = pivotal_round(open_rows, numbered.count(), seed)
-    rates = rates.select(F.col("source").alias("__source"), "source_size", "target", "__whole")
-    whole = numbered.join(rates, F.col(source).eqNullSafe(F.col("__source"))).drop("__source")
-    return (whole.join(extra.select(F.col("row").alias("__row"), "extra"), "__row", "left")
-            .withColumn("copies", F.when(F.col("size") > 0, F.col("__whole") + F.coalesce("extra", F.lit(0)))
-                        .otherwise(0))
-            .drop("__row", "__whole", "extra"))
+    rates = stored(source_targets(sizes, weights, share, most)
+                   .withColumn("whole", F.floor(due + 1e-9).cast("int"))
+                   .withColumn("p", F.greatest(due - F.col("whole"), F.lit(0.0))), "mix-rates")
+    rated = sized.join(rates, F.col("of").eqNullSafe(F.col("source")))
+    extra = pivotal_round(rated.where((F.col("p") > 1e-9) & (F.col("size") > 0))
+                          .select(F.struct("source").alias("part"), "row", "size", "p"), numbered.count(), seed)
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce("extra", F.lit(0))).otherwise(0)
+    mixed = rated.join(extra, "row", "left").select(F.col("row").alias("__row"), F.struct(
+        F.col("size").cast("long").alias("size"), "source_size", "target", copies.alias("copies")).alias(result))
+    return numbered.join(mixed, "__row").drop("__row", "__size")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +153,6 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     taken (words the mix takes of the document, repeats counted).
     """
     docs = read_table(spark, base_dir, "documents").select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"))
-    mixed = mix_sources(docs, F.col("size"))
-    return mixed.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * F.col("copies")).alias("taken"))
+        "doc_id", "source", word_count(F.col("text")).alias("words"))
+    return mix_sources(docs, F.col("words")).select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
