@@ -51,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return table.select("source", "source_size", target.alias("target"))
 
 
-ITEM = "struct<row:bigint,size:double,p:double>"
+ITEM = "struct<size:double,row:bigint,p:double>"
 OPEN = "struct<row:bigint,size:double,p:double,up:boolean>"
 SETTLED = "array<struct<row:bigint,extra:int>>"
 
@@ -65,8 +65,8 @@ def _opened(row: Column, p: Column, seed: int) -> Column:
 def _duel(state: Column, new: Column, seed: int) -> Column:
     """Move mass between the open row of ``state`` and ``new`` until one is settled.
 
-    The open row keeps its way, in or out, from duel to duel.  Large rows come
-    first, so the following small ones soon settle it.
+    The open row keeps its way, in or out, from duel to duel.  A node takes
+    its large rows first, so the small ones that follow soon settle them.
     """
     old, done = state["open"], state["settled"]
     old_room, old_mass = (1 - old["p"]) * old["size"], old["p"] * old["size"]
@@ -92,30 +92,30 @@ def pivotal_round(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     """Settle (part, row, size, p) into (row, extra) with extra 0 or 1.
 
     ``row`` numbers the rows from 0 to ``n_rows`` - 1 with each part's rows
-    side by side, large ones first; sizes are positive.  Each node of the tree
-    takes at most 64 rows.  Within a part the sum of size times p changes only
-    by the last open row.
+    side by side; sizes are positive.  Each node of the tree takes at most 64
+    rows.  Within a part the sum of size times p changes only by the last
+    open row.
     """
     start = F.struct(F.lit(None).cast(OPEN).alias("open"), F.array().cast(SETTLED).alias("settled"))
-    level = rows.select("part", F.struct("row", "size", "p").cast(ITEM).alias("item"), F.col("row").alias("node"))
+    level = rows.select("part", F.struct("size", "row", "p").cast(ITEM).alias("item"), F.col("row").alias("node"))
     settled, span = [], n_rows
     while True:
         nodes = (level.withColumn("node", F.shiftright("node", FAN_IN_BITS))
-                 .groupBy("part", "node").agg(F.sort_array(F.collect_list("item")).alias("items"))
+                 .groupBy("part", "node").agg(F.sort_array(F.collect_list("item"), asc=False).alias("items"))
                  .select("part", "node", F.aggregate("items", start, lambda s, x: _duel(s, x, seed)).alias("state")))
         nodes = stored(nodes.select("part", "node", "state.open", "state.settled"), "mix-level")
         settled.append(nodes.select(F.explode("settled").alias("s")).select("s.row", "s.extra"))
         span = -(-span >> FAN_IN_BITS)
         if span <= 1:
             break
-        level = nodes.select("part", F.struct("open.row", "open.size", "open.p").cast(ITEM).alias("item"), "node")
+        level = nodes.select("part", F.struct("open.size", "open.row", "open.p").cast(ITEM).alias("item"), "node")
     out = nodes.select("open.row", F.col("open.up").cast("int").alias("extra"))
     for s in settled:
         out = out.unionByName(s)
     return out
 
 
-def mix_sources(docs: DataFrame, size: Column, source: str = "source", id_column: str = "doc_id",
+def mix_sources(docs: DataFrame, size: Column, source: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
                 seed: int = 6, result: str = "mix") -> DataFrame:
     """Add the column ``result`` to the documents: size, source_size, target and copies.
@@ -127,8 +127,7 @@ def mix_sources(docs: DataFrame, size: Column, source: str = "source", id_column
     same mix.  A column already named ``result`` is replaced.
     """
     docs = docs.drop(result)
-    order = [F.col(source).asc_nulls_last(), F.col("__size").desc(), F.col(id_column),
-             F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])]
+    order = [F.col(source).asc_nulls_last(), F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])]
     numbered = number_rows(docs.withColumn("__size", size), order, "__row")
     sized = numbered.select(F.col("__row").alias("row"), F.col("__size").cast("double").alias("size"),
                             F.col(source).alias("of"))
