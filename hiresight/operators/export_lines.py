@@ -2,26 +2,42 @@
 
 Lines arrive as rows (file, line number, text).  A record may span lines
 when a quoted field holds a line break, so whether a line starts a record
-depends on the quotes of every earlier line of its file.  That is a running
-parity of quote counts; it is computed in two levels (per chunk of lines,
-then per file over chunk totals) so that no file, however large, is ever
-held by one task.  Records are then assembled by grouping their lines, and
-fields are cut with one regular expression per record.
+depends on every earlier line of its file.  A quote opens a field only where
+the field starts; elsewhere in an unquoted field it is plain text.  Each line
+therefore either leaves the file inside quotes, leaves it outside, keeps what
+was before it, or swaps it.  These steps are added up in two levels (per
+chunk of lines, then per file over chunk totals), so that no file, however
+large, is ever held by one task.  Records are then assembled by grouping
+their lines, and fields are cut with one regular expression per record.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# One CSV field: quoted (doubled quotes inside) or unquoted without quotes.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+from hiresight.runtime import stored
+
 MERGED_COLUMNS = ["Category", "Workplace", "Location", "Department", "Type"]
 
+# Possessive loops: long fields neither recurse nor backtrack.
+INSIDE = r'[^"]*+(?:""[^"]*+)*+'              # text within quotes, quotes in it doubled
+FIELD = rf'(?:"{INSIDE}"[^,]*+|[^",][^,]*+)?+'  # a whole field, perhaps empty
+LEFT_OPEN = rf'(?:{FIELD},)*+"{INSIDE}\z'      # ... up to a last field that no quote closes
+
+
+def _steps(text: Column) -> tuple[Column, Column]:
+    """Whether a line ends inside quotes if it starts outside, and inside."""
+    from_outside = text.rlike(rf"\A{LEFT_OPEN}")
+    from_inside = text.rlike(rf'\A{INSIDE}(?:\z|"[^,]*+,{LEFT_OPEN})')
+    return from_outside, from_inside
 
-def _quotes(c: Column) -> Column:
-    return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
+
+def _after(fixed: Column, swaps: Column, start: Column) -> Column:
+    """The state after some lines: that of the last line that fixes it, or
+    ``start``, swapped as often as lines since then swap it."""
+    since = swaps - F.coalesce(fixed["swaps"], F.lit(0))
+    return (F.coalesce(fixed["state"], start).cast("int") + since) % 2 == 1
 
 
 def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
@@ -33,73 +49,62 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> tuple[Data
     quote is never closed: such a record would run to the end of the file,
     so its lines are returned one by one (``file, line_no, record``) instead
     of being gathered into one string by one task.
-
-    The lines are read once: the per-line table is kept (spilling to disk)
-    while the per-chunk and per-file summaries, which are small, are derived
-    from it.
     """
-    base = lines.select(
-        "file", "line_no",
-        F.regexp_replace("value", "\r\\z", "").alias("text"),
-        F.floor((F.col("line_no") - 1) / chunk_lines).alias("chunk"),
-    ).withColumn("q", _quotes(F.col("text"))).persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Level one: quote totals per chunk, and their running parity per file.
-    chunks = base.groupBy("file", "chunk").agg(F.sum("q").alias("cq"))
-    per_file = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("carry", F.coalesce(F.sum("cq").over(per_file), F.lit(0)))
-
-    # Level two, one pass over the lines: running parity within each chunk
-    # plus the chunk's carry gives the record starts; the last start at or
-    # before each line, and the chunk's last start, come from the same window.
-    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
-    starts = (base.join(chunks.select("file", "chunk", "carry"), ["file", "chunk"])
-              .withColumn("before", F.col("carry") + F.coalesce(
-                  F.sum("q").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("start_line", F.when(F.col("before") % 2 == 0, F.col("line_no")))
-              .withColumn("first_in_chunk", F.max("start_line").over(
-                  in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("chunk_last_start", F.max("start_line").over(
-                  in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-              .select("file", "chunk", "line_no", "text", "first_in_chunk", "chunk_last_start")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-
-    # Per chunk: the last start of all earlier chunks; per file: whether the
-    # quotes balance, and its last start.  Both tables have one row per chunk.
-    last_start = starts.groupBy("file", "chunk").agg(F.max("chunk_last_start").alias("ls"))
-    carry_start = last_start.withColumn(
-        "prev_start", F.max("ls").over(Window.partitionBy("file").orderBy("chunk")
-                                       .rowsBetween(Window.unboundedPreceding, -1)))
-    files = (chunks.groupBy("file").agg((F.sum("cq") % 2 == 1).alias("open_end"))
-             .join(last_start.groupBy("file").agg(F.max("ls").alias("last_start")), "file"))
-    chunk_info = carry_start.join(files, "file").select("file", "chunk", "prev_start", "open_end", "last_start")
-
-    located = (starts.join(chunk_info, ["file", "chunk"])
-               .withColumn("first_line", F.coalesce("first_in_chunk", "prev_start"))
-               .withColumn("in_open_tail", F.col("open_end") & (F.col("first_line") == F.col("last_start"))))
-
-    grouped = located.where(~F.col("in_open_tail")).groupBy("file", "first_line").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))),
-                                 lambda s: s["text"]), "\n").alias("record"))
-    records = grouped.select("file", F.col("first_line").alias("line_no"), "record")
-    open_tail = located.where(F.col("in_open_tail")).select("file", "line_no", F.col("text").alias("record"))
-    return records.where(F.col("record") != ""), open_tail
+    text = lines.select("file", "line_no", F.regexp_replace("value", "\r\\z", "").alias("text"),
+                        F.floor((F.col("line_no") - 1) / chunk_lines).alias("chunk"))
+    outside, inside = _steps(F.coalesce("text", F.lit("")))
+    stepped = text.withColumn("outside", outside).withColumn("inside", inside)
+    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    running = (stepped.withColumn("swaps", F.sum((F.col("outside") & ~F.col("inside")).cast("int")).over(in_chunk))
+               .withColumn("fixed", F.last(F.when(F.col("outside") == F.col("inside"), F.struct(
+                   F.col("outside").alias("state"), "swaps")), ignorenulls=True).over(in_chunk))
+               .select("file", "chunk", "line_no", "text", "swaps", "fixed"))
+    lines = stored(running, "export-lines")
+
+    # One row per chunk: the state at its start follows from the chunks before it.
+    chunks = lines.groupBy("file", "chunk").agg(F.max_by(F.struct("swaps", "fixed"), "line_no").alias("end"))
+    earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("end.swaps").over(earlier)
+    chunks = (chunks.withColumn("swaps_before", F.coalesce(total, F.lit(0)))
+              .withColumn("known", F.last(F.when(F.col("end.fixed").isNotNull(), F.struct(
+                  F.col("end.fixed.state").alias("state"),
+                  (F.col("swaps_before") + F.col("end.fixed.swaps")).alias("swaps"))), ignorenulls=True).over(earlier))
+              .withColumn("open_before", _after(F.col("known"), F.col("swaps_before"), F.lit(False)))
+              .select("file", "chunk", "open_before"))
+
+    # A line starts a record if the line before it ends outside quotes.
+    per_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
+    ended = (lines.join(chunks, ["file", "chunk"])
+             .withColumn("open_after", _after(F.col("fixed"), F.col("swaps"), F.col("open_before")))
+             .withColumn("open_at", F.coalesce(F.lag("open_after").over(per_chunk), F.col("open_before")))
+             .withColumn("first", F.last(F.when(~F.col("open_at"), F.col("line_no")), ignorenulls=True).over(
+                 per_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+             .select("file", "chunk", "line_no", "text", "first", "open_after"))
+    ended = stored(ended, "export-states")
+    lasts = (ended.groupBy("file", "chunk").agg(F.max("first").alias("last"), F.max_by("open_after", "line_no").alias("open"))
+             .withColumn("first_before", F.max("last").over(earlier)))
+    files = lasts.groupBy("file").agg(F.max_by("open", "chunk").alias("open"), F.max("last").alias("last"))
+    located = (ended.join(lasts.select("file", "chunk", "first_before"), ["file", "chunk"])
+               .join(files.where("open").select("file", F.col("last").alias("open_from")), "file", "left")
+               .withColumn("first", F.coalesce("first", "first_before"))
+               .withColumn("tail", F.coalesce(F.col("first") == F.col("open_from"), F.lit(False))))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda s: s["text"]), "\n")
+    records = located.where("not tail").groupBy("file", F.col("first").alias("line_no")).agg(joined.alias("record"))
+    return records.where("record != ''"), located.where("tail").select("file", "line_no", F.col("text").alias("record"))
 
 
 def split_record(record: Column) -> Column:
-    """The fields of a well-formed CSV record, still quoted; null when the
-    record is not a sequence of well-formed fields."""
-    led = F.concat(F.lit(","), record)
-    fields = F.regexp_extract_all(led, F.lit(f",({FIELD})"), 1)
-    return F.when(led.rlike(f"^(?s)(,({FIELD}))*\\z"), fields)
+    """The fields of a record, still quoted."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
 
 
 def unquote(field: Column) -> Column:
     """A field's value: outer quotes removed and doubled quotes undone; an
-    empty field is null."""
-    stripped = F.regexp_replace(field, r'^"|"$', "")
-    value = F.when(field.startswith('"'), F.regexp_replace(stripped, '""', '"')).otherwise(field)
-    return F.when(field != "", value)
+    empty field, quoted or not, is null."""
+    inside = F.regexp_replace(F.regexp_extract(field, rf'\A"({INSIDE})"', 1), '""', '"')
+    after = F.regexp_replace(field, rf'\A"{INSIDE}"', "")
+    value = F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    return F.when(value != "", value)
 
 
 def parse_export_lines(lines: DataFrame, width: int = 6,
@@ -109,18 +114,16 @@ def parse_export_lines(lines: DataFrame, width: int = 6,
     any other record is rejected with its file, first line and text.  A
     record whose quote never closes is rejected line by line."""
     records, open_tail = assemble_records(lines, chunk_lines)
+    records = stored(records, "export-records")
     header = records.groupBy("file").agg(F.min("line_no").alias("_header_line"))
-    body = (records.join(header, "file")
-            .where(F.col("line_no") != F.col("_header_line")).drop("_header_line"))
-    # Both outputs come from the split records, so they are kept once.
-    split = body.withColumn("fields", split_record(F.col("record"))).persist(StorageLevel.MEMORY_AND_DISK)
-    ok = F.col("fields").isNotNull() & (F.size("fields") == width)
-    cleaned = split.where(ok).withColumn("v", F.transform("fields", unquote))
+    split = (records.join(header, "file").where(F.col("line_no") != F.col("_header_line")).drop("_header_line")
+             .withColumn("fields", split_record(F.col("record"))))
+    fits = F.size("fields") == width
+    cleaned = split.where(fits).withColumn("v", F.transform("fields", unquote))
     first = F.col("v")[0]
     rows = cleaned.select(
         "file", "line_no",
         F.when(first.rlike(r"^[+-]?[0-9]+\z"), first.try_cast("bigint")).alias("_c0"),
         *[F.col("v")[i + 1].alias(c) for i, c in enumerate(MERGED_COLUMNS)],
     )
-    rejected = split.where(~ok).select("file", "line_no", "record").unionByName(open_tail)
-    return rows, rejected
+    return rows, split.where(~fits).select("file", "line_no", "record").unionByName(open_tail)

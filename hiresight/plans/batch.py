@@ -403,8 +403,8 @@ def export_lines_parse(spark: SparkSession, base_dir: str, out_dir: str | None =
     d = out_dir or run_dir(spark, "export_lines_parse")
     accepted, rejected = parse_export_lines(read_table(spark, base_dir, "posting_lines"))
     rejected.write.mode("overwrite").parquet(f"{d}/quarantine")
-    return write_then_return(spark, "export_lines_parse", accepted,
-                             lambda df, p: df.write.mode("overwrite").parquet(p), f"{d}/accepted")
+    accepted.write.mode("overwrite").parquet(f"{d}/accepted")
+    return spark.read.schema(accepted.schema).parquet(f"{d}/accepted")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -11,7 +11,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -55,6 +55,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/hiresight/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of this run and return the written table.
+
+    For results that are read more than once: the lineage is cut, and the
+    rows survive the loss of any executor.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_time() -> _dt.datetime:
-    """The processing time a batch job stamps on its rows, taken once per run."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    """The processing time a batch job stamps on its rows, taken once per run.
+
+    It keeps its zone: Spark reads a time without one in the zone of the
+    machine that runs the driver.
+    """
+    return _dt.datetime.now(_dt.timezone.utc)

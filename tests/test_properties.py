@@ -176,6 +176,31 @@ def test_export_parsing_matches_python_csv(spark, files, crlf):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet='a,," ', max_size=9), min_size=1, max_size=12), st.sampled_from([1, 2, 5, 100]))
+def test_stray_quotes_match_python_csv(spark, lines, chunk_lines):
+    """Made-up damaged lines: quotes at any place, also across chunk edges."""
+    import csv
+
+    from hiresight.operators.export_lines import parse_export_lines
+
+    lines = ["header", '1,5" pipe,"",x,y,z', *lines]
+    records, start = [], 1
+    reader = csv.reader([line + "\n" for line in lines] + ["end"])
+    for rec in reader:
+        records.append((start, rec))
+        start = reader.line_num + 1
+    closed = records[-1][1] == ["end"]  # else the last quote stays open and its lines are rejected one by one
+    expected = [(at, int(rec[0]) if rec[0].isdigit() else None, *[x or None for x in rec[1:]])
+                for at, rec in records[1:-1] if len(rec) == 6]
+    df = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "file string, line_no bigint, value string")
+    rows, rejected = parse_export_lines(df.repartition(2), chunk_lines=chunk_lines)
+    assert sorted((tuple(r)[1:] for r in rows.collect()), key=str) == sorted(expected, key=str)
+    if not closed:
+        tail = [(i, line) for i, line in enumerate(lines, 1) if i >= records[-1][0]]
+        assert set(tail) <= {(r["line_no"], r["record"]) for r in rejected.collect()}
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.one_of(MESSAGE, st.just("  [ ]  "), st.just(' {"title": "x"} ')), min_size=1, max_size=25))
 def test_message_audit_matches_python_json(spark, messages):
