@@ -19,6 +19,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 32 << 10
 BATCH_BYTES = 8 << 20
-KNOWN_WORDS = 300_000
+KNOWN_CHUNKS = 700_000
 WHITE = "\t-\r \x85\xa0  -     　"
 #: The split pattern of the byte-level vocabulary.
 WORDS = regex.compile(
@@ -51,7 +52,7 @@ WORDS = regex.compile(
 class BatchTokenizer:
     """Encodes texts with a byte-level BPE file of the tokenizers library.
 
-    Every distinct word of a batch is encoded once.  Strings of special
+    Every distinct word of a batch is encoded once, and remembered for the next.  Strings of special
     tokens are ordinary text.
     """
 
@@ -62,25 +63,29 @@ class BatchTokenizer:
         names = {i: t for t, i in self.library.get_vocab(with_added_tokens=False).items()}
         self.size = max(self.library.get_vocab().values()) + 1
         self.id_bytes = np.array([len(names.get(i, "")) for i in range(self.size)])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # chunks of text and the bytes of their ids
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call; the bytes of the ids tell where each ends."""
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode the distinct words of new chunks in one call; the bytes of the ids tell where each word ends."""
+        split = [[c] if c.isalpha() or c[:1] == " " and c[1:].isalpha() else WORDS.findall(c) for c in chunks]
+        words = list(dict.fromkeys(chain.from_iterable(split)))
         found = self.library.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(found, dtype=np.int32)
         ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum([len(w.encode()) for w in words])) + 1
-        data, at = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist()):
-            self.known[word], at = data[at:end], end
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        own = {word: data[i:j] for word, i, j in zip(words, [0, *ends], ends)}
+        for chunk, parts in zip(chunks, split):
+            self.known[chunk] = own[parts[0]] if len(parts) == 1 else b"".join([own[w] for w in parts])
 
-    def _words(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Offsets and flat ids of pieces of text that no word crosses."""
-        split = [[c] if c.isalpha() or c[:1] == " " and c[1:].isalpha() else WORDS.findall(c) for c in chunks]
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_CHUNKS:
             self.known.clear()
-        if new := list({w for words in split for w in words if w not in self.known}):
-            self._learn(new)
-        ids = [b"".join([self.known[w] for w in words]) for words in split]
+        ids = list(map(self.known.get, chunks))
+        if new := [i for i, x in enumerate(ids) if x is None]:
+            self._learn([chunks[i] for i in new])
+            for i in new:
+                ids[i] = self.known[chunks[i]]
         return np.cumsum([0, *map(len, ids)]) // 4, np.frombuffer(b"".join(ids), dtype=np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,18 +100,20 @@ class BatchTokenizer:
         else:
             parts = pc.split_pattern(texts, " ")
         first = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
-        coded, heads = parts.flatten().dictionary_encode(), texts.take(pa.array(odd)).to_pylist()
+        coded = parts.flatten().dictionary_encode()
         starts = parts.flatten().take(pa.array(first)).to_pylist()
-        for place, text in zip(odd.tolist(), heads):
+        for place, text in zip(odd.tolist(), texts.take(pa.array(odd)).to_pylist()):
             starts[place] = text
-        n = len(coded.dictionary)
-        offsets, ids = self._words([" " + w for w in coded.dictionary.to_pylist()] + starts)
-        chunk = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        chunk[first] = n + np.arange(len(texts))
-        lengths = np.diff(offsets)[chunk]
-        ends = np.cumsum(lengths)
+        offsets, ids = self._chunks(pc.binary_join_element_wise(" ", coded.dictionary, "").to_pylist() + starts)
+        for place in odd.tolist():  # whole texts are not worth keeping
+            self.known.pop(starts[place], None)
+        chunk = coded.indices.to_numpy(zero_copy_only=False).copy()
+        chunk[first] = len(coded.dictionary) + np.arange(len(texts))
+        lengths = np.diff(offsets).astype(np.int32)[chunk]
+        ends = np.cumsum(lengths, dtype=np.int64)
         bounds = np.r_[0, ends][np.r_[first, len(chunk)]]
-        return bounds, ids[np.repeat(offsets[chunk] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        shift = (offsets[chunk] - ends + lengths).astype(np.int32)  # a batch has far fewer ids than fit
+        return bounds, ids[np.repeat(shift, lengths) + np.arange(bounds[-1], dtype=np.int32)]
 
 
 @lru_cache(maxsize=2)
