@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from hiresight.sources.tables import read_table
 
 SPACE = "▁"
-BATCH_BYTES = 16 << 20
-INDEX_CHARS = 1 << 20
+BATCH_BYTES = 8 << 20
+INDEX_CHARS = 1 << 19
 LONG_WORD = 1000
 NONE = np.iinfo(np.int64).max
 
