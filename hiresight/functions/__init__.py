@@ -4,14 +4,10 @@ from hiresight.functions.parse import (
     decimal_or_null,
     is_plain_decimal,
     parse_boolean,
-    parse_json_array,
-    parse_json_field,
-    payload_to_string,
     salary_mean,
 )
 from hiresight.functions.text import (
     collapse_whitespace,
-    fold_case,
     normalise_title,
     replace_newlines,
     resolve_escapes,
@@ -22,9 +18,9 @@ from hiresight.functions.text import (
 )
 
 __all__ = [
-    "collapse_whitespace", "decimal_or_null", "fold_case", "is_plain_decimal",
-    "normalise_title", "parse_boolean", "parse_json_array", "parse_json_field",
-    "payload_to_string", "replace_newlines", "resolve_escapes", "salary_mean",
+    "collapse_whitespace", "decimal_or_null", "is_plain_decimal",
+    "normalise_title", "parse_boolean", 
+    "replace_newlines", "resolve_escapes", "salary_mean",
     "split_on_space", "split_on_space_trailing_dropped", "split_on_whitespace",
     "text_length",
 ]

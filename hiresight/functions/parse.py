@@ -1,4 +1,4 @@
-"""Parsing column functions: numbers, flags, JSON payloads and message bytes."""
+"""Parsing column functions: numbers, flags and times."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hiresight.schemas import ENVELOPE_SCHEMA
-
 ColumnOrName = Column | str
 
 # A plain decimal number, optionally signed, with surrounding white space.
@@ -45,23 +43,6 @@ def parse_boolean(c: ColumnOrName) -> Column:
     return F.lower(_col(c)).eqNullSafe("true")
 
 
-def payload_to_string(c: ColumnOrName) -> Column:
-    """Message bytes read as UTF-8 text."""
-    return _col(c).cast(T.StringType())
-
-
-def parse_json_array(c: ColumnOrName, schema: T.DataType = ENVELOPE_SCHEMA) -> Column:
-    """Parse a JSON array of objects.  A lone object gives a one-element array,
-    a null element an all-null struct; anything malformed gives null."""
-    return F.from_json(_col(c), schema)
-
-
-def parse_json_field(c: ColumnOrName, field: str = "location") -> Column:
-    """Parse a JSON object and take one string field; null when the text is not
-    an object or lacks the field."""
-    return F.from_json(_col(c), f"`{field}` string")[field]
-
-
 def utc_hour(ts: ColumnOrName) -> Column:
     """The start of the UTC hour of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))

@@ -13,13 +13,6 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fold_case(c: ColumnOrName, to: str = "upper") -> Column:
-    """Upper- or lower-case a value; null stays null."""
-    if to not in ("upper", "lower"):
-        raise ValueError("to must be 'upper' or 'lower'")
-    return F.upper(_col(c)) if to == "upper" else F.lower(_col(c))
-
-
 def text_length(c: ColumnOrName) -> Column:
     """Length in Unicode code points, without trimming."""
     return F.length(_col(c))

@@ -1,8 +1,8 @@
 """The scraper feed: broker records whose values are JSON arrays of postings.
 
-Parsing is one ``from_json`` against the fixed seventeen-field schema (or the
-part of it a job uses) and one ``posexplode``: no Python, no shuffle, the same
-on batch and stream.  The
+Parsing is one ``from_json`` against the seventeen fields (or those a job uses)
+and one ``posexplode``: no Python, no shuffle, the same on batch and stream.
+Only messages that do not fit are read again, element by element.  The
 record coordinates (partition, offset, array position) and the broker
 timestamp travel with every posting, so later steps can pick the latest
 version of a job deterministically.
@@ -10,7 +10,6 @@ version of a job deterministically.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,31 +18,47 @@ from pyspark.sql import types as T
 
 from hiresight.functions.parse import utc_hour
 from hiresight.functions.text import collapse_whitespace, resolve_escapes
-from hiresight.schemas import ENVELOPE_SCHEMA, KEPT_FIELDS, POSTING_FIELDS, UNESCAPED_FIELDS
+from hiresight.schemas import KEPT_FIELDS, POSTING_FIELDS, UNESCAPED_FIELDS
 
 # Order in which two postings of one job are compared: the later one wins.
 RECENCY = ["timestamp", "partition", "offset", "position"]
 
 
-def envelope_schema(fields: Sequence[str] = POSTING_FIELDS) -> T.ArrayType:
-    """The message schema reduced to ``fields``: the JSON reader then skips
-    the other values instead of materialising them."""
-    return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+def first_character(text: Column) -> Column:
+    """The first character of a JSON text behind its white space."""
+    return F.substring(F.regexp_replace(text, r"\A[ \t\r\n]+", ""), 1, 1)
+
+
+def message_postings(value: Column, fields: Sequence[str] = POSTING_FIELDS) -> Column:
+    """The postings of a message value as an array of structs with ``fields``.
+
+    A JSON array gives one posting per element and a lone object one posting;
+    an element that is no object gives an all-null posting.  Null for anything
+    that is not one whole JSON array or object.  The JSON reader skips values
+    of other fields.
+    """
+    text = value.cast("string")
+    posting = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    # Within brackets of its own, a text with anything behind its end is no JSON.
+    whole = F.concat(F.lit("["), text, F.lit("]"))
+    usual = F.from_json(whole, T.ArrayType(T.ArrayType(posting)))
+    single = F.size(F.from_json(whole, "array<string>")) == 1
+    elements = (F.when(single & (first_character(text) == "["), F.from_json(text, "array<string>"))
+                .when(single & (first_character(text) == "{"), F.array(text)))
+    one_by_one = F.transform(elements, lambda e: F.from_json(F.when(first_character(e) == "{", e), posting))
+    return F.coalesce(F.when(F.size(usual) == 1, usual[0]), one_by_one)
 
 
 def parse_postings(records: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp"),
                    fields: Sequence[str] = POSTING_FIELDS) -> DataFrame:
     """One row per posting of each record, with the posting ``fields``.
 
-    A JSON array gives one posting per element and a lone object counts as a
-    one-element array; a null element gives an all-null posting; null, ``[]``,
-    truncated JSON and plain text give nothing.  Absent fields are null and
-    ``""`` stays ``""``.  ``position`` is the 0-based index in the array.
-    Jobs that need few fields pass only those, which makes parsing cheaper.
+    See ``message_postings``; null, ``[]``, truncated JSON and plain text give
+    nothing.  Absent fields are null and ``""`` stays ``""``.  ``position`` is
+    the 0-based index in the array.  Jobs that need few fields pass only
+    those, which makes parsing cheaper.
     """
-    schema = ENVELOPE_SCHEMA if list(fields) == POSTING_FIELDS else envelope_schema(fields)
-    envelope = F.from_json(F.col("value").cast("string"), schema)
-    exploded = records.select(*keep, F.posexplode(envelope).alias("position", "p"))
+    exploded = records.select(*keep, F.posexplode(message_postings(F.col("value"), fields)).alias("position", "p"))
     return exploded.select(*keep, "position", *[F.col("p")[f].alias(f) for f in fields])
 
 
@@ -70,13 +85,6 @@ def lower_case_postings(postings: DataFrame, fields: Sequence[str] = KEPT_FIELDS
     return resolve_posting_escapes(lowered, [f.lower() for f in UNESCAPED_FIELDS])
 
 
-def stamp(df: DataFrame, name: str, now: _dt.datetime | Column | None = None) -> DataFrame:
-    """Add a processing-time column, constant within one query or micro-batch."""
-    value = now if isinstance(now, Column) else (
-        F.current_timestamp() if now is None else F.lit(now).cast("timestamp"))
-    return df.withColumn(name, value)
-
-
 def job_key(url: str | Column = "jobUrl") -> Column:
     """A job's key: its URL lower-cased; null for a null or empty URL."""
     c = F.lower(F.col(url) if isinstance(url, str) else url)
@@ -86,36 +94,30 @@ def job_key(url: str | Column = "jobUrl") -> Column:
 def message_audit(records: DataFrame) -> DataFrame:
     """Classify each record: ``null``, ``array`` (with its length), ``empty``,
     ``object`` or ``invalid``.  White space around the JSON is allowed."""
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, envelope_schema(["jobUrl"]))
-    first = F.substring(F.ltrim(F.regexp_replace(text, r"^[ \t\r\n]+", "")), 1, 1)
+    first = first_character(F.col("value").cast("string"))
+    sized = records.select("partition", "offset", "value", F.size(message_postings(F.col("value"), ["jobUrl"])).alias("n"))
     status = (F.when(F.col("value").isNull(), "null")
-              .when(parsed.isNull(), "invalid")
-              .when((first == "[") & (F.size(parsed) > 0), "array")
-              .when(first == "[", "empty")
+              .when(F.coalesce(F.col("n"), F.lit(-1)) < 0, "invalid")
               .when(first == "{", "object")
-              .otherwise("invalid"))
-    out = records.select("partition", "offset", "value", status.alias("status"), parsed.alias("_p"))
-    postings = F.when(F.col("status") == "array", F.size("_p")).when(F.col("status") == "object", 1).otherwise(0)
-    return out.select("partition", "offset", "status", postings.cast("int").alias("postings"), "value")
+              .when(F.col("n") > 0, "array")
+              .otherwise("empty"))
+    return sized.select("partition", "offset", status.alias("status"),
+                        F.greatest(F.coalesce("n", F.lit(0)), F.lit(0)).alias("postings"), "value")
 
 
-def latest_postings(postings: DataFrame, nested: bool = False) -> DataFrame:
-    """The latest version of every job, keyed by lower-cased URL.
+def latest_postings(postings: DataFrame) -> DataFrame:
+    """The latest version of every job, keyed by lower-cased URL: joburl,
+    versions, last_seen and the fields as one struct ``posting``.
 
     One aggregation: ``max_by`` over the recency order keeps one candidate per
     key and task before the shuffle, so a job scraped a million times costs
-    one row per task.  Column names are case-insensitive in Spark, so the key
-    ``joburl`` and the field ``jobUrl`` can only share a stored table when the
-    fields are nested; ``nested=True`` gives that storable shape.
+    one row per task.  The fields are nested because column names ignore
+    letter case, so ``jobUrl`` could not be stored beside the key ``joburl``.
     """
     keyed = postings.withColumn("_key", job_key()).where(F.col("_key").isNotNull())
-    winner = F.max_by(F.struct("timestamp", *POSTING_FIELDS), F.struct(*RECENCY))
-    out = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("versions"), winner.alias("w"))
-    head = [F.col("_key").alias("joburl"), "versions", F.col("w.timestamp").alias("last_seen")]
-    if nested:
-        return out.select(*head, F.struct(*[F.col(f"w.{f}").alias(f) for f in POSTING_FIELDS]).alias("posting"))
-    return out.select(*head, *[F.col(f"w.{f}").alias(f) for f in POSTING_FIELDS])
+    winner = F.max_by(F.struct("timestamp", F.struct(*POSTING_FIELDS).alias("posting")), F.struct(*RECENCY))
+    return (keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("versions"), winner.alias("w"))
+            .select(F.col("_key").alias("joburl"), "versions", F.col("w.timestamp").alias("last_seen"), "w.posting"))
 
 
 def rescrape_counts(postings: DataFrame) -> DataFrame:
@@ -177,17 +179,17 @@ def company_page_conflicts(postings: DataFrame) -> DataFrame:
 def rescrape_changes(postings: DataFrame) -> DataFrame:
     """Jobs whose title or salary differs across their scrapes.
 
-    Per lower-cased job URL: postings, distinct non-null titles and
-    salaries, and the first and latest title and salary by recency.  One
-    aggregation with partial aggregation (distinct counts are exact), so a
-    job scraped very often is never ordered inside one task.
+    Per lower-cased job URL: postings, distinct titles and salaries (a missing
+    one counts as a value), and the first and latest title and salary by
+    recency.  One aggregation with partial aggregation (distinct counts are
+    exact), so a job scraped very often is never ordered inside one task.
     """
     keyed = postings.withColumn("_key", job_key()).where(F.col("_key").isNotNull())
     rank = F.struct(*RECENCY)
     out = keyed.groupBy("_key").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.count_distinct("title").alias("titles"),
-        F.count_distinct("salary").alias("salaries"),
+        F.count_distinct(F.struct("title")).alias("titles"),
+        F.count_distinct(F.struct("salary")).alias("salaries"),
         F.min_by(F.struct("title", "salary"), rank).alias("first"),
         F.max_by(F.struct("title", "salary"), rank).alias("latest"),
     )

@@ -20,7 +20,7 @@ from hiresight.operators.export_lines import parse_export_lines
 from hiresight.operators.near_duplicates import near_duplicate_pairs
 from hiresight.operators.sketches import approx_distinct, approx_quantiles, top_words
 from hiresight.plans.common import resolve_now, tables, write_then_return
-from hiresight.runtime import run_dir
+from hiresight.runtime import run_dir, stored
 from hiresight.schemas import LOCATION_COUNTS_SCHEMA, POSTING_TABLES, WORD_COUNTS_SCHEMA
 from hiresight.sinks import fs
 from hiresight.sinks.files import sink_csv, sink_kv_text
@@ -299,7 +299,9 @@ def keyword_mentions_serving(spark: SparkSession, base_dir: str, now: _dt.dateti
     rows = counts.select("word", F.col("count").alias("mentioned_times"),
                          F.lit(resolve_now(now)).cast("timestamp").alias("createdat"))
     table = KeyedTable(spark, f"{d}/words", WORD_COUNTS_SCHEMA, ["word"])
-    return write_then_return(spark, "keyword_mentions_serving", rows, lambda df, _p: table.upsert(df), d)
+    rows = stored(rows, "keyword-mentions")
+    table.upsert(rows)
+    return rows
 
 
 def streamed_locations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from hiresight.runtime import run_dir, run_time
+from hiresight.runtime import run_dir, run_time, stored
 from hiresight.sources.tables import read_table
 
 
@@ -23,13 +22,11 @@ def resolve_now(now: _dt.datetime | None) -> _dt.datetime:
 
 def write_then_return(spark: SparkSession, job: str, df: DataFrame,
                       writer: Callable[[DataFrame, str], None], out_dir: str | None = None) -> DataFrame:
-    """Write ``df`` with ``writer`` to a new folder of this run and return it.
+    """Write ``df`` with ``writer`` to a new folder of this run and return its rows.
 
-    The result is persisted (memory, spilling to disk) before the write, so a
-    caller that also reads the rows does not run the job twice.  A lost
-    executor only means those blocks are recomputed from the plan.
+    The rows are stored as a table first, so that the job runs once, leaves
+    nothing in the executors' memory and survives their loss.
     """
-    path = out_dir or run_dir(spark, job)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    writer(kept, path)
+    kept = stored(df, job)
+    writer(kept, out_dir or run_dir(spark, job))
     return kept

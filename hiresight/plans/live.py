@@ -1,30 +1,35 @@
 """Live jobs: the feed and locations topics followed as streams.
 
 Each job starts its queries over the topic records, processes what is
-available (``availableNow``) and returns the resulting table.  Pass a
-``trigger`` such as ``{"processingTime": "1 second"}`` and do not wait to run
-them continuously; pass ``work_dir`` to resume an earlier run from its
-checkpoints.  On a cluster with the Kafka connector, build the record stream
-with ``hiresight.sources.stream_records(kafka_options=...)`` instead of the
-table files.
+available (``availableNow``) and returns the resulting table.  With a
+``trigger`` such as ``{"processingTime": "1 second"}`` it follows the topic
+until its queries are stopped (``spark.streams.active``), and then returns.
+Pass ``work_dir`` to resume an earlier run from its checkpoints, and
+``records`` to follow another stream than the table files, for example
+``hiresight.sources.stream_records(spark, kafka_options=...)``.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from hiresight.operators import feed
 from hiresight.plans.batch import LOCATION_SOURCES
 from hiresight.plans.feed import FEED_POSTINGS_SQL
-from hiresight.runtime import run_dir
+from hiresight.runtime import run_dir, stored
 from hiresight.schemas import (
     BROKER_RECORD_SCHEMA,
     LIVE_LOCATION_COUNTS_SCHEMA,
     SERVING_POSTINGS_SCHEMA,
 )
-from hiresight.sinks.keyed import KeyedTable
+from hiresight.sinks import fs
+from hiresight.sinks.files import sink_text
+from hiresight.sinks.keyed import CountTable, KeyedTable
 from hiresight.sources.streams import stream_table
 from hiresight.sources.tables import read_table
 from hiresight.streaming import feed_streams, location_streams, word_streams
@@ -37,10 +42,21 @@ LINES_SCHEMA = T.StructType([
 ])
 
 
-def _records(spark: SparkSession, base_dir: str, topic_table: str, max_files: int | None = None) -> DataFrame:
+def _records(spark: SparkSession, base_dir: str, topic_table: str, max_files: int | None,
+             records: DataFrame | None) -> DataFrame:
+    if records is not None:
+        return records
     return stream_table(spark, base_dir, topic_table, BROKER_RECORD_SCHEMA, max_files)
 
 
+def _until_written(spark: SparkSession, path: str, queries: list[StreamingQuery], trigger: dict | None) -> None:
+    """Wait for the queries, or for the first files of one that keeps running."""
+    if trigger is None:
+        finish(queries)
+    while not fs.exists(spark, f"{path}/_spark_metadata") and all(q.isActive for q in queries):
+        time.sleep(0.2)
+
+
 def _dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
     return work_dir or run_dir(spark, job)
 
@@ -48,128 +64,144 @@ def _dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
 # ---------------------------------------------------------------- feed archive and routes
 
 def feed_archive_fanout(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, *, records: DataFrame | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Archive feed postings as JSON lines and publish titles, locations and
     sectors; returns the archive."""
     d = _dir(spark, "feed_archive_fanout", work_dir)
     routes = {f: f"{d}/topics/{f}" for f in ("title", "location", "sector")}
-    queries = feed_streams.feed_archive_fanout(_records(spark, base_dir, "feed_messages", max_files),
+    queries = feed_streams.feed_archive_fanout(_records(spark, base_dir, "feed_messages", max_files, records),
                                                f"{d}/archive", routes, f"{d}/checkpoints", trigger)
-    if trigger is None:
-        finish(queries)
+    finish(queries)
     return spark.read.schema(feed_streams.ARCHIVE_SCHEMA).json(f"{d}/archive")
 
 
 def live_insights_view(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None, *, records: DataFrame | None = None,
+                       trigger: dict | None = None) -> DataFrame:
     """The postings archive followed one file per trigger, six columns."""
     d = _dir(spark, "live_insights_view", work_dir)
     archive = f"{d}/archive"
-    finish(feed_streams.feed_archive_fanout(_records(spark, base_dir, "feed_messages", max_files), archive, {},
-                                            f"{d}/checkpoints/fanout"))
+    archiving = feed_streams.feed_archive_fanout(_records(spark, base_dir, "feed_messages", max_files, records), archive, {},
+                                                f"{d}/checkpoints/fanout", trigger)
+    _until_written(spark, archive, archiving, trigger)
     view = feed_streams.live_insights(spark, archive, max_files_per_trigger=1)
-    finish([start(view.writeStream.format("parquet").option("path", f"{d}/view"), f"{d}/checkpoints/view")])
+    viewing = start(view.writeStream.format("parquet").option("path", f"{d}/view"), f"{d}/checkpoints/view", trigger)
+    finish([*archiving, viewing])
     return spark.read.parquet(f"{d}/view").select(*feed_streams.INSIGHT_FIELDS)
 
 
 def distinct_titles_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, *, records: DataFrame | None = None,
+                           trigger: dict | None = None) -> DataFrame:
     """Each feed title the first time it appears, appended to a text folder."""
     d = _dir(spark, "distinct_titles_stream", work_dir)
     titles = feed_streams.distinct_values_stream(
-        feed_streams.feed_titles(_records(spark, base_dir, "feed_messages", max_files)), "title", "title")
-    finish([feed_streams.sink_text_stream(titles, "title", f"{d}/titles", f"{d}/checkpoint")])
+        feed_streams.feed_titles(_records(spark, base_dir, "feed_messages", max_files, records)), "title", "title")
+    finish([feed_streams.sink_text_stream(titles, "title", f"{d}/titles", f"{d}/checkpoint", trigger)])
     return spark.read.text(f"{d}/titles").select(F.col("value").alias("title"))
 
 
 def distinct_industries_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                               max_files: int | None = None) -> DataFrame:
+                               max_files: int | None = None, *, records: DataFrame | None = None,
+                               trigger: dict | None = None) -> DataFrame:
     """Each feed sector value the first time it appears, appended to a text folder."""
     d = _dir(spark, "distinct_industries_stream", work_dir)
-    postings = feed.parse_postings(_records(spark, base_dir, "feed_messages", max_files), keep=(), fields=["sector"])
+    postings = feed.parse_postings(_records(spark, base_dir, "feed_messages", max_files, records), keep=(), fields=["sector"])
     sectors = feed_streams.distinct_values_stream(postings, "sector", "industry")
-    finish([feed_streams.sink_text_stream(sectors, "industry", f"{d}/industries", f"{d}/checkpoint")])
+    finish([feed_streams.sink_text_stream(sectors, "industry", f"{d}/industries", f"{d}/checkpoint", trigger)])
     return spark.read.text(f"{d}/industries").select(F.col("value").alias("industry"))
 
 
 def feed_serving_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, *, records: DataFrame | None = None,
+                        trigger: dict | None = None, writer: feed_streams.BatchWriter | None = None) -> DataFrame:
     """Upsert lower-cased feed postings into the postings serving table, seeded
-    from its stored rows, and publish the lower-cased locations."""
+    from its stored rows, and publish the lower-cased locations.
+
+    With ``writer``, a function of (rows, batch id), the latest posting of
+    every key goes to another keyed store instead; the table then keeps its
+    stored rows."""
     d = _dir(spark, "feed_serving_upsert", work_dir)
     table = KeyedTable(spark, f"{d}/serving_postings", SERVING_POSTINGS_SCHEMA, ["joburl"])
     table.seed(read_table(spark, base_dir, "serving_postings"))
-    records = _records(spark, base_dir, "feed_messages", max_files)
-    upsert = feed_streams.upsert_serving_postings(records, table, f"{d}/checkpoints/upsert")
+    records = _records(spark, base_dir, "feed_messages", max_files, records)
+    upsert = feed_streams.upsert_serving_postings(records, writer or table, f"{d}/checkpoints/upsert", trigger)
     locations = feed_streams.publish(feed_streams.serving_rows(records), "location",
-                                     f"{d}/topics/location", f"{d}/checkpoints/locations")
+                                     f"{d}/topics/location", f"{d}/checkpoints/locations", trigger)
     finish([upsert, locations])
     return table.current()
 
 
 def feed_hourly_volume(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None, *, records: DataFrame | None = None,
+                       trigger: dict | None = None) -> DataFrame:
     """Postings and records per hour of broker time, late records revising
     their own hour."""
     d = _dir(spark, "feed_hourly_volume", work_dir)
     schema = T.StructType([T.StructField("hour_start", T.TimestampType()),
                            T.StructField("postings", T.LongType()), T.StructField("records", T.LongType())])
     table = KeyedTable(spark, f"{d}/hourly", schema, ["hour_start"])
-    hourly = feed_streams.hourly_volume_stream(_records(spark, base_dir, "feed_messages", max_files))
+    hourly = feed_streams.hourly_volume_stream(_records(spark, base_dir, "feed_messages", max_files, records))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, version=batch_id + 1)
 
-    finish([start(hourly.writeStream.outputMode("update").foreachBatch(write_batch), f"{d}/checkpoint")])
+    finish([start(hourly.writeStream.outputMode("update").foreachBatch(write_batch), f"{d}/checkpoint", trigger)])
     return table.current()
 
 
 def _latest_group_job(spark: SparkSession, base_dir: str, work_dir: str | None, job: str,
-                      field: str, resolve: bool, max_files: int | None = None) -> DataFrame:
+                      field: str, resolve: bool, max_files: int | None, records: DataFrame | None,
+                      trigger: dict | None) -> DataFrame:
     d = _dir(spark, job, work_dir)
     jobs_schema = T.StructType([T.StructField("job", T.StringType()), T.StructField("grp", T.StringType())])
     counts_schema = T.StructType([T.StructField(field, T.StringType()), T.StructField("jobs", T.LongType())])
     jobs = KeyedTable(spark, f"{d}/jobs", jobs_schema, ["job"])
-    counts = KeyedTable(spark, f"{d}/counts", counts_schema, [field])
-    finish([feed_streams.latest_group_counts(_records(spark, base_dir, "feed_messages", max_files), field,
-                                             jobs, counts, f"{d}/checkpoint", resolve=resolve)])
+    counts = CountTable(spark, f"{d}/counts", counts_schema)
+    finish([feed_streams.latest_group_counts(_records(spark, base_dir, "feed_messages", max_files, records), field,
+                                             jobs, counts, f"{d}/checkpoint", resolve, trigger)])
     return counts.current()
 
 
 def live_company_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, *, records: DataFrame | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Distinct jobs per company name of each job's latest posting."""
-    return _latest_group_job(spark, base_dir, work_dir, "live_company_counts", "companyName", True, max_files)
+    return _latest_group_job(spark, base_dir, work_dir, "live_company_counts", "companyName", True, max_files, records, trigger)
 
 
 def live_sector_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None, *, records: DataFrame | None = None,
+                       trigger: dict | None = None) -> DataFrame:
     """Distinct jobs per sector of each job's latest posting."""
-    return _latest_group_job(spark, base_dir, work_dir, "live_sector_counts", "sector", False, max_files)
+    return _latest_group_job(spark, base_dir, work_dir, "live_sector_counts", "sector", False, max_files, records, trigger)
 
 
 def approx_live_distinct_titles(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                                max_files: int | None = None) -> DataFrame:
+                                max_files: int | None = None, *, records: DataFrame | None = None,
+                                trigger: dict | None = None) -> DataFrame:
     """Running estimate of distinct feed titles, kept as one mergeable sketch."""
     d = _dir(spark, "approx_live_distinct_titles", work_dir)
     schema = T.StructType([T.StructField("sketch", T.BinaryType()),
                            T.StructField("approx_titles", T.DoubleType())])
     table = KeyedTable(spark, f"{d}/estimate", schema, [])
-    titles = feed_streams.feed_titles(_records(spark, base_dir, "feed_messages", max_files))
-    finish([feed_streams.approx_distinct_titles(titles, table, f"{d}/checkpoint")])
+    titles = feed_streams.feed_titles(_records(spark, base_dir, "feed_messages", max_files, records))
+    finish([feed_streams.approx_distinct_titles(titles, table, f"{d}/checkpoint", trigger=trigger)])
     return table.current().select("approx_titles")
 
 
 # ---------------------------------------------------------------- locations topic
 
 def live_location_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None, *, records: DataFrame | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """Running mention counts per location from the locations topic, kept in
     a live table apart from the batch counts."""
     d = _dir(spark, "live_location_counts", work_dir)
     table = KeyedTable(spark, f"{d}/live_locations", LIVE_LOCATION_COUNTS_SCHEMA, ["location"])
-    finish([location_streams.upsert_location_counts(_records(spark, base_dir, "location_messages", max_files),
-                                                    table, f"{d}/checkpoint")])
+    finish([location_streams.upsert_location_counts(_records(spark, base_dir, "location_messages", max_files, records),
+                                                    table, f"{d}/checkpoint", trigger)])
     return table.current()
 
 
@@ -184,45 +216,59 @@ def known_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_locations_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
-    """Streamed locations not yet in the batch list, each emitted once to
-    their own text folder."""
+                         max_files: int | None = None, *, records: DataFrame | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """Streamed locations not yet in the batch list, each emitted once.
+
+    The exact values are kept as a table; a text folder of their own holds
+    them one per line, with line breaks turned into spaces."""
     d = _dir(spark, "new_locations_stream", work_dir)
-    known = known_locations(spark, base_dir)
-    fresh = location_streams.new_locations(_records(spark, base_dir, "location_messages", max_files), known)
-    finish([feed_streams.sink_text_stream(fresh, "location", f"{d}/new_locations", f"{d}/checkpoint")])
-    return spark.read.text(f"{d}/new_locations").select(F.col("value").alias("location"))
+    known = stored(known_locations(spark, base_dir), "known-locations")
+    fresh = location_streams.new_locations(_records(spark, base_dir, "location_messages", max_files, records), known)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table = f"{d}/new_locations/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(table)
+        sink_text(spark.read.schema(batch.schema).parquet(table), f"{d}/new_locations_text/batch_id={batch_id}",
+                  "location", "overwrite")
+
+    finish([start(fresh.writeStream.foreachBatch(write_batch), f"{d}/checkpoint", trigger)])
+    return spark.read.schema("location string, batch_id long").parquet(f"{d}/new_locations").select("location")
 
 
 # ---------------------------------------------------------------- line streams
 
 def stream_word_count(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, *, records: DataFrame | None = None,
+                      trigger: dict | None = None) -> DataFrame:
     """Cumulative word count over the export lines followed as a stream; the
     complete table is committed after every micro-batch."""
     d = _dir(spark, "stream_word_count", work_dir)
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
     table = KeyedTable(spark, f"{d}/counts", schema, ["word"])
-    lines = stream_table(spark, base_dir, "posting_lines", LINES_SCHEMA, max_files)
-    finish([word_streams.write_complete_table(word_streams.cumulative_word_count(lines), table, f"{d}/checkpoint")])
+    lines = records if records is not None else stream_table(spark, base_dir, "posting_lines", LINES_SCHEMA, max_files)
+    finish([word_streams.write_complete_table(word_streams.cumulative_word_count(lines), table, f"{d}/checkpoint",
+                                              trigger)])
     return table.current()
 
 
 def micro_batch_word_count(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, *, records: DataFrame | None = None,
+                           trigger: dict | None = None) -> DataFrame:
     """Word counts within each micro-batch of the export lines followed as a
     stream, with no state between batches."""
     d = _dir(spark, "micro_batch_word_count", work_dir)
-    lines = stream_table(spark, base_dir, "posting_lines", LINES_SCHEMA, max_files)
+    lines = records if records is not None else stream_table(spark, base_dir, "posting_lines", LINES_SCHEMA, max_files)
     finish([word_streams.micro_batch_word_counts(lines, f"{d}/counts", f"{d}/checkpoint",
-                                                 trigger={"availableNow": True})])
+                                                 trigger=trigger or {"availableNow": True})])
     return spark.read.parquet(f"{d}/counts").select(F.col("batch_id").cast("bigint"), "word", "count")
 
 
 # ---------------------------------------------------------------- the live flow
 
 def live_feed_flow(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                   max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, *, records: DataFrame | None = None,
+                   location_records: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """The live flow end to end: feed to the postings serving table, the
     lower-cased locations published to the locations topic, and live location
     counts kept over that topic.  Every query has its own checkpoint under
@@ -230,22 +276,21 @@ def live_feed_flow(spark: SparkSession, base_dir: str, work_dir: str | None = No
     d = _dir(spark, "live_feed_flow", work_dir)
     table = KeyedTable(spark, f"{d}/serving_postings", SERVING_POSTINGS_SCHEMA, ["joburl"])
     table.seed(read_table(spark, base_dir, "serving_postings"))
-    records = _records(spark, base_dir, "feed_messages", max_files)
+    records = _records(spark, base_dir, "feed_messages", max_files, records)
     topic = f"{d}/topics/locations"
-    finish([
-        feed_streams.upsert_serving_postings(records, table, f"{d}/checkpoints/serving"),
-        feed_streams.publish(feed_streams.serving_rows(records), "location", topic, f"{d}/checkpoints/publish"),
-    ])
+    queries = [
+        feed_streams.upsert_serving_postings(records, table, f"{d}/checkpoints/serving", trigger),
+        feed_streams.publish(feed_streams.serving_rows(records), "location", topic, f"{d}/checkpoints/publish", trigger),
+    ]
+    _until_written(spark, topic, queries, trigger)
     published = spark.readStream.schema(feed_streams.TOPIC_SCHEMA).parquet(topic)
-    external = _records(spark, base_dir, "location_messages", max_files).select(F.col("value").cast("string").alias("value"))
-    messages = published.unionByName(external)
+    external = _records(spark, base_dir, "location_messages", max_files, location_records)
+    messages = published.unionByName(external.select(F.col("value").cast("string").alias("value")))
     live = KeyedTable(spark, f"{d}/live_locations", LIVE_LOCATION_COUNTS_SCHEMA, ["location"])
-    finish([location_streams.upsert_location_counts(messages, live, f"{d}/checkpoints/live_locations")])
-    postings = table.current().agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("serving_postings").alias("table"), "n")
-    locations = live.current().agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("live_locations").alias("table"), "n")
-    return postings.unionByName(locations).withColumnRenamed("n", "rows")
+    finish([*queries, location_streams.upsert_location_counts(messages, live, f"{d}/checkpoints/live_locations", trigger)])
+    sizes = [t.current().agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"))
+             for name, t in (("serving_postings", table), ("live_locations", live))]
+    return sizes[0].unionByName(sizes[1])
 
 
 # ---------------------------------------------------------------- reference SQL

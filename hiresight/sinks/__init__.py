@@ -7,9 +7,9 @@ from hiresight.sinks.files import (
     sink_kv_text,
     sink_text,
 )
-from hiresight.sinks.keyed import KeyedTable, upsert_rows
+from hiresight.sinks.keyed import CountTable, KeyedTable
 
 __all__ = [
-    "KeyedTable", "sink_console", "sink_csv", "sink_json_lines", "sink_kv_text",
-    "sink_text", "upsert_rows",
+    "CountTable", "KeyedTable", "sink_console", "sink_csv", "sink_json_lines", "sink_kv_text",
+    "sink_text",
 ]

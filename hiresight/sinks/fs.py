@@ -54,9 +54,3 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         return reader.readLine()
     finally:
         reader.close()
-
-
-def delete_dir(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process wrote earlier in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    fs.delete(p, True)

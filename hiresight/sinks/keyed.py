@@ -1,25 +1,16 @@
-"""Keyed serving tables with upsert semantics.
-
-A serving store such as Cassandra keeps one row per primary key, and a write
-replaces the stored values of that key.  ``upsert_rows`` is that merge as a
-pure DataFrame function; ``KeyedTable`` keeps the result as numbered Parquet
-versions so that a job never overwrites the folder it is reading, and a
-replayed micro-batch whose version is already complete is skipped.
-
-When the writer passes an order, every stored row keeps it in a hidden
-``_rank`` column, so a late, older version of a key arriving in a later
-micro-batch never replaces a newer one.
-
-Each version is a full rewrite of the table.  That suits tables up to a few
-hundred million keys; beyond that, write through a keyed store connector or a
-table format with ``MERGE``.  A table removes the older versions it wrote
-itself in the same run, keeping the newest two, so a long-running stream
-does not pile up copies; versions from earlier runs are left alone.
+"""Keyed serving tables that grow by what each write changes.
+
+Every write adds a folder that holds its own rows only, numbered by version
+(for a stream, by micro-batch).  Reading merges the folders: per key the row
+of the highest order wins, or for counts the sum of all changes.  ``fold``
+merges the folders so far into one, so that readers need fewer of them.
+Nothing is deleted or overwritten: a reader keeps its rows for as long as it
+likes, and a replayed version is written once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,126 +18,128 @@ from pyspark.sql import types as T
 
 from hiresight.sinks import fs
 
-RANK = "_rank"
-_VERSION_PREFIX = "version="
 
+class _Folders:
+    """Numbered folders of rows; a ``base`` replaces all before it."""
 
-def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
-                order: Sequence[Column] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-    """Merge ``incoming`` into ``stored``, one row per key.
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    A key present in ``incoming`` takes all values of its winning row: the
-    incoming row with the largest ``order`` (so a newer null replaces an older
-    value), unless ``stored`` keeps a ``_rank`` that is larger still.  Stored
-    keys that are not incoming keep their row.  Null and empty keys are never
-    written.  The merge is one aggregation keyed by ``keys``: ``max_by`` keeps
-    one candidate per key and task before the shuffle, so a hot key costs one
-    row per task.  With an order the result carries ``_rank``.
-    """
-    cols = list(columns or [c for c in stored.columns if c != RANK])
-    order = list(order or [])
-    new_rank = F.struct(F.lit(1).alias("side"), *[o.alias(f"o{i}") for i, o in enumerate(order)])
-    rank_type = incoming.select(new_rank.alias("r")).schema["r"].dataType
-    if RANK in stored.columns:
-        old_rank = F.struct(*[F.col(f"{RANK}.{f.name}").cast(f.dataType).alias(f.name)
-                              for f in rank_type.fields])
-    else:
-        old_rank = F.struct(F.lit(0).alias("side"), *[
-            F.lit(None).cast(f.dataType).alias(f.name) for f in rank_type.fields[1:]])
-    old = stored.select(F.struct(*cols).alias("_row"), old_rank.alias("_r"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-    new = incoming.select(F.struct(*cols).alias("_row"), new_rank.alias("_r"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-    both = old.unionByName(new)
-    for i, _ in enumerate(keys):
-        k = F.col(f"_k{i}")
-        both = both.where(k.isNotNull() & (k.cast("string") != ""))
-    merged = both.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(
-        F.max_by(F.struct("_row", "_r"), "_r").alias("_w"))
-    out = merged.select("_w._row.*", F.col("_w._r").alias(RANK))
-    return out if order else out.drop(RANK)
-
-
-def add_counts(stored: DataFrame, deltas: DataFrame, key: str, value: str) -> DataFrame:
-    """Add signed ``deltas`` to stored counts per key (null is a key of its
-    own) and drop keys whose count falls to zero."""
-    both = stored.select(key, value).unionByName(deltas.select(key, value))
-    summed = both.groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
-    return summed.where(F.col(value) != 0)
-
-
-class KeyedTable:
-    """A keyed table stored as numbered Parquet versions under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 keep: int = 2):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        # Versions written by this object; only these are ever removed, and
-        # the newest ``keep`` of them stay for readers and replays.
-        self.keep = max(2, keep)
-        self._written: list[int] = []
-
-    def committed_versions(self) -> list[int]:
-        out = []
+    def committed(self) -> dict[int, str]:
+        """The complete folders by version."""
+        found = {}
         for name in fs.list_subdirs(self.spark, self.path):
-            if name.startswith(_VERSION_PREFIX) and fs.exists(
-                    self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[len(_VERSION_PREFIX):]))
-        return sorted(out)
-
-    def latest_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{_VERSION_PREFIX}{version:012d}"
-
-    def stored(self, version: int | None = None) -> DataFrame | None:
-        """A complete version (the newest by default) with any hidden
-        columns, or None when the table has none."""
-        version = self.latest_version() if version is None else version
-        if version is None:
+            kind, _, version = name.partition("=")
+            if kind in ("base", "rows") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                found[int(version), kind] = name
+        return {version: name for (version, _), name in sorted(found.items(), key=lambda x: (x[0][0], x[0][1] == "base"))}
+
+    def write(self, rows: DataFrame, version: int | None, kind: str = "rows") -> int:
+        """Add a folder, unless that version is already there."""
+        done = self.committed()
+        version = max(done, default=-1) + 1 if version is None else version
+        if version not in done:
+            rows.write.mode("overwrite").parquet(f"{self.path}/{kind}={version:012d}")
+        return version
+
+    def rebase(self, rows: DataFrame) -> None:
+        """Let ``rows``, the merge of all folders, stand for them under the last one's version."""
+        version = max(self.committed())
+        if not self.committed()[version].startswith("base="):
+            rows.write.mode("overwrite").parquet(f"{self.path}/base={version:012d}")
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The rows of the last base and of all folders after it."""
+        names = [n for v, n in self.committed().items() if before is None or v < before]
+        if not names:
             return None
-        return self.spark.read.parquet(self._version_path(version))
+        last_base = max((i for i, n in enumerate(names) if n.startswith("base=")), default=0)
+        schema = self.spark.read.parquet(f"{self.path}/{names[-1]}").schema
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{n}" for n in names[last_base:]])
 
-    def current(self) -> DataFrame:
-        """The newest complete version, as the table's schema; empty if none."""
-        stored = self.stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        return stored.select(*self.schema.names)
+    def none(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+
+class KeyedTable(_Folders):
+    """One row per key.  Upserts never write null and empty keys."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        for key in self.keys:
+            rows = rows.where(F.col(key).isNotNull() & (F.col(key).cast("string") != ""))
+        return rows
+
+    def _winners(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The row of the highest ``_order`` per key; one candidate per key and task is shuffled."""
+        if not self.keys:
+            return rows.select(*columns)
+        best = F.max_by(F.struct(*columns), "_order").alias("_row")
+        return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in self.keys]).agg(best).select("_row.*")
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from stored rows, once; later calls change nothing."""
-        if self.latest_version() is None:
-            self.commit(rows.select(*self.schema.names), 0)
+        if not self.committed():
+            self.write(self._named(rows).select(*self.schema.names, F.lit(0).alias("_version")), 0, "base")
 
-    def upsert(self, incoming: DataFrame, order: Sequence[Column] | None = None,
-               version: int | None = None) -> int:
-        """Merge ``incoming`` into the stored rows and commit a new version."""
-        return self.apply(lambda stored: upsert_rows(stored, incoming, self.keys, order,
-                                                     columns=self.schema.names), version)
+    def upsert(self, incoming: DataFrame, order: Sequence[Column] = (), version: int | None = None) -> int:
+        """Write the winning row of every incoming key as one new version.
 
-    def apply(self, merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
-        """Commit ``merge(stored rows)`` as a new version.
-
-        Pass ``version`` (for example derived from a micro-batch id) to make a
-        replay idempotent: if that version is already complete nothing is
-        written again.  Returns the committed version.
+        With ``order`` the highest row of a key stands, however late it comes;
+        without, the latest version's.  Returns the version.
         """
-        versions = self.committed_versions()
-        if version is not None and version in versions:
-            return version
-        target = version if version is not None else (versions[-1] + 1 if versions else 0)
-        stored = self.stored(versions[-1]) if versions else None
-        if stored is None:
-            stored = self.spark.createDataFrame([], self.schema)
-        self.commit(merge(stored), target)
-        return target
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        self._written.append(version)
-        while len(self._written) > self.keep:
-            fs.delete_dir(self.spark, self._version_path(self._written.pop(0)))
+        version = max(self.committed(), default=-1) + 1 if version is None else version
+        rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]) if order else F.lit(0)
+        rows = self._named(incoming).withColumn("_order", rank).withColumn("_version", F.lit(version))
+        kept = [*self.schema.names, "_version", *(["_order"] if order else [])]
+        return self.write(self._winners(rows, kept), version)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> int:
+        """Write the complete table as one new version."""
+        return self.write(rows.select(*self.schema.names, F.lit(version or 0).alias("_version")), version, "base")
+
+    def _merged(self, before: int | None = None) -> DataFrame | None:
+        rows = self.read(before)
+        if rows is None:
+            return None
+        kept = [c for c in rows.columns if c.startswith("_")]  # _version, and _order where one was given
+        rows = rows.select(*self.schema.names, F.struct(*kept).alias("_kept"), F.struct(*sorted(kept)).alias("_order"))
+        return self._winners(rows, [*self.schema.names, "_kept"]).select(*self.schema.names, "_kept.*")
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before a version; empty if nothing is stored."""
+        merged = self._merged(before)
+        return self.none() if merged is None else merged.select(*self.schema.names)
+
+    def fold(self) -> None:
+        """Write the merged rows as one folder that later reads start from."""
+        merged = self._merged()
+        if merged is not None:
+            self.rebase(merged)
+
+
+class CountTable(_Folders):
+    """A count per key, kept as changes that are added up on reading.
+
+    ``schema`` has the key and the count; null is a key of its own, and keys
+    whose count is 0 are not there.
+    """
+
+    def add(self, changes: DataFrame, version: int | None = None) -> int:
+        return self.write(self._summed(changes), version)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        key, count = self.schema.names
+        return rows.groupBy(key).agg(F.sum(count).cast("bigint").alias(count)).where(F.col(count) != 0)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        rows = self.read(before)
+        return self.none() if rows is None else self._summed(rows)
+
+    def fold(self) -> None:
+        """Write the sums as one folder that later reads start from."""
+        if self.committed():
+            self.rebase(self.current())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,7 @@ from hiresight.functions.parse import utc_hour
 from hiresight.operators import feed
 from hiresight.operators.sketches import distinct_sketch, merge_sketches
 from hiresight.schemas import KEPT_FIELDS, SERVING_POSTINGS_SCHEMA
-from hiresight.sinks.keyed import KeyedTable
+from hiresight.sinks.keyed import CountTable, KeyedTable
 from hiresight.sources.streams import stream_json_files
 from hiresight.streaming.runner import start
 
@@ -84,7 +86,10 @@ def serving_rows(records: DataFrame) -> DataFrame:
     return lowered.withColumn("joburl", feed.job_key("joburl"))
 
 
-def upsert_serving_postings(records: DataFrame, table: KeyedTable, checkpoint: str,
+BatchWriter = Callable[[DataFrame, int], None]
+
+
+def upsert_serving_postings(records: DataFrame, store: KeyedTable | BatchWriter, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Upsert every micro-batch into the keyed postings table.
 
@@ -92,27 +97,31 @@ def upsert_serving_postings(records: DataFrame, table: KeyedTable, checkpoint: s
     record timestamp, partition, offset and array position; ``added_at`` is
     the processing time of the micro-batch that wrote the row.  Version
     ``batch_id + 1`` is written once, so a replayed batch changes nothing.
+    ``store`` may also be a function of (rows, batch id) that writes the
+    latest posting of every key, with its recency columns, to another store.
     """
     rows = serving_rows(records)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("added_at", F.current_timestamp())
-        order = [F.col(c) for c in feed.RECENCY]
-        table.upsert(stamped, order=order, version=batch_id + 1)
+        if isinstance(store, KeyedTable):
+            store.upsert(stamped, [F.col(c) for c in feed.RECENCY], batch_id + 1)
+        else:
+            latest = F.max_by(F.struct(*stamped.columns), F.struct(*feed.RECENCY)).alias("w")
+            store(stamped.where(F.col("joburl").isNotNull()).groupBy(F.col("joburl").alias("_k")).agg(latest).select("w.*"), batch_id)
 
     return start(rows.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-def latest_group_counts(records: DataFrame, group_field: str, jobs: KeyedTable, counts: KeyedTable,
+def latest_group_counts(records: DataFrame, group_field: str, jobs: KeyedTable, counts: CountTable,
                         checkpoint: str, resolve: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Keep, per value of ``group_field``, the number of distinct jobs whose
     latest posting carries it.
 
-    Every micro-batch first reduces its postings to the latest one per job
-    (partial aggregation before the shuffle), upserts those into the keyed
-    job table by recency, so re-deliveries and older re-scrapes never win,
-    and commits the per-group counts of the job table.  All of it runs in the
-    JVM; both tables are versioned by micro-batch, so a replay is harmless.
+    Every micro-batch writes the latest posting of its own jobs, and for
+    those that are new or changed group a change of +1 and -1.  What it writes
+    follows the size of the batch; both tables are versioned by micro-batch,
+    so a replay is harmless.
     """
     postings = feed.parse_postings(records, fields=["jobUrl", group_field])
     if resolve:
@@ -122,13 +131,12 @@ def latest_group_counts(records: DataFrame, group_field: str, jobs: KeyedTable,
     ).where(F.col("job").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rank = F.struct(*feed.RECENCY)
-        latest = batch.groupBy("job").agg(F.max_by(F.struct("grp", *feed.RECENCY), rank).alias("w"))
-        latest = latest.select("job", "w.grp", *[F.col(f"w.{c}").alias(c) for c in feed.RECENCY])
-        jobs.upsert(latest, order=[F.col(c) for c in feed.RECENCY], version=batch_id + 1)
-        totals = (jobs.current().groupBy(F.col("grp").alias(group_field))
-                  .agg(F.count(F.lit(1)).alias("jobs")))
-        counts.apply(lambda _stored: totals, version=batch_id + 1)
+        version = batch_id + 1
+        jobs.upsert(batch, [F.col(c) for c in feed.RECENCY], version)
+        touched = batch.select("job").distinct()
+        now = jobs.current(version + 1).join(touched, "job", "left_semi").select("job", "grp", F.lit(1).alias("n"))
+        before = jobs.current(version).join(touched, "job", "left_semi").select("job", "grp", F.lit(-1).alias("n"))
+        counts.add(now.unionByName(before).select(F.col("grp").alias(group_field), F.col("n").alias("jobs")), version)
 
     return start(keyed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
@@ -141,8 +149,8 @@ def hourly_volume_stream(records: DataFrame) -> DataFrame:
     whichever partition, revises its own hour.  The state is one row per hour
     (under 9,000 a year), so it stays small whatever the volume.
     """
-    envelope = F.from_json(F.col("value").cast("string"), feed.envelope_schema(["jobUrl"]))
-    per_record = records.select("timestamp", F.coalesce(F.size(envelope), F.lit(-1)).alias("n"))
+    postings = feed.message_postings(F.col("value"), ["jobUrl"])
+    per_record = records.select("timestamp", F.coalesce(F.size(postings), F.lit(-1)).alias("n"))
     per_record = per_record.where(F.col("n") > 0)
     return (per_record.groupBy(utc_hour("timestamp").alias("hour_start"))
             .agg(F.sum("n").cast("bigint").alias("postings"), F.count(F.lit(1)).alias("records")))
@@ -163,11 +171,10 @@ def approx_distinct_titles(titles: DataFrame, table: KeyedTable, checkpoint: str
     sketch however many titles arrive, and a replayed batch changes nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            merged = merge_sketches(stored.select("sketch").unionByName(distinct_sketch(batch, "title", lg_k)))
-            return merged.select("sketch", F.hll_sketch_estimate("sketch").cast("double").alias("approx_titles"))
-
-        table.apply(merge, version=batch_id + 1)
+        before = table.current(batch_id + 1).select("sketch")
+        merged = merge_sketches(before.unionByName(distinct_sketch(batch, "title", lg_k)))
+        estimate = F.hll_sketch_estimate("sketch").cast("double").alias("approx_titles")
+        table.replace(merged.select("sketch", estimate), batch_id + 1)
 
     return start(titles.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 

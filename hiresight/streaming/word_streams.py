@@ -23,7 +23,7 @@ def write_complete_table(counts: DataFrame, table: KeyedTable, checkpoint: str,
     """After every micro-batch, commit the complete table as a new version."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(lambda _stored: batch, version=batch_id + 1)
+        table.replace(batch, batch_id + 1)
 
     return start(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, trigger)
 

@@ -162,8 +162,7 @@ def test_audit_quarantine_and_latest_snapshot_are_written(spark, odd, scratch):
     latest = feed_jobs.feed_latest_postings(spark, odd, out_dir=snap)
     table = spark.read.parquet(snap)
     assert table.columns == ["joburl", "versions", "last_seen", "posting"]
-    flat = table.select("joburl", "versions", "last_seen", "posting.*")
-    assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, latest.collect()), key=str)
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, latest.collect()), key=str)
 
 
 def test_export_lines_writes_accepted_and_quarantine(spark, odd, scratch):

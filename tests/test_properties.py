@@ -3,6 +3,7 @@ the same rules on generated strings.  Each test sends a whole generated
 batch through one Spark query."""
 
 import json
+import tempfile
 import re
 
 from hypothesis import given, settings
@@ -70,7 +71,7 @@ ROWS = st.lists(st.tuples(KEYS, VALUES, st.integers(min_value=0, max_value=5)),
 def test_upsert_matches_python(spark, stored_rows, incoming_rows):
     from pyspark.sql import functions as F
 
-    from hiresight.sinks.keyed import upsert_rows
+    from hiresight.sinks.keyed import KeyedTable
 
     schema = "k string, v string, t int"
     stored = {}
@@ -87,8 +88,12 @@ def test_upsert_matches_python(spark, stored_rows, incoming_rows):
     for k, v, t in sorted(ties.values(), key=lambda r: r[2]):
         if k:
             expected[k] = (k, v, t)
-    got = upsert_rows(stored_df, incoming_df, ["k"], [F.col("t")]).drop("_rank").collect()
-    assert sorted(map(tuple, got)) == sorted(expected.values())
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="hiresight-test-"), stored_df.schema, ["k"])
+    table.seed(stored_df)
+    half = incoming_df.where("t % 2 = 0")
+    table.upsert(incoming_df.subtract(half), [F.col("t")])
+    table.upsert(half, [F.col("t")])
+    assert sorted(map(tuple, table.current().collect())) == sorted(expected.values())
 
 
 FIELD_VALUES = st.one_of(st.none(), st.just(""), st.text(alphabet="aZü é\\\"\n", max_size=6),
@@ -99,6 +104,8 @@ MESSAGE = st.one_of(
     st.just("[]"), st.just("[null]"), st.just("not json"), st.just('[{"title": "cut'),
     POSTING.map(json.dumps),
     st.lists(st.one_of(st.none(), POSTING), min_size=1, max_size=4).map(json.dumps),
+    st.lists(st.one_of(POSTING, st.integers(0, 9), st.just("text"), st.just([{"title": "deep"}])), max_size=4).map(json.dumps),
+    st.sampled_from(['[{"title": "a"}] more', '{"title": "a"}{"title": "b"}', '{"title": "a"},{"title": "b"}', "3", '"text"', "[1]]", "null"]),
 )
 
 
@@ -114,7 +121,7 @@ def python_postings(messages):
             continue
         items = [value] if isinstance(value, dict) else value if isinstance(value, list) else []
         for position, item in enumerate(items):
-            item = item or {}
+            item = item if isinstance(item, dict) else {}
             row = []
             for f in fields:
                 v = item.get(f)
@@ -214,10 +221,7 @@ def test_message_audit_matches_python_json(spark, messages):
         except ValueError:
             return "invalid", 0
         if isinstance(value, list):
-            if not value:
-                return "empty", 0
-            ok = all(v is None or isinstance(v, dict) for v in value)
-            return ("array", len(value)) if ok else ("invalid", 0)
+            return ("array", len(value)) if value else ("empty", 0)
         if isinstance(value, dict):
             return "object", 1
         return "invalid", 0

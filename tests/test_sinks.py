@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from hiresight.plans import batch
 from hiresight.schemas import LOCATION_COUNTS_SCHEMA
 from hiresight.sinks.files import sink_csv
-from hiresight.sinks.keyed import KeyedTable, upsert_rows
+from hiresight.sinks.keyed import CountTable, KeyedTable
 from hiresight.sources.files import scan_csv, scan_csv_layouts
 
 T0 = dt.datetime(2026, 1, 1)
 
 
-def test_upsert_replaces_and_keeps(spark):
-    stored = spark.createDataFrame([("a", 5, T0), ("b", 1, T0)], LOCATION_COUNTS_SCHEMA)
-    incoming = spark.createDataFrame([("a", 2, T0), (None, 9, T0), ("", 3, T0)], LOCATION_COUNTS_SCHEMA)
-    out = sorted((r[0], r[1]) for r in upsert_rows(stored, incoming, ["location"]).collect())
-    assert out == [("a", 2), ("b", 1)]
+def test_upsert_replaces_and_keeps(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), LOCATION_COUNTS_SCHEMA, ["location"])
+    assert table.current().count() == 0
+    table.seed(spark.createDataFrame([("a", 5, T0), ("b", 1, T0)], LOCATION_COUNTS_SCHEMA))
+    table.upsert(spark.createDataFrame([("a", 2, T0), (None, 9, T0), ("", 3, T0)], LOCATION_COUNTS_SCHEMA))
+    assert sorted((r[0], r[1]) for r in table.current().collect()) == [("a", 2), ("b", 1)]
 
 
 def test_upsert_order_and_late_rows(spark, scratch):
@@ -125,17 +126,41 @@ def test_keyword_serving_keeps_words_not_counted(spark, sf0001, sf001, scratch):
         assert (n, created) == ((counted[w], later) if w in counted else (first[w], now))
 
 
-def test_keyed_table_keeps_two_of_its_own_versions(spark, scratch):
-    schema = spark.createDataFrame([], "k string, v bigint").schema
-    path = os.path.join(scratch, "kt")
-    earlier = KeyedTable(spark, path, schema, ["k"])
-    earlier.seed(spark.createDataFrame([("a", 0)], schema))
-    table = KeyedTable(spark, path, schema, ["k"])
-    for i in range(1, 6):
-        table.upsert(spark.createDataFrame([("a", i), (f"k{i}", i)], schema), version=i)
-    assert table.committed_versions() == [0, 4, 5]
-    assert sorted(map(tuple, table.current().collect())) == [("a", 5)] + [(f"k{i}", i) for i in range(1, 6)]
-
+def test_writes_follow_the_batch_and_readers_keep_their_rows(spark, scratch):
+    path, schema = os.path.join(scratch, "keyed"), "k string, v bigint"
+    table = KeyedTable(spark, path, spark.createDataFrame([], schema).schema, ["k"])
+    table.seed(spark.range(5000).select(F.col("id").cast("string").alias("k"), F.lit(0).cast("bigint").alias("v")))
+    held = table.current()
+    for i in range(1, 13):
+        table.upsert(spark.createDataFrame([("7", i), (f"new{i}", i)], schema), version=i)
+        if i == 6:
+            table.fold()
+    assert held.count() == 5000 and held.where("v != 0").count() == 0
+    now = {r[0]: r[1] for r in table.current().collect()}
+    assert len(now) == 5012 and now["7"] == 12 and now["new3"] == 3
+    assert {r[0]: r[1] for r in table.current(before=4).collect()}["7"] == 3
+    written = [spark.read.parquet(f"{path}/{name}").count() for name in sorted(os.listdir(path)) if name.startswith("rows=")]
+    assert written == [2] * 12
+
+
+def test_fold_keeps_the_order_of_late_rows(spark, scratch):
+    schema = "k string, v string, ts bigint"
+    table = KeyedTable(spark, os.path.join(scratch, "t"), spark.createDataFrame([], schema).schema, ["k"])
+    table.upsert(spark.createDataFrame([("a", "new", 9)], schema), [F.col("ts")], 1)
+    table.fold()
+    table.upsert(spark.createDataFrame([("a", "late", 3), ("b", "x", 1)], schema), [F.col("ts")], 2)
+    assert sorted(table.current().collect()) == [("a", "new", 9), ("b", "x", 1)]
+
+
+def test_counts_add_up_changes(spark, scratch):
+    schema = "k string, n bigint"
+    table = CountTable(spark, os.path.join(scratch, "counts"), spark.createDataFrame([], schema).schema)
+    assert table.current().count() == 0
+    table.add(spark.createDataFrame([("a", 2), (None, 1), ("b", 1)], schema), 1)
+    table.add(spark.createDataFrame([("a", 50)], schema), 1)  # a replay
+    table.fold()
+    table.add(spark.createDataFrame([("b", -1), ("a", 1)], schema), 2)
+    assert sorted(map(tuple, table.current().collect()), key=str) == [("a", 3), (None, 1)]
 
 def test_run_folders_are_new_and_under_the_work_root(spark):
     from hiresight.runtime import run_dir, work_root

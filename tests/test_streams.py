@@ -3,15 +3,20 @@ micro-batch split, and a restarted job resumes without losing or repeating
 anything.  Topic tables are staged as several files, followed one file per
 trigger, and the job is stopped and restarted half way."""
 
+import json
 import os
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hiresight.functions.text import replace_newlines
 from hiresight.operators import feed
 from hiresight.plans import live
-from hiresight.sinks.keyed import upsert_rows
+from hiresight.schemas import BROKER_RECORD_SCHEMA
 from hiresight.streaming.location_streams import location_mentions
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -24,7 +29,7 @@ def stage(spark, source_dir, target_dir, table, upto, order_cols=("partition", "
     src = spark.read.parquet(os.path.join(source_dir, f"{table}.parquet"))
     n = src.count()
     ranked = src.withColumn("_i", F.row_number().over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(*order_cols)) - 1)
+        Window.orderBy(*order_cols)) - 1)
     out = os.path.join(target_dir, f"{table}.parquet")
     done = len([f for f in os.listdir(out) if f.endswith(".parquet")]) if os.path.exists(out) else 0
     for c in range(done, upto):
@@ -54,6 +59,25 @@ def batch_postings(spark, base):
     return feed.parse_postings(spark.read.parquet(os.path.join(base, "feed_messages.parquet")))
 
 
+def plain_postings(spark, base):
+    """(recency, posting) of every feed posting, read with Python's json."""
+    out = []
+    for r in spark.read.parquet(os.path.join(base, "feed_messages.parquet")).collect():
+        try:
+            value = json.loads(bytes(r["value"] or b""))
+        except ValueError:
+            continue
+        items = value if isinstance(value, list) else [value] if isinstance(value, dict) else []
+        out += [((r["timestamp"], r["partition"], r["offset"], i), item or {}) for i, item in enumerate(items)]
+    return out
+
+
+def unescape(text):
+    """Resolve the escapes that a JSON string may hold."""
+    escape = r'\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w|\\u[0-9a-fA-F]{4}|\\[nrtbf"\\]'
+    return text and re.sub(escape, lambda m: json.loads(f'"{m[0]}"'), text)
+
+
 def test_distinct_titles_resume(spark, staged, sf001, scratch):
     out = run_twice(spark, staged, sf001, scratch, "distinct_titles_stream")
     rows = rows_of_spark(out)
@@ -77,7 +101,7 @@ def test_live_company_counts_resume(spark, staged, sf001, scratch):
     rows = rows_of_spark(run_twice(spark, staged, sf001, scratch, "live_company_counts"))
     postings = feed.resolve_posting_escapes(batch_postings(spark, sf001))
     latest = feed.latest_postings(postings)
-    expected = latest.groupBy("companyName").agg(F.count(F.lit(1)).alias("jobs"))
+    expected = latest.groupBy("posting.companyName").agg(F.count(F.lit(1)).alias("jobs"))
     assert_same_rows(rows, rows_of_spark(expected))
     total_jobs = latest.count()
     assert sum(r[1] for r in rows) == total_jobs
@@ -113,19 +137,44 @@ def test_live_location_counts_resume(spark, staged, sf001, scratch):
 
 def test_feed_serving_upsert_resume(spark, staged, sf001, scratch):
     out = run_twice(spark, staged, sf001, scratch, "feed_serving_upsert")
-    cols = [c for c in out.columns if c != "added_at"]
-    stored = spark.read.parquet(os.path.join(sf001, "serving_postings.parquet"))
-    from hiresight.streaming.feed_streams import serving_rows
-    incoming = serving_rows(spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")))
-    expected = upsert_rows(stored, incoming.withColumn("added_at", F.current_timestamp()), ["joburl"],
-                           [F.col(c) for c in feed.RECENCY], columns=stored.columns)
-    assert_same_rows(rows_of_spark(out.select(*cols)), rows_of_spark(expected.select(*cols)))
+    columns = [c for c in out.columns if c != "added_at"]
+    expected = {r["joburl"]: tuple(r[c] for c in columns)
+                for r in spark.read.parquet(os.path.join(sf001, "serving_postings.parquet")).collect()}
+    for _, posting in sorted(plain_postings(spark, sf001), key=lambda p: p[0]):
+        lowered = {k.lower(): v and v.lower() for k, v in posting.items()}
+        row = tuple(unescape(lowered.get(c)) if c in ("title", "companyname", "location", "description") else lowered.get(c)
+                    for c in columns)
+        if lowered.get("joburl"):
+            expected[lowered["joburl"]] = row
+    assert_same_rows(rows_of_spark(out.select(*columns)), list(expected.values()))
 
 
 def test_archive_fanout_resume(spark, staged, sf001, scratch):
     out = run_twice(spark, staged, sf001, scratch, "feed_archive_fanout")
-    expected = feed.kept_fields(feed.resolve_posting_escapes(batch_postings(spark, sf001)))
-    assert_same_rows(rows_of_spark(out), rows_of_spark(expected))
+    expected = [tuple(unescape(p.get(c)) if c in ("title", "companyName", "location", "description") else p.get(c)
+                      for c in out.columns) for _, p in plain_postings(spark, sf001)]
+    assert_same_rows(rows_of_spark(out), expected)
+
+
+def test_a_job_follows_its_records_until_stopped(spark, staged, sf001, scratch):
+    stage(spark, sf001, staged, "feed_messages", 3)
+    records = spark.readStream.schema(BROKER_RECORD_SCHEMA).option("maxFilesPerTrigger", "1").parquet(
+        os.path.join(staged, "feed_messages.parquet"))
+    written = []
+
+    def keep(rows, batch_id):
+        written.extend(r["joburl"] for r in rows.collect())
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live.feed_serving_upsert, spark, sf001, scratch, records=records,
+                          trigger={"processingTime": "1 second"}, writer=keep)
+        deadline = time.monotonic() + 90
+        while not written and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        assert written and not job.done()
+        for query in spark.streams.active:
+            query.stop()
+        assert job.result(60).count() == spark.read.parquet(os.path.join(sf001, "serving_postings.parquet")).count()
 
 
 def test_approx_live_titles_within_two_percent(spark, staged, sf001, scratch):
