@@ -4,9 +4,9 @@ Connected components by iterated minimum-label propagation over the
 name-link graph, with pointer jumping (a name takes its label's label), so
 the number of rounds grows with the logarithm of the longest chain rather
 than its length.  Every round is a few joins and two aggregations with
-partial aggregation, and the lineage is cut with a reliable checkpoint every
-few rounds, so the job survives lost executors; only one number per round
-(how many labels changed) reaches the driver.
+partial aggregation, and its labels are written as a table, so the job
+survives lost executors; only one number per round (how many labels changed)
+reaches the driver.  The rounds end when nothing changes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiresight.runtime import ensure_checkpoint_dir
+from hiresight.runtime import stored
 
 
 def alias_edges(postings: DataFrame) -> DataFrame:
@@ -27,14 +27,11 @@ def alias_edges(postings: DataFrame) -> DataFrame:
                        & F.col("link").isNotNull() & (F.col("link") != "")).distinct()
 
 
-def connected_names(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def connected_names(edges: DataFrame) -> DataFrame:
     """Label every name with the smallest name of its component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("name").distinct().withColumn("label", F.col("name"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
+    edges = stored(edges, "alias-edges")
+    labels, changed = edges.select("name").distinct().withColumn("label", F.col("name")), True
+    while changed:
         link_labels = (edges.join(labels, "name").groupBy("link")
                        .agg(F.min("label").alias("label")))
         proposed = (edges.join(link_labels, "link").groupBy("name")
@@ -47,14 +44,9 @@ def connected_names(edges: DataFrame, max_rounds: int = 100, checkpoint_every: i
         updated = (stepped.join(hops, "new", "left")
                    .select("name", F.least("new", F.coalesce("hop", "new")).alias("label"),
                            (F.least("new", F.coalesce("hop", "new")) < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where("_changed").count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
+        updated = stored(updated, "alias-labels")
+        changed = not updated.where("_changed").isEmpty()
         labels = updated.select("name", "label")
-        if changed == 0:
-            break
     return labels
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hiresight.functions.text import split_on_space, split_on_whitespace
+from hiresight.schemas import SKILL_COLUMNS, SKILL_SPELLINGS
 
 _WORD_TYPES = (T.StringType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 
@@ -106,8 +107,11 @@ def positional_field_counts(lines: DataFrame, index: int = 2, more_than: int = 3
     return picked.groupBy("field").agg(F.count(F.lit(1)).alias("count"))
 
 
-def skill_keywords_by_month(texts: DataFrame, column: str = "text", month: str = "month") -> DataFrame:
-    """Lower-cased skill tokens counted per month; rows without a month form
-    one group of their own."""
-    tokens = texts.select(month, F.explode(F.regexp_extract_all(F.lower(F.col(column)), F.lit(SKILL_TOKEN), 0)).alias("skill"))
-    return tokens.groupBy(month, "skill").agg(F.count(F.lit(1)).alias("count"))
+def known_skills_by_month(texts: DataFrame, column: str = "text", month: str = "month") -> DataFrame:
+    """Mentions of each flagged skill per month, under any of its spellings;
+    rows without a month form one group of their own."""
+    text = F.regexp_replace(F.lower(F.col(column)), r"\bpower\s+bi\b", "powerbi")
+    names = F.create_map(*[F.lit(x) for s in SKILL_COLUMNS for w in SKILL_SPELLINGS.get(s, [s]) for x in (w, s)])
+    tokens = texts.select(month, F.explode(F.regexp_extract_all(text, F.lit(SKILL_TOKEN), 0)).alias("token"))
+    known = tokens.select(month, F.try_element_at(names, "token").alias("skill")).where("skill is not null")
+    return known.groupBy(month, "skill").agg(F.count(F.lit(1)).alias("count"))

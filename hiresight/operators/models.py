@@ -8,13 +8,11 @@ are reproducible and do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     FeatureHasher,
     HashingTF,
     Normalizer,
@@ -24,10 +22,12 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.operators.salary import yearly_salary_value
+from hiresight.runtime import stored
+
 
 def holdout_split(id_col: str | Column, test_percent: int = 20) -> Column:
     """``test`` for about ``test_percent`` percent of ids, ``train`` otherwise."""
@@ -35,14 +35,16 @@ def holdout_split(id_col: str | Column, test_percent: int = 20) -> Column:
     return F.when(F.pmod(F.xxhash64(c), F.lit(100)) < test_percent, "test").otherwise("train")
 
 
-def _text_features(input_col: str, prefix: str, num_features: int) -> list:
-    return [
-        RegexTokenizer(inputCol=input_col, outputCol=f"{prefix}_tokens", pattern=r"[^\p{L}\p{N}+#]+",
-                       toLowercase=True),
-        StopWordsRemover(inputCol=f"{prefix}_tokens", outputCol=f"{prefix}_terms"),
-        HashingTF(inputCol=f"{prefix}_terms", outputCol=f"{prefix}_tf", numFeatures=num_features),
-        IDF(inputCol=f"{prefix}_tf", outputCol=f"{prefix}_tfidf", minDocFreq=2),
-    ]
+def _counted_terms(docs: DataFrame, columns: list[str], num_features: int) -> DataFrame:
+    """Store ``docs`` with the hashed term counts of each text column in place
+    of the text, so that fitting and scoring split no text again."""
+    for c in columns:
+        for stage in (RegexTokenizer(inputCol=c, outputCol="_tokens", pattern=r"[^\p{L}\p{N}+#]+", toLowercase=True),
+                      StopWordsRemover(inputCol="_tokens", outputCol="_terms"),
+                      HashingTF(inputCol="_terms", outputCol=f"{c}_tf", numFeatures=num_features)):
+            docs = stage.transform(docs)
+        docs = docs.drop(c, "_tokens", "_terms")
+    return stored(docs, "model-terms")
 
 
 def remote_label(flag: str | Column = "remote_allowed") -> Column:
@@ -66,11 +68,10 @@ def remote_flag_model(postings: DataFrame, num_features: int = 1 << 16, reg_para
         F.concat_ws(" ", "title", "description").alias("text"),
         remote_label().alias("label"),
     )
-    # The pipeline reads its input once per fitted stage and again to score,
-    # so the prepared rows are kept (spilling to disk) rather than re-derived.
-    docs = docs.withColumn("split", F.when(F.col("label").isNull(), "unlabeled")
-                           .otherwise(holdout_split("job_id"))).persist(StorageLevel.MEMORY_AND_DISK)
-    stages = _text_features("text", "text", num_features) + [
+    docs = docs.withColumn("split", F.when(F.col("label").isNull(), "unlabeled").otherwise(holdout_split("job_id")))
+    docs = _counted_terms(docs, ["text"], num_features)
+    stages = [
+        IDF(inputCol="text_tf", outputCol="text_tfidf"),
         LogisticRegression(featuresCol="text_tfidf", labelCol="label", maxIter=max_iter, regParam=reg_param,
                            tol=1e-4)]
     train = docs.where(F.col("split") == "train")
@@ -86,8 +87,9 @@ def remote_flag_model(postings: DataFrame, num_features: int = 1 << 16, reg_para
 def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_param: float = 0.5,
                           max_iter: int = 30) -> DataFrame:
     """Train a linear model of log yearly salary on title, location,
-    experience level and skills of postings with usable salaries, and score
-    every posting.
+    experience level, currency and skills of postings with a salary above 0,
+    and score every posting.  A robust loss keeps misread salaries, however
+    large or small, from pulling the fit.
 
     Returns ``job_id, split, yearly_salary, predicted_salary``.
     """
@@ -97,18 +99,22 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
         F.coalesce("skills_desc", F.lit("")).alias("skills"),
         F.coalesce("location", F.lit("unknown")).alias("location"),
         F.coalesce("formatted_experience_level", F.lit("unknown")).alias("level"),
+        F.coalesce("currency", F.lit("unknown")).alias("currency"),
         yearly_salary_value().alias("yearly_salary"),
     )
-    usable = (F.col("yearly_salary") >= 1000) & (F.col("yearly_salary") <= 5_000_000)
+    usable = F.col("yearly_salary") > 0
     docs = docs.withColumn("split", F.when(usable, holdout_split("job_id")).otherwise("unlabeled"))
     docs = docs.withColumn("label", F.when(usable, F.log(F.col("yearly_salary"))))
-    stages = (_text_features("title", "title", num_features) + _text_features("skills", "skills", num_features) + [
+    docs = _counted_terms(docs, ["title", "skills"], num_features)
+    stages = [
+        IDF(inputCol="title_tf", outputCol="title_tfidf"),
+        IDF(inputCol="skills_tf", outputCol="skills_tfidf"),
         # Categories are hashed, so no vocabulary of locations is gathered on the driver.
-        FeatureHasher(inputCols=["location", "level"], outputCol="categories", numFeatures=1 << 14),
+        FeatureHasher(inputCols=["location", "level", "currency"], outputCol="categories", numFeatures=1 << 14),
         VectorAssembler(inputCols=["title_tfidf", "skills_tfidf", "categories"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
-                         elasticNetParam=0.0, tol=1e-4),
-    ])
+                         elasticNetParam=0.0, tol=1e-4, loss="huber"),
+    ]
     train = docs.where(F.col("split") == "train")
     if train.isEmpty():
         return docs.select("job_id", "split", "yearly_salary", F.lit(None).cast("double").alias("predicted_salary"))
@@ -116,38 +122,38 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
     return scored.select("job_id", "split", "yearly_salary", F.exp("prediction").alias("predicted_salary"))
 
 
-def topic_clusters(docs: DataFrame, k: int = 8, vocab_size: int = 1 << 15, max_iter: int = 15,
+def topic_clusters(docs: DataFrame, k: int = 8, num_features: int = 1 << 15, max_iter: int = 15,
                    seed: int = 7, top_terms: int = 5) -> DataFrame:
     """Cluster texts by k-means over normalised TF-IDF vectors.
 
     ``docs`` has ``source, posting_id, text``; returns ``source, posting_id,
-    cluster, cluster_size, top_terms``.  The vocabulary is the ``vocab_size``
-    most frequent terms (counted in a distributed pass; only that bounded
-    list reaches the driver), so each cluster can be named by the heaviest
-    terms of its centre.  k-means refines the centres over several passes of
-    the data; every pass is one distributed aggregation of the points.
+    cluster, cluster_size, top_terms``.  Terms are hashed, so none is left out
+    and no vocabulary is gathered.  Each cluster is named by the terms of its
+    own texts that weigh most against all texts.  k-means refines the centres
+    over several passes of the data; every pass is one distributed aggregation.
     """
+    usable = docs.where(F.length("text") > 0).withColumn("words", F.array_distinct(
+        F.split(F.lower("text"), r"[^\p{L}\p{N}+#]+")))
+    usable = _counted_terms(usable, ["text"], num_features)
+    if usable.isEmpty():
+        return docs.sparkSession.createDataFrame(
+            [], "source string, posting_id string, cluster int, cluster_size bigint, top_terms array<string>")
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}+#]+", toLowercase=True),
-        StopWordsRemover(inputCol="tokens", outputCol="terms"),
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=2.0),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+        IDF(inputCol="text_tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, maxIter=max_iter, seed=seed),
     ]
-    usable = docs.where(F.col("text").isNotNull() & (F.length("text") > 0))
-    if usable.isEmpty():
-        return docs.sparkSession.createDataFrame(
-            [], "source string, posting_id string, cluster int, cluster_size bigint, top_terms array<string>")
-    model = Pipeline(stages=stages).fit(usable)
-    vocabulary = model.stages[2].vocabulary
-    names = []
-    for c, centre in enumerate(model.stages[-1].clusterCenters()):
-        heaviest = sorted(range(len(centre)), key=lambda i: -centre[i])[:top_terms]
-        names.append((c, [vocabulary[i] for i in heaviest if centre[i] > 0]))
-    spark = docs.sparkSession
-    labels = spark.createDataFrame(names, "cluster int, top_terms array<string>")
-    out = model.transform(usable).select("source", "posting_id", F.col("cluster").cast("int"))
+    out = stored(Pipeline(stages=stages).fit(usable).transform(usable).select(
+        "source", "posting_id", "words", F.col("cluster").cast("int")), "clusters")
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (out.join(sizes, "cluster").join(labels, "cluster", "left")
+    stop = StopWordsRemover.loadDefaultStopWords("english")
+    terms = out.select("cluster", F.explode("words").alias("term")).where((F.col("term") != "") & ~F.col("term").isin(stop))
+    terms = stored(terms.groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("n")), "cluster-terms")
+    everywhere = terms.groupBy("term").agg(F.sum("n").alias("all"))
+    weight = F.col("n") * F.log(F.lit(out.count() + 1.0) / F.col("all"))
+    heaviest = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
+    names = (terms.join(everywhere, "term").withColumn("weight", weight)
+             .withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= top_terms)
+             .groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("top_terms")))
+    return (out.join(sizes, "cluster").join(names, "cluster", "left")
             .select("source", "posting_id", "cluster", "cluster_size", "top_terms"))

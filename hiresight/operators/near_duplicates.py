@@ -14,16 +14,17 @@ probability 1 - (1 - 0.8^5)^12 > 0.99, and higher similarities more often.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiresight.runtime import stored
+
 SHINGLE_WORDS = 5
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = SHINGLE_WORDS) -> DataFrame:
-    """``id, shingles``: the distinct runs of ``k`` consecutive lower-cased
-    words of each text with at least ``k`` words.
+    """``id, shingles``: the distinct 64-bit hashes of the runs of ``k``
+    consecutive lower-cased words of each text with at least ``k`` words.
 
     The runs are built by zipping ``k`` shifted slices of the word array, so
     the work is linear in the text length.  (A lambda that indexes the word
@@ -34,13 +35,13 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = SHINGLE_W
     runs = F.greatest(F.size("w") - k + 1, F.lit(0))
     shifted = [F.slice("w", j + 1, runs).alias(f"s{j}") for j in range(k)]
     shingles = F.array_distinct(F.transform(
-        F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[f"s{j}"] for j in range(k)])))
+        F.arrays_zip(*shifted), lambda z: F.xxhash64(*[z[f"s{j}"] for j in range(k)])))
     return with_words.select("id", shingles.alias("shingles"))
 
 
 def minhash_signatures(sets: DataFrame, num_hashes: int) -> DataFrame:
     """``id, sig``: ``num_hashes`` MinHash values per shingle set."""
-    exploded = sets.select("id", F.explode("shingles").alias("s")).select("id", F.xxhash64("s").alias("h"))
+    exploded = sets.select("id", F.explode("shingles").alias("h"))
     mins = [F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}") for i in range(num_hashes)]
     sig = exploded.groupBy("id").agg(*mins)
     return sig.select("id", F.array(*[f"m{i}" for i in range(num_hashes)]).alias("sig"))
@@ -74,15 +75,13 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str = "job_id", text_col: str
     distinct set.  Representative pairs are then expanded to their members,
     and members of one set pair with each other at similarity 1.
     """
-    sets = shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col)
+    # Each set feeds the signatures and the verification, so it is built once.
+    sets = stored(shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col), "shingle-sets")
     # Identical texts give identical arrays; two independent hashes of the
     # array (96 bits) name the set without shuffling the arrays themselves.
     keyed = sets.select("id", "shingles", F.xxhash64("shingles").alias("k1"), F.hash("shingles").alias("k2"))
     rep_of = keyed.groupBy("k1", "k2").agg(F.min("id").alias("rep"))
-    # Each set feeds the signatures and the verification, so the keyed sets
-    # are built once and kept (spilling to disk when memory is short).
-    members = (keyed.join(rep_of, ["k1", "k2"]).select("id", "rep", "shingles")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    members = stored(keyed.join(rep_of, ["k1", "k2"]).select("id", "rep", "shingles"), "shingle-members")
     reps = members.where(F.col("id") == F.col("rep")).select("id", "shingles")
 
     candidates = _candidate_pairs(minhash_signatures(reps, bands * rows), bands, rows)

@@ -97,16 +97,16 @@ def yearly_salary_value() -> Column:
 
 
 def salary_by_experience_level(postings: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Yearly salary per experience level (null is a group) over postings
-    with a usable figure: postings, mean and approximate quartiles.  The
+    """Yearly salary per experience level and currency (null is a group) over
+    postings with a usable figure: postings, mean and approximate quartiles.  The
     quartiles come from mergeable quantile summaries, so no level's salaries
     are gathered in one place."""
-    yearly = postings.select("formatted_experience_level", yearly_salary_value().alias("y"))
+    yearly = postings.select("formatted_experience_level", "currency", yearly_salary_value().alias("y"))
     usable = yearly.where(F.col("y").isNotNull())
-    out = usable.groupBy("formatted_experience_level").agg(
+    out = usable.groupBy("formatted_experience_level", "currency").agg(
         F.count(F.lit(1)).alias("postings"),
         F.avg("y").alias("avg_yearly"),
         F.percentile_approx("y", [0.25, 0.5, 0.75], accuracy).alias("q"),
     )
-    return out.select("formatted_experience_level", "postings", "avg_yearly",
+    return out.select("formatted_experience_level", "currency", "postings", "avg_yearly",
                       F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("p75"))

@@ -45,12 +45,12 @@ def approx_quantiles(values: DataFrame, column: str, quantiles: Sequence[float]
     return out.select(F.col("p.q").alias("q"), F.col("p.value").alias(column))
 
 
-def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words with their counts as doubles.
+def top_words(words: DataFrame, k: int = 20, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` most frequent values of ``word`` and their counts, estimated.
 
-    The counts come from one pass of partial (map-side) and final hash
-    aggregation, which spills rather than growing without bound, so the
-    reported counts carry no error at all; the top-k keeps ``k`` rows per task.
+    One pass keeps at most ``tracked`` words per task, whose sketches merge.
+    A count is off by at most 3.5 / ``tracked`` of all words: with 100,000
+    tracked that is under 1 % of any word that makes up 0.35 % of the text.
     """
-    top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
-    return top.select("word", F.col("count").cast("double").alias("approx_count"))
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")).select(F.explode("top").alias("t"))
+    return top.select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("approx_count"))

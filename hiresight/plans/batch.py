@@ -359,7 +359,7 @@ def sponsored_share_by_domain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skill_demand_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Skill tokens of the free-text skill fields per month of listing: the
+    """Mentions of the known skills in free-text skill fields per month of listing: the
     UTC month of ``listed_time`` for main postings, ``Year`` and ``Month`` for
     online announcements (no month when they do not name a valid one)."""
     main = read_table(spark, base_dir, "job_postings").select(
@@ -368,13 +368,13 @@ def skill_demand_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("Month").between(1, 12) & F.col("Year").between(1, 9999),
                F.make_date("Year", "Month", F.lit(1))).alias("month"),
         F.col("RequiredQual").alias("text"))
-    return keywords.skill_keywords_by_month(main.unionByName(online))
+    return keywords.known_skills_by_month(main.unionByName(online))
 
 
 def salary_by_experience_level(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Yearly salary (pay period normalised) per experience level: postings,
-    mean and approximate quartiles."""
-    cols = ["formatted_experience_level", "max_salary", "med_salary", "min_salary", "pay_period"]
+    """Yearly salary (pay period normalised) per experience level and currency:
+    postings, mean and approximate quartiles."""
+    cols = ["formatted_experience_level", "currency", "max_salary", "med_salary", "min_salary", "pay_period"]
     return salary.salary_by_experience_level(read_table(spark, base_dir, "job_postings").select(*cols))
 
 
@@ -396,7 +396,7 @@ def approx_salary_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_keywords(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The twenty most frequent words over all layouts, in one pass."""
-    return top_words(keywords.keyword_counts_all(_layouts(spark, base_dir)), k)
+    return top_words(keywords.all_layout_words(_layouts(spark, base_dir)), k)
 
 
 def export_lines_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -666,6 +666,13 @@ WITH texts AS (
   SELECT CASE WHEN "Month" BETWEEN 1 AND 12 AND "Year" BETWEEN 1 AND 9999 THEN make_date("Year", "Month", 1) END,
          "RequiredQual" FROM online_jobs)
 SELECT month, skill, count(*) AS count FROM (
-  SELECT month, unnest(regexp_extract_all(lower(t), '[\p{L}\p{N}+#]+(?:\.[\p{L}\p{N}]+)*')) AS skill FROM texts)
+  SELECT month, CASE token WHEN 'c++' THEN 'cpp' WHEN 'powerbi' THEN 'power_bi' WHEN 'node.js' THEN 'nodejs'
+                           WHEN 'react.js' THEN 'reactjs' ELSE token END AS skill
+  FROM (SELECT month, unnest(regexp_extract_all(regexp_replace(lower(t), '\bpower\s+bi\b', 'powerbi', 'g'),
+                                                '[\p{L}\p{N}+#]+(?:\.[\p{L}\p{N}]+)*')) AS token FROM texts)
+  WHERE token NOT IN ('cpp', 'power_bi'))
+WHERE skill IN ('python', 'cpp', 'java', 'hadoop', 'scala', 'flask', 'pandas', 'spark', 'numpy', 'php', 'sql', 'mysql', 'css',
+  'mongodb', 'nltk', 'tensorflow', 'linux', 'ruby', 'javascript', 'django', 'react', 'reactjs', 'ai', 'ui', 'tableau',
+  'nodejs', 'excel', 'power_bi', 'selenium', 'html', 'ml')
 GROUP BY month, skill
 """

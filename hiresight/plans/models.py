@@ -22,7 +22,7 @@ def salary_estimate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     level and skills; every posting scored."""
     postings = read_table(spark, base_dir, "job_postings").select(
         "job_id", "title", "location", "formatted_experience_level", "skills_desc",
-        "max_salary", "med_salary", "min_salary", "pay_period")
+        "max_salary", "med_salary", "min_salary", "pay_period", "currency")
     return models.salary_estimate_model(postings)
 
 

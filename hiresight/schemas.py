@@ -48,6 +48,11 @@ SKILL_COLUMNS = [
     "excel", "power_bi", "selenium", "html", "ml",
 ]
 
+# How texts spell the skills whose column names differ from it.
+SKILL_SPELLINGS = {
+    "cpp": ["c++"], "power_bi": ["powerbi"], "nodejs": ["node.js", "nodejs"], "reactjs": ["react.js", "reactjs"],
+}
+
 # Keyed serving tables: postings by job URL, batch location counts, words.
 SERVING_POSTINGS_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in (

@@ -11,7 +11,7 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from hiresight.operators import feed
+from hiresight.operators import feed, sketches
 from hiresight.operators.aliases import alias_groups
 from hiresight.operators.export_lines import parse_export_lines
 from hiresight.operators.models import remote_flag_model, salary_estimate_model
@@ -184,6 +184,24 @@ def test_approx_top_keywords_match_exact(spark, sf001):
     assert [(r[0], r[1]) for r in approx] == [(r[1], float(r[2])) for r in exact]
 
 
+def test_approx_top_words_stay_in_their_bound(spark):
+    # Made-up words: three frequent ones among many more rare ones than are tracked.
+    words = spark.range(60_000).select(F.when(F.col("id") % 10 < 6, F.concat(F.lit("top"), (F.col("id") % 3).cast("string")))
+                                       .otherwise(F.col("id").cast("string")).alias("word"))
+    exact = dict(words.groupBy("word").count().orderBy(F.desc("count")).limit(3).collect())
+    got = dict(sketches.top_words(words, 3, 2048).collect())
+    assert set(got) == set(exact) and all(abs(got[w] - n) <= 3.5 / 2048 * 60_000 for w, n in exact.items())
+
+
+def test_rescrape_changes_counts_a_missing_salary(spark):
+    # Made-up scrapes of one job whose salary appears later, and of one that stays as it is.
+    rows = [("http://x/1", "Cook", None, 1), ("HTTP://X/1", "Cook", "$10", 2), ("http://x/2", "Cook", None, 1), ("http://x/2", "Cook", None, 2)]
+    df = spark.createDataFrame(rows, "jobUrl string, title string, salary string, offset bigint").selectExpr(
+        "*", "timestamp_seconds(offset) AS timestamp", "0 AS partition", "0 AS position")
+    got = feed.rescrape_changes(df).collect()
+    assert [(r["joburl"], r["salaries"], r["first_salary"], r["latest_salary"]) for r in got] == [("http://x/1", 2, None, "$10")]
+
+
 def _made_up_postings(spark, n=600, seed=3):
     # Made-up postings with a planted signal: remote jobs say so, seniority sets pay.
     rnd = random.Random(seed)
@@ -196,10 +214,13 @@ def _made_up_postings(spark, n=600, seed=3):
         desc = words + (" fully remote work from home" if is_remote else " on site in the office")
         pay = (150000 if senior else 50000) * (1 + rnd.uniform(-0.05, 0.05))
         rows.append((i, title, desc, "1.0" if is_remote else "0.0", f"{pay:.1f}", None, f"{pay:.1f}",
-                     "YEARLY", "Oslo", "Mid-Senior level" if senior else "Entry level", "python sql"))
+                     "YEARLY", "Oslo", "Mid-Senior level" if senior else "Entry level", "python sql", "EUR"))
+    for i in range(5):  # misread salaries, which must not bend the fit
+        rows.append((n + i, "Senior Nurse", "care", "0.0", "900000000.0", None, "900000000.0", "YEARLY",
+                     "Oslo", "Entry level", "python sql", "EUR"))
     schema = ("job_id bigint, title string, description string, remote_allowed string, max_salary string, "
               "med_salary string, min_salary string, pay_period string, location string, "
-              "formatted_experience_level string, skills_desc string")
+              "formatted_experience_level string, skills_desc string, currency string")
     return spark.createDataFrame(rows, schema)
 
 
@@ -212,7 +233,7 @@ def test_remote_model_held_out_accuracy(spark):
 
 def test_salary_model_held_out_error(spark):
     scored = salary_estimate_model(_made_up_postings(spark), reg_param=0.01)
-    test = scored.where("split = 'test'")
+    test = scored.where("split = 'test' and yearly_salary < 1e6")
     err = test.select(F.avg(F.abs(F.col("predicted_salary") / F.col("yearly_salary") - 1))).collect()[0][0]
     assert test.count() > 50 and err < 0.15
 

@@ -99,7 +99,7 @@ def test_batch_report_writes_each_job(spark, sf001, scratch):
 
 def test_salary_by_experience_level_brute_force(spark, odd):
     table = pq.read_table(os.path.join(odd, "job_postings.parquet"), columns=[
-        "formatted_experience_level", "max_salary", "med_salary", "min_salary", "pay_period"]).to_pylist()
+        "formatted_experience_level", "currency", "max_salary", "med_salary", "min_salary", "pay_period"]).to_pylist()
     plain = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$")
     factor = {"HOURLY": 2080.0, "WEEKLY": 52.0, "BIWEEKLY": 26.0, "MONTHLY": 12.0, "YEARLY": 1.0}
 
@@ -112,8 +112,8 @@ def test_salary_by_experience_level_brute_force(spark, odd):
         base = med if med is not None else ((mx + mn) / 2 if mx is not None and mn is not None else None)
         f = factor.get(r["pay_period"])
         if base is not None and f is not None:
-            groups[r["formatted_experience_level"]].append(base * f)
-    got = {r[0]: r for r in batch.salary_by_experience_level(spark, odd).collect()}
+            groups[r["formatted_experience_level"], r["currency"]].append(base * f)
+    got = {(r[0], r[1]): r[1:] for r in batch.salary_by_experience_level(spark, odd).collect()}
     assert set(got) == set(groups)
     for level, values in groups.items():
         _, n, mean, p25, p50, p75 = got[level]
