@@ -115,3 +115,28 @@ def known_skills_by_month(texts: DataFrame, column: str = "text", month: str = "
     tokens = texts.select(month, F.explode(F.regexp_extract_all(text, F.lit(SKILL_TOKEN), 0)).alias("token"))
     known = tokens.select(month, F.try_element_at(names, "token").alias("skill")).where("skill is not null")
     return known.groupBy(month, "skill").agg(F.count(F.lit(1)).alias("count"))
+
+
+def distinctive_words(postings: DataFrame, top: int = 10) -> DataFrame:
+    """The words that set the descriptions of a title apart.
+
+    ``postings`` has ``title, description``, one row per posting.  Words are
+    skill tokens, each once per posting, scored by the log-likelihood ratio of
+    title against word; only words more frequent under the title than overall
+    count.  Equal scores rank by word.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(SKILL_TOKEN), 0))
+    total = postings.count()
+    sizes = postings.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    both = postings.select("title", F.explode(words).alias("word")).groupBy("title", "word").agg(F.count(F.lit(1)).alias("a"))
+    overall = both.groupBy("word").agg(F.sum("a").alias("b"))
+    a, b, n, N = F.col("a"), F.col("b"), F.col("n"), F.lit(float(total))
+
+    def cell(seen, row, column):
+        return F.when(seen > 0, seen * F.log(seen * N / (row * column))).otherwise(0.0)
+
+    score = 2 * (cell(a, n, b) + cell(n - a, n, N - b) + cell(b - a, N - n, b) + cell(N - n - b + a, N - n, N - b))
+    best = Window.partitionBy("title").orderBy(F.round("score", 9).desc(), "word")  # sums of equal parts may differ in the last digits
+    return (both.join(sizes, "title").join(overall, "word").where(a * N > b * n).withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("title", "rank", "word", F.col("a").alias("postings"), (a / n).alias("share"), "score"))

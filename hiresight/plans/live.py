@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hiresight.operators import feed
+from hiresight.operators import feed, history
 from hiresight.plans.batch import LOCATION_SOURCES
 from hiresight.plans.feed import FEED_POSTINGS_SQL
 from hiresight.runtime import run_dir, stored
@@ -57,6 +57,10 @@ def _until_written(spark: SparkSession, path: str, queries: list[StreamingQuery]
         time.sleep(0.2)
 
 
+def _schema(columns: dict[str, str]) -> T.StructType:
+    return T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+
+
 def _dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
     return work_dir or run_dir(spark, job)
 
@@ -191,8 +195,44 @@ def approx_live_distinct_titles(spark: SparkSession, base_dir: str, work_dir: st
     return table.current().select("approx_titles")
 
 
+def live_rescrape_alerts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                         max_files: int | None = None, *, records: DataFrame | None = None,
+                         trigger: dict | None = None, writer: feed_streams.BatchWriter | None = None) -> DataFrame:
+    """Alerts for jobs whose title or salary changed between two scrapes.
+
+    With ``writer`` the changed alerts of each micro-batch go to another keyed
+    store, and the returned table stays empty."""
+    d = _dir(spark, "live_rescrape_alerts", work_dir)
+    values = {"title": "string", "salary": "string"}
+    seen = {"timestamp": "timestamp", "partition": "int", "offset": "long", "position": "int"}
+    scrapes = KeyedTable(spark, f"{d}/scrapes", _schema({"joburl": "string", "pair": "string"} | values | seen), ["joburl", "pair"])
+    alerts = KeyedTable(spark, f"{d}/alerts", _schema({"joburl": "string"} | values | {
+        "previous_title": "string", "previous_salary": "string", "last_seen": "timestamp"}), ["joburl"])
+    finish([feed_streams.rescrape_alerts(_records(spark, base_dir, "feed_messages", max_files, records), scrapes,
+                                         writer or alerts, f"{d}/checkpoint", trigger)])
+    return alerts.current()
+
+
 # ---------------------------------------------------------------- locations topic
 
+def live_trending_locations(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                            max_files: int | None = None, *, records: DataFrame | None = None,
+                            trigger: dict | None = None) -> DataFrame:
+    """The ten locations that rise fastest on each day, this week against the
+    week before.  Late records revise the days they count for."""
+    d = _dir(spark, "live_trending_locations", work_dir)
+    table = CountTable(spark, f"{d}/mentions", _schema({"day": "date", "location": "string", "n": "long"}))
+    named = _records(spark, base_dir, "location_messages", max_files, records).select(
+        history.utc_date(F.col("timestamp")).alias("day"), F.lower(location_streams.message_location()).alias("location"),
+        F.lit(1).cast("long").alias("n")).where("location != ''")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch, batch_id + 1)
+
+    finish([start(named.writeStream.foreachBatch(write_batch), f"{d}/checkpoint", trigger)])
+    return history.rising_locations(table.current())
+
+
 def live_location_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                          max_files: int | None = None, *, records: DataFrame | None = None,
                          trigger: dict | None = None) -> DataFrame:

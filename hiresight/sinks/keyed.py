@@ -124,16 +124,16 @@ class KeyedTable(_Folders):
 class CountTable(_Folders):
     """A count per key, kept as changes that are added up on reading.
 
-    ``schema`` has the key and the count; null is a key of its own, and keys
-    whose count is 0 are not there.
+    ``schema`` has the key columns and then the count; null is a key of its
+    own, and keys whose count is 0 are not there.
     """
 
     def add(self, changes: DataFrame, version: int | None = None) -> int:
         return self.write(self._summed(changes), version)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        key, count = self.schema.names
-        return rows.groupBy(key).agg(F.sum(count).cast("bigint").alias(count)).where(F.col(count) != 0)
+        *keys, count = self.schema.names
+        return rows.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count)).where(F.col(count) != 0)
 
     def current(self, before: int | None = None) -> DataFrame:
         rows = self.read(before)

@@ -141,6 +141,37 @@ def latest_group_counts(records: DataFrame, group_field: str, jobs: KeyedTable,
     return start(keyed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
+def rescrape_alerts(records: DataFrame, scrapes: KeyedTable, alerts: KeyedTable | BatchWriter, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Keep an alert for every job whose scrapes differ in title or salary.
+
+    ``scrapes`` remembers the latest scrape of each (title, salary) pair of a
+    job.  The alerts of the jobs in a micro-batch follow from their two latest
+    pairs and go to ``alerts``, a keyed table or a function of (rows, batch id).
+    """
+    postings = feed.resolve_posting_escapes(feed.parse_postings(records, fields=["jobUrl", "title", "salary"]))
+    pair = [F.nullif(F.col(c), F.lit("")).alias(c) for c in ("title", "salary")]
+    rows = (postings.select(feed.job_key().alias("joburl"), *pair, *feed.RECENCY).where(F.col("joburl").isNotNull())
+            .withColumn("pair", F.to_json(F.struct("title", "salary"))))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        scrapes.upsert(batch, [F.col(c) for c in feed.RECENCY], version)
+        known = scrapes.current(version + 1).join(batch.select("joburl").distinct(), "joburl", "left_semi")
+        recency = F.struct(*feed.RECENCY)
+        last = known.groupBy("joburl").agg(F.max_by(F.struct("pair", "title", "salary", "timestamp"), recency).alias("last"))
+        earlier = known.join(last, "joburl").where(F.col("pair") != F.col("last.pair"))
+        found = earlier.groupBy("joburl").agg(F.first("last").alias("last"), F.max_by(F.struct("title", "salary"), recency).alias("before"))
+        rows = found.select("joburl", "last.title", "last.salary", F.col("before.title").alias("previous_title"),
+                            F.col("before.salary").alias("previous_salary"), F.col("last.timestamp").alias("last_seen"))
+        if isinstance(alerts, KeyedTable):
+            alerts.upsert(rows, version=version)
+        else:
+            alerts(rows, batch_id)
+
+    return start(rows.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
+
 def hourly_volume_stream(records: DataFrame) -> DataFrame:
     """Postings and contributing records per UTC hour of broker time.
 
@@ -182,6 +213,6 @@ def approx_distinct_titles(titles: DataFrame, table: KeyedTable, checkpoint: str
 __all__ = [
     "ARCHIVE_SCHEMA", "TOPIC_SCHEMA", "SERVING_POSTINGS_SCHEMA", "approx_distinct_titles", "feed_titles",
     "archive_postings", "distinct_values_stream", "feed_archive_fanout", "hourly_volume_stream",
-    "latest_group_counts", "live_insights", "publish", "serving_rows", "sink_text_stream",
+    "latest_group_counts", "live_insights", "publish", "rescrape_alerts", "serving_rows", "sink_text_stream",
     "upsert_serving_postings",
 ]
