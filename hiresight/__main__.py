@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from hiresight.plans import batch, feed, live, models, report
+from hiresight.plans import batch, feed, history, live, models, report
 
-MODULES = [batch, feed, live, models, report]
+MODULES = [batch, feed, history, live, models, report]
 
 
 def find_job(name: str):

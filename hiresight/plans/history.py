@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresight.functions.text import normalise_title
-from hiresight.operators import history, keywords
-from hiresight.plans.feed import FEED_POSTINGS_SQL, feed_records
-from hiresight.runtime import run_dir
+from hiresight.operators import feed, history, keywords, stated_salaries
+from hiresight.plans.feed import feed_records
+from hiresight.runtime import run_dir, stored
 from hiresight.sources.tables import read_table
 from hiresight.streaming.feed_streams import serving_rows
 
@@ -46,6 +46,30 @@ def role_distinctive_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return keywords.distinctive_words(postings)
 
 
+def salary_per_job_all_sources(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Average salary per job title over every source that states one, apart
+    for each currency and pay period.
+
+    One row per posting is written as a table; salaries that are stated but
+    cannot be read go to a quarantine table beside it."""
+    path = out_dir or run_dir(spark, "salary_per_job_all_sources")
+    main = read_table(spark, base_dir, "job_postings").distinct().select(
+        F.lit("job_postings").alias("source"), "title", stated_salaries.salary_from_figures().alias("s"),
+        F.nullif(F.concat_ws(" | ", "max_salary", "med_salary", "min_salary"), F.lit("")).alias("stated"))
+    feed_rows = feed.latest_postings(feed.parse_postings(feed_records(spark, base_dir)))
+    texts = [("nyc_jobs", read_table(spark, base_dir, "nyc_jobs").distinct(), "business_title", "salary"),
+             ("online_jobs", read_table(spark, base_dir, "online_jobs").distinct(), "Title", "Salary"),
+             ("feed_messages", feed_rows, "posting.title", "posting.salary")]
+    for source, rows, title, salary in texts:
+        main = main.unionByName(rows.select(F.lit(source).alias("source"), F.col(title).alias("title"),
+                                            stated_salaries.salary_from_text(F.col(salary)).alias("s"),
+                                            F.nullif(F.col(salary), F.lit("")).alias("stated")))
+    rows = stored(main.select("source", normalise_title("title").alias("title"), "s.*", "stated"), "stated-salaries")
+    rows.where("salary is null and stated is not null").write.mode("overwrite").parquet(f"{path}/quarantine")
+    rows.where("salary is not null").write.mode("overwrite").parquet(f"{path}/salaries")
+    return stated_salaries.salary_per_title(rows)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 OPEN_JOBS_DAILY_SQL = r"""

@@ -89,3 +89,28 @@ LAYOUTS = {
 }
 
 POSTING_TABLES = list(LAYOUTS)
+
+
+def _columns(names: str) -> dict[str, str]:
+    """Columns and their types from ``name`` (a string) and ``name:type``."""
+    return {name: kind or "string" for name, _, kind in (c.partition(":") for c in names.split())}
+
+
+# Columns and types of the five posting tables, as their exports are loaded.
+EXPORT_TABLES = {
+    "job_postings": _columns(
+        "job_id:bigint company_id:bigint title description max_salary med_salary min_salary pay_period formatted_work_type "
+        "location applies:bigint original_listed_time:timestamp remote_allowed views:bigint job_posting_url application_url "
+        "application_type expiry:timestamp closed_time:timestamp formatted_experience_level skills_desc listed_time:timestamp "
+        "posting_domain sponsored:bigint work_type currency compensation_type scraped:bigint"),
+    "tech_jobs": _columns(
+        "company_name class designation location total_applicants:bigint linkedin_followers:bigint level involvement "
+        "employee_count:bigint industry " + " ".join(f"{s}:bigint" for s in SKILL_COLUMNS)),
+    "nyc_jobs": _columns(
+        "job_id:bigint agency posting_type number_of_positions:bigint business_title civil_service_title title_code_no level "
+        "job_category full_time_part_time_indicator salary"),
+    "merged_jobs": _columns("_c0:bigint Category Workplace Location Department Type"),
+    "online_jobs": _columns(
+        "jobpost date Title Company AnnouncementCode Term Eligibility Audience StartDate Duration Location JobDescription "
+        "JobRequirment RequiredQual Salary ApplicationP OpeningDate Deadline Notes AboutC Attach Year:bigint Month:bigint IT:boolean"),
+}

@@ -5,8 +5,10 @@ import os
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from hiresight.operators.history import COMPARED_FIELDS, VERSION_FIELDS, rising_locations
+from hiresight.operators.stated_salaries import salary_from_text
 from hiresight.plans import history, live
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.test_streams import plain_postings, unescape
@@ -89,3 +91,22 @@ def test_live_alerts_and_trends_do_not_depend_on_batches(spark, sf001, scratch):
 def raw_scrapes(spark, base):
     found = [(p["jobUrl"].lower(), at, p) for at, p in plain_postings(spark, base) if p.get("jobUrl")]
     return sorted(found, key=lambda s: s[:2])
+
+
+def test_salary_texts(spark):
+    # Made-up texts in the forms that postings use.
+    cases = {"$61,000.00 - $92,500.00 Annual": (76750.0, "USD", "YEARLY"), "$85,000.00/yr - $110,500.00/yr": (97750.0, "USD", "YEARLY"),
+             "€45/hr": (45.0, "EUR", "HOURLY"), "450 000 - 600 000 per month": (525000.0, None, "MONTHLY"), "£30 Hourly": (30.0, "GBP", "HOURLY"),
+             "Competitive": (None,) * 3, "": (None,) * 3, "$10 to $20": (None,) * 3}
+    df = spark.createDataFrame([(t,) for t in cases], "t string").select("t", salary_from_text(F.col("t")).alias("s"))
+    assert {r["t"]: tuple(r["s"]) for r in df.collect()} == cases
+
+
+def test_salaries_of_all_sources(spark, odd, scratch):
+    got = history.salary_per_job_all_sources(spark, odd, out_dir=scratch).collect()
+    rows = spark.read.parquet(f"{scratch}/salaries").where("title != ''")
+    assert sum(r["postings"] for r in got) == rows.count() and {r["source"] for r in rows.select("source").distinct().collect()} >= {
+        "job_postings", "nyc_jobs", "feed_messages"}
+    assert len({(r["title"], r["currency"], r["pay_period"]) for r in got}) == len(got)
+    unread = {r["stated"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert not any(t[:1] in "$€£" and t[1:2].isdigit() and t.endswith(("Annual", "Hourly", "/yr", "/hr")) for t in unread)
