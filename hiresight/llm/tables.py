@@ -1,9 +1,4 @@
-"""Stored intermediate tables and global row numbers.
-
-A job that reads an intermediate result more than once writes it as Parquet
-under ``spark.checkpoint.dir`` and reads it back.  That cuts the lineage, and
-the rows survive the loss of any executor.
-"""
+"""Global row numbers."""
 
 from __future__ import annotations
 
@@ -13,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hiresight.runtime import run_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of this run and return the written table."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from hiresight.runtime import stored
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
