@@ -39,14 +39,14 @@ def message_postings(value: Column, fields: Sequence[str] = POSTING_FIELDS) -> C
     """
     text = value.cast("string")
     posting = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    # Within brackets of its own, a text with anything behind its end is no JSON.
-    whole = F.concat(F.lit("["), text, F.lit("]"))
+    # As the first of two elements, a text with anything behind its end leaves no list of two.
+    whole = F.concat(F.lit("["), text, F.lit(",null]"))
     usual = F.from_json(whole, T.ArrayType(T.ArrayType(posting)))
-    single = F.size(F.from_json(whole, "array<string>")) == 1
+    single = F.size(F.from_json(whole, "array<string>")) == 2
     elements = (F.when(single & (first_character(text) == "["), F.from_json(text, "array<string>"))
                 .when(single & (first_character(text) == "{"), F.array(text)))
     one_by_one = F.transform(elements, lambda e: F.from_json(F.when(first_character(e) == "{", e), posting))
-    return F.coalesce(F.when(F.size(usual) == 1, usual[0]), one_by_one)
+    return F.coalesce(F.when(F.size(usual) == 2, usual[0]), one_by_one)
 
 
 def parse_postings(records: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp"),
