@@ -3,7 +3,9 @@
 A sketch keeps every shingle hash below a fixed share of the hash range.  The
 sketch of a long text is therefore longer, the union of two sketches is the
 sketch of the joint shingles, and the overlap of two sketches estimates how
-much of the shorter text the longer one holds.
+much of the shorter text the longer one holds.  A short text has few hashes,
+and a longer one must have kept the same ones to be compared with it; so all
+are kept unless a smaller share is asked for.
 """
 
 from __future__ import annotations
@@ -15,13 +17,18 @@ from pyspark.sql.window import Window
 from hiresight.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-KEPT_SHARE = 1 / 8
+KEPT_SHARE = 1.0
 BLOCK_ROWS = 2000
 MAX_BLOCKS = 10_000
 
 
-def _limit(share: float) -> Column:
-    return F.lit(int(-(1 << 63) + share * (1 << 64)))
+def _kept(hashes: Column, share: float) -> Column:
+    """Those of the hashes that fall below ``share`` of the range, or else the smallest; sorted and distinct."""
+    if share >= 1:
+        return F.sort_array(F.array_distinct(hashes))
+    limit = F.lit(int(-(1 << 63) + share * (1 << 64)))
+    low = F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h < limit)))
+    return F.when(F.size(low) > 0, low).otherwise(F.array(F.array_min(hashes)))
 
 
 def sketch(text: Column, words: int = SHINGLE_WORDS, share: float = KEPT_SHARE) -> Column:
@@ -29,7 +36,8 @@ def sketch(text: Column, words: int = SHINGLE_WORDS, share: float = KEPT_SHARE)
 
     A text with fewer words has one shingle, all of it.  If no hash is low
     enough the smallest is kept, so a sketch is never empty; null and
-    wordless texts share one sketch.
+    wordless texts share one sketch.  A share under 1 suits only texts with
+    many times 1 / ``share`` words: shorter ones may miss what they have in common.
     """
     split = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
@@ -37,23 +45,17 @@ def sketch(text: Column, words: int = SHINGLE_WORDS, share: float = KEPT_SHARE)
         return F.transform(F.sequence(F.lit(0), F.greatest(F.size(found) - words, F.lit(0))),
                            lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(words)]))
 
-    def kept(all_hashes: Column) -> Column:
-        low = F.array_sort(F.array_distinct(F.filter(all_hashes, lambda h: h < _limit(share))))
-        return F.when(F.size(low) > 0, low).otherwise(F.array(F.array_min(all_hashes)))
-
     # One-element arrays bind the words and the hashes, so that each is computed once.
-    return F.transform(F.transform(F.array(split), hashes), kept)[0]
+    return F.transform(F.transform(F.array(split), hashes), lambda found: _kept(found, share))[0]
 
 
 def merge(one: Column, other: Column, share: float = KEPT_SHARE) -> Column:
     """The sketch of the shingles of both texts together."""
-    both = F.array_sort(F.array_union(one, other))
-    low = F.filter(both, lambda h: h < _limit(share))
-    return F.when(F.size(low) > 0, low).otherwise(F.slice(both, 1, 1))
+    return _kept(F.array_union(one, other), share)
 
 
 def containment(one: Column, other: Column) -> Column:
-    """Estimated share, 0 to 1, of the smaller text's shingles that the larger one has."""
+    """Share, 0 to 1, of the smaller sketch's hashes that the larger one has."""
     return F.size(F.array_intersect(one, other)) / F.least(F.size(one), F.size(other))
 
 
@@ -100,11 +102,12 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     the document and its edited form, and the next document).
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(docs.withColumn("sketch", sketch(F.col("text"))), "doc_id", ["text", "sketch"])
+    paired = with_next(docs, "doc_id", ["text"])  # texts take less room on the way than their sketches
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next.text", half))
-    return (paired.withColumn("edited", edited).withColumn("edited_sketch", sketch(F.col("edited")))
+    return (paired.withColumn("edited", edited)
+            .withColumns({"sketch": sketch(F.col("text")), "next_sketch": sketch(F.col("next.text")), "edited_sketch": sketch(F.col("edited"))})
             .select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                     _text(F.col("sketch")).alias("fingerprint"), _text(F.col("edited_sketch")).alias("edited_fingerprint"),
                     containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-                    containment(F.col("sketch"), F.col("next.sketch")).alias("near_next")))
+                    containment(F.col("sketch"), F.col("next_sketch")).alias("near_next")))

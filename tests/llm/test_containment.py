@@ -30,13 +30,29 @@ def test_estimates_between_unequal_texts(spark):
         assert near == pytest.approx(len(a & b) / len(a), abs=0.15)
 
 
-def test_merged_sketches_are_the_sketch_of_both(spark):
+def test_short_texts_inside_long_ones(spark):
+    rng = random.Random(5)
+    long = [f"w{rng.randrange(9999)}" for _ in range(3000)]
+    rows = []
+    for n in range(5, 45):
+        at = rng.randrange(2900)
+        part = long[at:at + n]
+        rows += [(" ".join(part), " ".join(long)), (" ".join(part + ["other"] * (n // 2)), " ".join(long))]
+    df = spark.createDataFrame(rows, "a string, b string")
+    for text, other, near in df.select("a", "b", c.containment(c.sketch(F.col("a")), c.sketch(F.col("b")))).collect():
+        a, b = shingles(text), shingles(other)
+        assert near == pytest.approx(len(a & b) / len(a))
+
+
+@pytest.mark.parametrize("share", [1 / 8, 1])
+def test_merged_sketches_are_the_sketch_of_both(spark, share):
     rng = random.Random(3)
     for n in (2, 4, 300):
         a, b = (" ".join(f"w{rng.randrange(50)}" for _ in range(n)) for _ in range(2))
         df = spark.createDataFrame([(a, b)], "a string, b string")
-        one, two, both = df.select(c.sketch(F.col("a")), c.sketch(F.col("b")), c.merge(c.sketch(F.col("a")), c.sketch(F.col("b")))).first()
-        low = sorted({h for h in one + two if h < -(1 << 63) + (1 << 61)})
+        a, b = c.sketch(F.col("a"), share=share), c.sketch(F.col("b"), share=share)
+        one, two, both = df.select(a, b, c.merge(a, b, share)).first()
+        low = sorted({h for h in one + two if h < -(1 << 63) + share * (1 << 64)})
         assert both == (low or [min(one + two)])
 
 
@@ -62,7 +78,9 @@ def test_documents(spark, tmp_path):
         edited = text[:len(text) - half] + follower[:half]
         assert r["n_chars"] == len(text)
         assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1
+        for near, other in ((r["near_edited"], edited), (r["near_next"], follower)):
+            one, two = shingles(text), shingles(other)
+            assert near == pytest.approx(len(one & two) / min(len(one), len(two)))
         assert (r["fingerprint"] == r["edited_fingerprint"]) or text != edited
     assert got[0]["fingerprint"] == got[12]["fingerprint"] != got[3]["fingerprint"]
 
