@@ -91,6 +91,14 @@ def _least_scores(pivots: np.ndarray, radius: np.ndarray, near: list, k: int) ->
     return -np.partition(-least, k, axis=1)[:, k]
 
 
+def _query_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every cell its first group and over how many groups its queries are dealt.
+
+    Small cells share a group; no group gets many more than twice ``GROUP_QUERIES``.
+    """
+    return (np.cumsum(counts) - counts) // GROUP_QUERIES, -(-counts // GROUP_QUERIES)
+
+
 def top_k(vectors: DataFrame, k: int) -> DataFrame:
     """The k highest integer inner products of every query with all other rows.
 
@@ -116,7 +124,7 @@ def top_k(vectors: DataFrame, k: int) -> DataFrame:
     for cell, away, count in cells.where("query").groupBy("cell").agg(F.max("away"), F.count(F.lit(1))).collect():
         radius[cell], counts[cell] = away, count
     least = _least_scores(pivots, radius, near, k)
-    group = (np.cumsum(counts) - counts) // GROUP_QUERIES
+    group, parts = _query_groups(counts)
     blocks = max(1, -(-n // BLOCK_VECTORS))
     used = counts > 0
 
@@ -127,14 +135,15 @@ def top_k(vectors: DataFrame, k: int) -> DataFrame:
             length = np.sqrt((x ** 2).sum(axis=1))
             most = x @ pivots.T + length[:, None] * radius
             serves = (most + SLACK * np.abs(most) + SLACK >= least) & used
-            for g in np.unique(group[used]):
-                row = np.flatnonzero(serves[:, group == g].any(axis=1))
+            for g in range((group + parts).max()):
+                row = np.flatnonzero(serves[:, (group <= g) & (g < group + parts)].any(axis=1))
                 yield pa.record_batch([pa.array(np.full(len(row), g), pa.int64()), batch["id"].take(pa.array(row)),
                                        batch["vector"].take(pa.array(row))], names=["group", "id", "vector"])
 
     data = cells.mapInArrow(replicate, "group long, id long, vector array<double>").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    group_of = F.get(F.from_json(F.lit(str(group.tolist())), "array<bigint>"), F.col("cell"))
+    first, among = (F.get(F.from_json(F.lit(str(x.tolist())), "array<bigint>"), F.col("cell")) for x in (group, parts))
+    group_of = first + F.pmod(F.xxhash64("id"), among)
     queries = cells.where("query").select(group_of.alias("group"), "id", "vector", F.explode(
         F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
 

@@ -37,6 +37,15 @@ def test_matches_brute_force(spark, tmp_path, monkeypatch, group_queries, block_
     assert sorted(map(tuple, got)) == brute_force([(i, whole(v)) for i, v in rows], 5)
 
 
+def test_queries_of_a_large_cell_are_split(monkeypatch):
+    monkeypatch.setattr(knn_join, "GROUP_QUERIES", 10)
+    counts = np.array([2, 1000, 0, 5, 9, 31, 1])
+    load = np.zeros(200)
+    for count, first, among in zip(counts, *knn_join._query_groups(counts)):
+        load[first:first + among] += count / max(among, 1)
+    assert load.sum() == pytest.approx(counts.sum()) and load.max() <= 20
+
+
 def test_far_groups_get_no_data():
     pivots = np.array([[10.0, 0], [-10.0, 0]])
     near = [(c, 0.1) for c in (0, 1) for _ in range(4)]
