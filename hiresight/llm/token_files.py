@@ -28,7 +28,7 @@ import pyarrow.fs
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer, pre_tokenizers
@@ -39,6 +39,7 @@ from hiresight.sources.tables import read_table
 FOOTER = "<qii32s"
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 20_000
+SAMPLE_PIECES = 5
 DICTIONARY_BYTES = 32 << 10
 BATCH_BYTES = 8 << 20
 KNOWN_CHUNKS = 700_000
@@ -130,11 +131,18 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         i = j
 
 
+def _sample(text: Column) -> Column:
+    """The text, or ``SAMPLE_CHARS`` characters of a longer one in pieces spread from its start to its end."""
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    starts = [F.floor((F.length(text) - size) * i / (SAMPLE_PIECES - 1)).cast("int") + 1 for i in range(SAMPLE_PIECES)]
+    return F.when(F.length(text) > SAMPLE_CHARS, F.concat(*[F.substring(text, at, size) for at in starts])).otherwise(text)
+
+
 def train_dictionary(docs: DataFrame, definition: str, id_column: str, text_column: str) -> bytes:
     """A zstandard dictionary from the ids of at most 1000 documents.
 
     Those with the smallest hash of their id are taken, up to 20,000
-    characters of each.  Empty if there is too little text to learn from.
+    characters of each, from its whole length.  Empty if there is too little text to learn from.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = batch_tokenizer(definition)
@@ -143,7 +151,7 @@ def train_dictionary(docs: DataFrame, definition: str, id_column: str, text_colu
             ids = ids.astype(_id_type(own.size))
             yield pa.record_batch([pa.array([ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["ids"])
 
-    chosen = (docs.select(F.left(text_column, F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64(id_column).alias("drawn"))
+    chosen = (docs.select(_sample(F.col(text_column)).alias("text"), F.xxhash64(id_column).alias("drawn"))
               .orderBy("drawn", "text").limit(SAMPLE_DOCUMENTS).select("text"))
     samples = [bytes(r["ids"]) for r in chosen.mapInArrow(encode, "ids binary").collect() if r["ids"]]
     try:

@@ -72,3 +72,11 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizers):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert token_files.document_tokens(spark, str(tmp_path)).count() == 0
+
+
+def test_samples_reach_the_end_of_long_texts(spark):
+    texts = ["short", "é" * 20_000, "a" * 30_000 + "b" * 30_000 + "end", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = [r[0] for r in df.orderBy("i").select(token_files._sample(df["text"])).collect()]
+    assert got[:2] == texts[:2] and got[3] is None
+    assert len(got[2]) == 20_000 and got[2].startswith("a") and got[2].endswith("bend")
