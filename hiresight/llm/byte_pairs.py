@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresight.llm.batches import by_bytes
-from hiresight.llm.token_files import WORDS
+from hiresight.llm.token_files import WHITE, WORDS
 from hiresight.sources.tables import read_table
 
-KNOWN_WORDS = 500_000
+KNOWN_PIECES = 700_000
 KNOWN_CHARS = 100
 PLACE = (1 << 32) - 1
+ID_BITS = 24
+ID = (1 << ID_BITS) - 1
 
 
 def byte_characters() -> dict[str, int]:
@@ -39,8 +42,15 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: A space behind white space may belong to the word before it; any other space starts a word.
+UNSURE_SPACE = re.compile(f"[{WHITE}] ")
+
+
 class PairEncoder(dict):
-    """Words and the bytes of their ids (32-bit); a missing word is encoded when it is asked for."""
+    """Pieces of text and the bytes of their ids (32-bit); a missing piece is encoded when it is asked for.
+
+    No word crosses the end of a piece.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
@@ -53,50 +63,62 @@ class PairEncoder(dict):
         self.merges = {}
         for rank, pair in enumerate(content["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
+            self.merges[vocabulary[left], vocabulary[right]] = rank << ID_BITS | vocabulary[left + right]
         self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
         for name, i in self.added.items():
             self.pieces[i] = name.encode()
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.merge(word.encode()).tobytes()
-        if len(word) <= KNOWN_CHARS:
-            self[word] = ids
+    def __missing__(self, piece: str) -> bytes:
+        words = WORDS.findall(piece)
+        ids = self.merge(piece.encode()).tobytes() if len(words) == 1 else b"".join(map(self.__getitem__, words))
+        if len(piece) <= KNOWN_CHARS:
+            self[piece] = ids
         return ids
 
+    def _encode(self, text: str) -> bytes:
+        """The bytes of the ids of a text without added tokens."""
+        if UNSURE_SPACE.search(text):
+            pieces = WORDS.findall(text)
+        else:
+            first, *rest = text.split(" ")
+            pieces = [first, *[" " + piece for piece in rest]]
+        return b"".join(map(self.__getitem__, pieces))
+
     def merge(self, data: bytes) -> array:
         """The ids of one word."""
-        ids, merges = array("i", map(self.byte_id.__getitem__, data)), self.merges
+        find, ids = self.merges.get, list(map(self.byte_id.__getitem__, data))
         n = len(ids)
-        after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
-        queue = [found[0] << 32 | i for i, pair in enumerate(zip(ids, ids[1:])) if (found := merges.get(pair))]
+        queue = [found << 32 | i for i, found in enumerate(map(find, zip(ids, ids[1:]))) if found]
+        if not queue:
+            return array("i", ids)
+        after, before = range(1, n + 1), range(-1, n - 1)
+        after, before = (list(after), list(before)) if n <= KNOWN_CHARS else (array("q", after), array("q", before))
         heapify(queue)
         while queue:
             entry = heappop(queue)
-            left = entry & PLACE
+            left, merge = entry & PLACE, entry >> 32
             right = after[left]
-            found = merges.get((ids[left], ids[right])) if right < n else None
-            if found is None or found[0] != entry >> 32:
+            if right == n or find((ids[left], ids[right])) != merge:
                 continue  # the pair that this entry stood for has gone
-            ids[left], ids[right] = found[1], -1
+            merged = ids[left] = merge & ID
+            ids[right] = -1
             after[left] = following = after[right]
             if following < n:
                 before[following] = left
-                if found := merges.get((ids[left], ids[following])):
-                    heappush(queue, found[0] << 32 | left)
-            if (previous := before[left]) >= 0 and (found := merges.get((ids[previous], ids[left]))):
-                heappush(queue, found[0] << 32 | previous)
+                if found := find((merged, ids[following])):
+                    heappush(queue, found << 32 | left)
+            if left and (found := find((ids[before[left]], merged))):
+                heappush(queue, found << 32 | before[left])
         return array("i", [i for i in ids if i >= 0])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; strings of added tokens are those tokens."""
-        if len(self) > KNOWN_WORDS:
+        if len(self) > KNOWN_PIECES:
             self.clear()
         if self.split is None or not any(name in text for name in self.added):
-            return np.frombuffer(b"".join(map(self.__getitem__, WORDS.findall(text))), dtype=np.int32)
-        parts = [array("i", [self.added[part]]).tobytes() if part in self.added else b"".join(map(self.__getitem__, WORDS.findall(part)))
-                 for part in self.split.split(text)]
+            return np.frombuffer(self._encode(text), dtype=np.int32)
+        parts = [array("i", [self.added[part]]).tobytes() if part in self.added else self._encode(part) for part in self.split.split(text)]
         return np.frombuffer(b"".join(parts), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
