@@ -53,40 +53,37 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 ITEM = "struct<size:double,row:bigint,p:double>"
-OPEN = "struct<row:bigint,size:double,p:double,up:boolean>"
 SETTLED = "array<struct<row:bigint,extra:int>>"
 
 
-def _opened(row: Column, p: Column, seed: int) -> Column:
-    """``row`` as the open row, with ``p`` and the way it will go, drawn by ``p``."""
-    draw = F.xxhash64(row["row"], F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    return F.struct(row["row"].alias("row"), row["size"].alias("size"), p.alias("p"), (draw < p).alias("up")).cast(OPEN)
+def _draw(seed: int, *rows: Column) -> Column:
+    """A number from 0 up to 1 that depends on the rows and the seed alone."""
+    return F.xxhash64(*rows, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
 
 
 def _duel(state: Column, new: Column, seed: int) -> Column:
     """Move mass between the open row of ``state`` and ``new`` until one is settled.
 
-    The open row keeps its way, in or out, from duel to duel.  A node takes
-    its large rows first, so the small ones that follow soon settle them.
+    The open row gets ``gain`` or gives ``loss``, each with the chance that
+    keeps the expected share of both rows as it is.
     """
     old, done = state["open"], state["settled"]
-    old_room, old_mass = (1 - old["p"]) * old["size"], old["p"] * old["size"]
-    new_room, new_mass = (1 - new["p"]) * new["size"], new["p"] * new["size"]
+    gain = F.least((1 - old["p"]) * old["size"], new["p"] * new["size"])
+    loss = F.least(old["p"] * old["size"], (1 - new["p"]) * new["size"])
 
-    def settle(row: Column, extra: int, left: Column) -> Column:
-        return F.struct(left.alias("open"), F.concat(done, F.array(
-            F.struct(row["row"].alias("row"), F.lit(extra).alias("extra")))).cast(SETTLED).alias("settled"))
+    def moved(mass: Column, old_is_full: Column, old_end: int) -> Column:
+        """The state after the open row got ``mass``: it is settled at ``old_end``, or the new row is at the other."""
+        def settle(row: Column, extra: int, left: Column, p: Column) -> Column:
+            return F.struct(F.struct(left["size"].alias("size"), left["row"].alias("row"), p.alias("p")).cast(ITEM).alias("open"), F.concat(
+                done, F.array(F.struct(row["row"].alias("row"), F.lit(extra).alias("extra")))).cast(SETTLED).alias("settled"))
 
-    def moved(mass: Column) -> Column:
-        return F.struct(old["row"].alias("row"), old["size"].alias("size"), (mass / old["size"]).alias("p"),
-                        old["up"].alias("up")).cast(OPEN)
+        return (F.when(old_is_full, settle(old, old_end, new, new["p"] - mass / new["size"]))
+                .otherwise(settle(new, 1 - old_end, old, old["p"] + mass / old["size"])))
 
-    return (F.when(old["row"].isNull(), F.struct(_opened(new, new["p"], seed).alias("open"), done.alias("settled")))
-            .when(old["up"] & (old_room <= new_mass),
-                  settle(old, 1, _opened(new, (new_mass - old_room) / new["size"], seed)))
-            .when(old["up"], settle(new, 0, moved(old_mass + new_mass)))
-            .when(old_mass <= new_room, settle(old, 0, _opened(new, (new_mass + old_mass) / new["size"], seed)))
-            .otherwise(settle(new, 1, moved(old_mass - new_room))))
+    up = _draw(seed, old["row"], new["row"]) * (gain + loss) < loss
+    return (F.when(old["row"].isNull(), F.struct(new.cast(ITEM).alias("open"), done.alias("settled")))
+            .when(up, moved(gain, (1 - old["p"]) * old["size"] <= new["p"] * new["size"], 1))
+            .otherwise(moved(-loss, old["p"] * old["size"] <= (1 - new["p"]) * new["size"], 0)))
 
 
 def pivotal_round(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
@@ -97,7 +94,7 @@ def pivotal_round(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     rows.  Within a part the sum of size times p changes only by the last
     open row.
     """
-    start = F.struct(F.lit(None).cast(OPEN).alias("open"), F.array().cast(SETTLED).alias("settled"))
+    start = F.struct(F.lit(None).cast(ITEM).alias("open"), F.array().cast(SETTLED).alias("settled"))
     level = rows.select("part", F.struct("size", "row", "p").cast(ITEM).alias("item"), F.col("row").alias("node"))
     settled, span = [], n_rows
     while True:
@@ -110,7 +107,7 @@ def pivotal_round(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
         if span <= 1:
             break
         level = nodes.select("part", F.struct("open.size", "open.row", "open.p").cast(ITEM).alias("item"), "node")
-    out = nodes.select("open.row", F.col("open.up").cast("int").alias("extra"))
+    out = nodes.select("open.row", (_draw(seed, F.col("open.row")) < F.col("open.p")).cast("int").alias("extra"))
     for s in settled:
         out = out.unionByName(s)
     return out
