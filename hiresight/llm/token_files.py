@@ -33,15 +33,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer, pre_tokenizers
 
+from hiresight.llm.batches import by_bytes
 from hiresight.runtime import run_dir, stored
 from hiresight.sources.tables import read_table
 
 FOOTER = "<qii32s"
+LEVEL = 1
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 20_000
 SAMPLE_PIECES = 5
 DICTIONARY_BYTES = 32 << 10
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 16 << 20
 KNOWN_CHUNKS = 700_000
 WHITE = "\t-\r \x85\xa0  -     　"
 #: The split pattern of the byte-level vocabulary.
@@ -52,22 +54,30 @@ WORDS = regex.compile(
 class BatchTokenizer:
     """Encodes texts with a byte-level BPE file of the tokenizers library.
 
-    Every distinct word of a batch is encoded once, and remembered for the next.  Strings of special
-    tokens are ordinary text.
+    Every distinct word of a batch is encoded once, and remembered for the next.  Strings of added
+    tokens become those tokens, as in a plain call of the library.
     """
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
         self.library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         names = {i: t for t, i in self.library.get_vocab(with_added_tokens=False).items()}
         self.size = max(self.library.get_vocab().values()) + 1
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        names |= {i: token.content for i, token in self.library.get_added_tokens_decoder().items()}
         self.id_bytes = np.array([len(names.get(i, "")) for i in range(self.size)])
         self.known: dict[str, bytes] = {}  # chunks of text and the bytes of their ids
 
+    def _words(self, chunk: str) -> list[str]:
+        """The words of a chunk; added tokens stand alone."""
+        if not any(token in chunk for token in self.added):
+            return WORDS.findall(chunk)
+        parts = regex.split("(" + "|".join(map(regex.escape, self.added)) + ")", chunk)
+        return [word for part in parts for word in ([part] if part in self.added else WORDS.findall(part))]
+
     def _learn(self, chunks: list[str]) -> None:
         """Encode the distinct words of new chunks in one call; the bytes of the ids tell where each word ends."""
-        split = [[c] if c.isalpha() or c[:1] == " " and c[1:].isalpha() else WORDS.findall(c) for c in chunks]
+        split = [[c] if c.isalpha() or c[:1] == " " and c[1:].isalpha() else self._words(c) for c in chunks]
         words = list(dict.fromkeys(chain.from_iterable(split)))
         found = self.library.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(found, dtype=np.int32)
@@ -91,8 +101,11 @@ class BatchTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets and flat ids of a batch of texts; null is empty."""
         texts = pc.fill_null(texts.cast(pa.string()), "")
-        # A space after a character that is not white always starts a word.
-        odd = np.flatnonzero(pc.match_substring_regex(texts, f"[{WHITE}] ").to_numpy(zero_copy_only=False))
+        # A space after a character that is not white always starts a word, unless an added token stands there.
+        unsure = pc.match_substring_regex(texts, f"[{WHITE}] ")
+        for token in self.added:
+            unsure = pc.or_(unsure, pc.match_substring(texts, token))
+        odd = np.flatnonzero(unsure.to_numpy(zero_copy_only=False))
         if len(odd):
             keep = np.ones(len(texts), dtype=bool)
             keep[odd] = False
@@ -121,16 +134,6 @@ def batch_tokenizer(definition: str) -> BatchTokenizer:
     return BatchTokenizer(definition)
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``BATCH_BYTES`` of text each."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-    i = 0
-    while i < batch.num_rows:
-        j = max(i + 1, int(np.searchsorted(sizes, (sizes[i - 1] if i else 0) + BATCH_BYTES, "right")))
-        yield batch.slice(i, j - i)
-        i = j
-
-
 def _sample(text: Column) -> Column:
     """The text, or ``SAMPLE_CHARS`` characters of a longer one in pieces spread from its start to its end."""
     size = SAMPLE_CHARS // SAMPLE_PIECES
@@ -151,7 +154,11 @@ def train_dictionary(docs: DataFrame, definition: str, id_column: str, text_colu
             ids = ids.astype(_id_type(own.size))
             yield pa.record_batch([pa.array([ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["ids"])
 
-    chosen = (docs.select(_sample(F.col(text_column)).alias("text"), F.xxhash64(id_column).alias("drawn"))
+    # Hashes below a limit that about enough rows keep; only the texts of those rows are sampled and sent to one task.
+    limit = min((1 << 63) - 1, (SAMPLE_DOCUMENTS << 64) // max(docs.count(), 1))
+    drawn = F.shiftrightunsigned(F.xxhash64(id_column), 1)
+    chosen = (docs.where(F.col(id_column).isNotNull() & (drawn <= F.lit(limit)))
+              .select(_sample(F.col(text_column)).alias("text"), drawn.alias("drawn"))
               .orderBy("drawn", "text").limit(SAMPLE_DOCUMENTS).select("text"))
     samples = [bytes(r["ids"]) for r in chosen.mapInArrow(encode, "ids binary").collect() if r["ids"]]
     try:
@@ -187,13 +194,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, task = batch_tokenizer(definition.value), TaskContext.get()
         kind = _id_type(max(own.size, (end_id or 0) + 1))
-        packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+        packer = zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         name = f"{task.partitionId():06d}-{task.taskAttemptId()}.ids"
         out, keys, sizes, counts = None, [], [], []
         for batch in batches:
             out = out or store.open_output_stream(f"{root}/{name}")
-            for part in _slices(batch, 1):
+            for part in by_bytes(batch, 1, BATCH_BYTES):
                 keys.append(part.column(0))
                 bounds, ids = own.encode(part.column(1))
                 ids = ids.astype(kind)

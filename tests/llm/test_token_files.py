@@ -15,7 +15,7 @@ from hiresight.llm import token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", None, " ", "  ", "a", " a", "a ", "  a   b ", "a\tb\n\n c", "a \n b", "it's we'll 'S", "é é ​x", "\x1c \x1f\x85 b", "漢字 🙂🙂",
-       "x\r\n\r\n  y", "1234.5 abc123def", "<|endoftext|>", "hello<|endoftext|> world", "!!! $$$ ***", "　 a  b", "O'Neill's"]
+       "x\r\n\r\n  y", "1234.5 abc123def", "<|endoftext|>", "hello<|endoftext|> world", "a \n <|endoftext|><|endoftext|>  b<|endof", "!!! $$$ ***", "　 a  b", "O'Neill's"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,6 @@ def tokenizers():
     with open(PATH, encoding="utf-8") as file:
         text = file.read()
     library = Tokenizer.from_str(text)
-    library.encode_special_tokens = True
     return token_files.BatchTokenizer(text), library
 
 
@@ -80,3 +79,9 @@ def test_samples_reach_the_end_of_long_texts(spark):
     got = [r[0] for r in df.orderBy("i").select(token_files._sample(df["text"])).collect()]
     assert got[:2] == texts[:2] and got[3] is None
     assert len(got[2]) == 20_000 and got[2].startswith("a") and got[2].endswith("bend")
+
+
+def test_few_rows_are_drawn_for_the_dictionary(spark, tokenizers):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('word ', id % 50) AS text")
+    with open(PATH, encoding="utf-8") as file:
+        assert token_files.train_dictionary(docs, file.read(), "doc_id", "text")
