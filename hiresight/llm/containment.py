@@ -3,9 +3,8 @@
 A sketch keeps every shingle hash below a fixed share of the hash range.  The
 sketch of a long text is therefore longer, the union of two sketches is the
 sketch of the joint shingles, and the overlap of two sketches estimates how
-much of the shorter text the longer one holds.  A short text has few hashes,
-and a longer one must have kept the same ones to be compared with it; so all
-are kept unless a smaller share is asked for.
+much of the shorter text the longer one holds.  Half of all hashes are kept: a
+text of n shingles is off by about sqrt(c * (1 - c) / n) at containment c.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.window import Window
 from hiresight.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-KEPT_SHARE = 1.0
+KEPT_SHARE = 0.5
 BLOCK_ROWS = 2000
 MAX_BLOCKS = 10_000
 
@@ -36,8 +35,8 @@ def sketch(text: Column, words: int = SHINGLE_WORDS, share: float = KEPT_SHARE)
 
     A text with fewer words has one shingle, all of it.  If no hash is low
     enough the smallest is kept, so a sketch is never empty; null and
-    wordless texts share one sketch.  A share under 1 suits only texts with
-    many times 1 / ``share`` words: shorter ones may miss what they have in common.
+    wordless texts share one sketch.  Texts with few times 1 / ``share`` words
+    may miss what they have in common; a share of 1 keeps all.
     """
     split = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hiresight.llm import containment as c
@@ -14,6 +15,17 @@ def shingles(text, k=5):
     return {tuple(words[i:i + k]) for i in range(max(1, len(words) - k + 1))}
 
 
+def plain_sketch(text, share):
+    """The kept hashes of the shingles, or the smallest of all."""
+    hashes = []
+    for shingle in shingles(text):
+        h = 42
+        for word in shingle:
+            h = xxhash.xxh64_intdigest(word.encode(), h)
+        hashes.append(h - (h >> 63 << 64))
+    return {h for h in hashes if h < -(1 << 63) + share * (1 << 64)} or {min(hashes)}
+
+
 def test_estimates_between_unequal_texts(spark):
     rng = random.Random(2)
     long = [f"w{rng.randrange(9999)}" for _ in range(20_000)]
@@ -39,7 +51,7 @@ def test_short_texts_inside_long_ones(spark):
         part = long[at:at + n]
         rows += [(" ".join(part), " ".join(long)), (" ".join(part + ["other"] * (n // 2)), " ".join(long))]
     df = spark.createDataFrame(rows, "a string, b string")
-    for text, other, near in df.select("a", "b", c.containment(c.sketch(F.col("a")), c.sketch(F.col("b")))).collect():
+    for text, other, near in df.select("a", "b", c.containment(c.sketch(F.col("a"), share=1), c.sketch(F.col("b"), share=1))).collect():
         a, b = shingles(text), shingles(other)
         assert near == pytest.approx(len(a & b) / len(a))
 
@@ -79,7 +91,7 @@ def test_documents(spark, tmp_path):
         assert r["n_chars"] == len(text)
         assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         for near, other in ((r["near_edited"], edited), (r["near_next"], follower)):
-            one, two = shingles(text), shingles(other)
+            one, two = plain_sketch(text, 0.5), plain_sketch(other, 0.5)
             assert near == pytest.approx(len(one & two) / min(len(one), len(two)))
         assert (r["fingerprint"] == r["edited_fingerprint"]) or text != edited
     assert got[0]["fingerprint"] == got[12]["fingerprint"] != got[3]["fingerprint"]
