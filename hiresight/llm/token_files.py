@@ -43,7 +43,7 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 20_000
 SAMPLE_PIECES = 5
 DICTIONARY_BYTES = 32 << 10
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 24 << 20
 KNOWN_CHUNKS = 700_000
 WHITE = "\t-\r \x85\xa0  -     　"
 #: The split pattern of the byte-level vocabulary.
@@ -64,6 +64,7 @@ class BatchTokenizer:
         names = {i: t for t, i in self.library.get_vocab(with_added_tokens=False).items()}
         self.size = max(self.library.get_vocab().values()) + 1
         self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.shortest = min(map(len, self.added), default=0)
         names |= {i: token.content for i, token in self.library.get_added_tokens_decoder().items()}
         self.id_bytes = np.array([len(names.get(i, "")) for i in range(self.size)])
         self.known: dict[str, bytes] = {}  # chunks of text and the bytes of their ids
@@ -77,7 +78,8 @@ class BatchTokenizer:
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode the distinct words of new chunks in one call; the bytes of the ids tell where each word ends."""
-        split = [[c] if c.isalpha() or c[:1] == " " and c[1:].isalpha() else self._words(c) for c in chunks]
+        split = [[c] if c.isalpha() or c[:1] == " " and c[1:].isalpha() else WORDS.findall(c) if len(c) < self.shortest else self._words(c)
+                 for c in chunks]
         words = list(dict.fromkeys(chain.from_iterable(split)))
         found = self.library.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(found, dtype=np.int32)
