@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,16 +68,16 @@ def keyword_counts_by_source(tables: Mapping[str, DataFrame], min_length: int =
             .groupBy("source", "word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def keywords_ranked(counts: DataFrame) -> DataFrame:
-    """All words by descending count, ties by word in code-point order."""
-    return counts.orderBy(F.desc("count"), F.asc("word"))
+def by_count() -> list[Column]:
+    """Order of words: by descending count, ties by word in code-point order."""
+    return [F.desc("count"), F.asc("word")]
 
 
 def keywords_top(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words with their rank.  Planned as a top-k
     (``TakeOrderedAndProject``): each task keeps ``k`` rows, no full sort."""
-    top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
-    w = Window.orderBy(F.desc("count"), F.asc("word"))
+    top = counts.orderBy(*by_count()).limit(k)
+    w = Window.orderBy(*by_count())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
 
 

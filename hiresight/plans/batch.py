@@ -74,9 +74,9 @@ def distinct_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def location_job_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Postings per exact location; written as sorted tab-separated text."""
-    result = counts.jobs_per_location(read_table(spark, base_dir, "job_postings")).orderBy("location")
+    result = counts.jobs_per_location(read_table(spark, base_dir, "job_postings"))
     return write_then_return(spark, "location_job_counts", result,
-                             lambda df, p: sink_kv_text(df, p, "location", "count"), out_dir)
+                             lambda df, p: sink_kv_text(df, p, "location", "count"), out_dir, ["location"])
 
 
 # ---------------------------------------------------------------- titles and companies
@@ -92,9 +92,9 @@ def short_titles(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 def role_job_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Postings per exact title; written as tab-separated text sorted by title."""
-    result = counts.jobs_per_role(read_table(spark, base_dir, "job_postings")).orderBy("title")
+    result = counts.jobs_per_role(read_table(spark, base_dir, "job_postings"))
     return write_then_return(spark, "role_job_counts", result,
-                             lambda df, p: sink_kv_text(df, p, "title", "count"), out_dir)
+                             lambda df, p: sink_kv_text(df, p, "title", "count"), out_dir, ["title"])
 
 
 def company_job_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -226,8 +226,8 @@ def _layouts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 def keyword_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every word of four or more characters over all layouts, most frequent
     first; written as CSV."""
-    result = keywords.keywords_ranked(keywords.keyword_counts_all(_layouts(spark, base_dir)))
-    return write_then_return(spark, "keyword_ranking", result, sink_csv, out_dir)
+    result = keywords.keyword_counts_all(_layouts(spark, base_dir))
+    return write_then_return(spark, "keyword_ranking", result, sink_csv, out_dir, keywords.by_count())
 
 
 def top_keywords(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -244,18 +244,18 @@ def keyword_counts_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_count_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classic word count over raw export lines; written as sorted key and count."""
-    result = keywords.word_count(read_table(spark, base_dir, "posting_lines").select("value")).orderBy("word")
+    result = keywords.word_count(read_table(spark, base_dir, "posting_lines").select("value"))
     return write_then_return(spark, "word_count_lines", result,
-                             lambda df, p: sink_kv_text(df, p, "word", "count"), out_dir)
+                             lambda df, p: sink_kv_text(df, p, "word", "count"), out_dir, ["word"])
 
 
 def positional_field_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Third comma-separated field of raw lines, counted; written as sorted
     key and count."""
     lines = read_table(spark, base_dir, "posting_lines").select("value")
-    result = keywords.positional_field_counts(lines).orderBy("field")
+    result = keywords.positional_field_counts(lines)
     return write_then_return(spark, "positional_field_counts", result,
-                             lambda df, p: sink_kv_text(df, p, "field", "count"), out_dir)
+                             lambda df, p: sink_kv_text(df, p, "field", "count"), out_dir, ["field"])
 
 
 def uppercase_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

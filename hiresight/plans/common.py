@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hiresight.runtime import run_dir, run_time, stored
 from hiresight.sources.tables import read_table
@@ -21,12 +21,16 @@ def resolve_now(now: _dt.datetime | None) -> _dt.datetime:
 
 
 def write_then_return(spark: SparkSession, job: str, df: DataFrame,
-                      writer: Callable[[DataFrame, str], None], out_dir: str | None = None) -> DataFrame:
+                      writer: Callable[[DataFrame, str], None], out_dir: str | None = None,
+                      order: Sequence[str | Column] = ()) -> DataFrame:
     """Write ``df`` with ``writer`` to a new folder of this run and return its rows.
 
     The rows are stored as a table first, so that the job runs once, leaves
-    nothing in the executors' memory and survives their loss.
+    nothing in the executors' memory and survives their loss.  A stored table
+    has no order, so ``order`` sorts what is written and returned.
     """
     kept = stored(df, job)
+    if order:
+        kept = kept.orderBy(*order)
     writer(kept, out_dir or run_dir(spark, job))
     return kept
