@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,16 @@ def first_character(text: Column) -> Column:
     return F.substring(F.regexp_replace(text, r"\A[ \t\r\n]+", ""), 1, 1)
 
 
+def message_elements(value: Column) -> Column:
+    """The elements of a message value as JSON texts: those of an array, or a
+    lone object.  Null for anything that is not one whole JSON array or object."""
+    text = value.cast("string")
+    # As the first of two elements, a text with anything behind its end leaves no list of two.
+    single = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<string>")) == 2
+    return (F.when(single & (first_character(text) == "["), F.from_json(text, "array<string>"))
+            .when(single & (first_character(text) == "{"), F.array(text)))
+
+
 def message_postings(value: Column, fields: Sequence[str] = POSTING_FIELDS) -> Column:
     """The postings of a message value as an array of structs with ``fields``.
 
@@ -39,13 +49,8 @@ def message_postings(value: Column, fields: Sequence[str] = POSTING_FIELDS) -> C
     """
     text = value.cast("string")
     posting = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    # As the first of two elements, a text with anything behind its end leaves no list of two.
-    whole = F.concat(F.lit("["), text, F.lit(",null]"))
-    usual = F.from_json(whole, T.ArrayType(T.ArrayType(posting)))
-    single = F.size(F.from_json(whole, "array<string>")) == 2
-    elements = (F.when(single & (first_character(text) == "["), F.from_json(text, "array<string>"))
-                .when(single & (first_character(text) == "{"), F.array(text)))
-    one_by_one = F.transform(elements, lambda e: F.from_json(F.when(first_character(e) == "{", e), posting))
+    usual = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(T.ArrayType(posting)))
+    one_by_one = F.transform(message_elements(value), lambda e: F.from_json(F.when(first_character(e) == "{", e), posting))
     return F.coalesce(F.when(F.size(usual) == 2, usual[0]), one_by_one)
 
 
@@ -197,3 +202,35 @@ def rescrape_changes(postings: DataFrame) -> DataFrame:
         F.col("_key").alias("joburl"), "versions", "titles", "salaries",
         F.col("first.title").alias("first_title"), F.col("latest.title").alias("latest_title"),
         F.col("first.salary").alias("first_salary"), F.col("latest.salary").alias("latest_salary"))
+
+
+#: JSON types by the first word of a variant's schema; all others are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+
+
+def field_report(records: DataFrame) -> DataFrame:
+    """The fields that postings really carry: field, json_type, known, postings,
+    share of all postings and first_seen.
+
+    Every element that is an object counts, re-deliveries too.  A field named
+    twice counts by its last value; the fields of the fixed schema that a
+    posting lacks count as ``absent``.
+    """
+    elements = records.select("timestamp", F.explode(message_elements(F.col("value"))).alias("e")).where(first_character(F.col("e")) == "{")
+    fields = elements.select("timestamp", F.map_entries(F.from_json("e", "map<string,variant>")).alias("f")).where("f is not null")
+    names = F.col("f.key")
+    last = F.filter("f", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.greatest(F.size(names), F.lit(1))), f["key"]))
+    kind = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+
+    def typed(f: Column) -> Column:
+        found = F.regexp_extract(F.coalesce(F.schema_of_variant(f["value"]), F.lit("VOID")), "^[A-Z]+", 0)
+        return F.struct(f["key"].alias("field"), F.coalesce(F.try_element_at(kind, found), F.lit("number")).alias("json_type"))
+
+    absent = F.transform(F.array_except(F.array(*map(F.lit, POSTING_FIELDS)), names),
+                         lambda n: F.struct(n.alias("field"), F.lit("absent").alias("json_type")))
+    seen = fields.select("timestamp", F.explode(F.concat(F.transform(last, typed), absent)).alias("s")).groupBy("s.field", "s.json_type").agg(
+        F.count(F.lit(1)).alias("postings"), F.min("timestamp").alias("first_seen"))
+    every = Window.partitionBy()  # a row for each field and type
+    total = F.sum(F.when(F.col("field") == POSTING_FIELDS[0], F.col("postings"))).over(every)
+    return seen.select("field", "json_type", F.col("field").isin(POSTING_FIELDS).alias("known"), "postings",
+                       (F.col("postings") / total).alias("share"), "first_seen")

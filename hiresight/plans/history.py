@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiresight.functions.parse import utc_month
 from hiresight.functions.text import normalise_title
 from hiresight.operators import feed, history, keywords, stated_salaries
+from hiresight.operators.salary_trend import SalaryTrend
 from hiresight.plans.feed import feed_records
 from hiresight.runtime import run_dir, stored
 from hiresight.sources.tables import read_table
@@ -70,6 +72,17 @@ def salary_per_job_all_sources(spark: SparkSession, base_dir: str, out_dir: str
     return stated_salaries.salary_per_title(rows)
 
 
+def salary_trend_by_title(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Median pay per title, currency, pay period and month, over three months.
+
+    With the ``work_dir`` of an earlier run only new postings are taken in."""
+    trend = SalaryTrend(spark, work_dir or run_dir(spark, "salary_trend_by_title"))
+    postings = read_table(spark, base_dir, "job_postings").select(
+        "job_id", normalise_title("title").alias("title"), utc_month("original_listed_time").alias("month"), stated_salaries.salary_from_figures().alias("s"))
+    trend.load(postings.where("s.salary is not null and title != ''").select("job_id", "title", "month", "s.*"))
+    return trend.medians()
+
+
 # ---------------------------------------------------------------- reference SQL
 
 OPEN_JOBS_DAILY_SQL = r"""

@@ -32,7 +32,7 @@ from hiresight.sinks.files import sink_text
 from hiresight.sinks.keyed import CountTable, KeyedTable
 from hiresight.sources.streams import stream_table
 from hiresight.sources.tables import read_table
-from hiresight.streaming import feed_streams, location_streams, word_streams
+from hiresight.streaming import closings, feed_streams, location_streams, word_streams
 from hiresight.streaming.runner import finish, start
 
 LINES_SCHEMA = T.StructType([
@@ -213,6 +213,18 @@ def live_rescrape_alerts(spark: SparkSession, base_dir: str, work_dir: str | Non
     return alerts.current()
 
 
+def live_closed_jobs(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                     max_files: int | None = None, *, records: DataFrame | None = None,
+                     trigger: dict | None = None, days: int = 30) -> DataFrame:
+    """Closings of jobs that were not scraped again for ``days`` days, and of
+    those that reopened since.  ``closings.closed_jobs`` reads the same rows
+    from ``work_dir``/scrapes after any micro-batch."""
+    d = _dir(spark, "live_closed_jobs", work_dir)
+    table = closings.scrape_table(spark, f"{d}/scrapes")
+    finish([closings.follow_scrapes(_records(spark, base_dir, "feed_messages", max_files, records), table, f"{d}/checkpoint", days, trigger)])
+    return closings.closed_jobs(table, days)
+
+
 # ---------------------------------------------------------------- locations topic
 
 def live_trending_locations(spark: SparkSession, base_dir: str, work_dir: str | None = None,

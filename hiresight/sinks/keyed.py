@@ -3,14 +3,15 @@
 Every write adds a folder that holds its own rows only, numbered by version
 (for a stream, by micro-batch).  Reading merges the folders: per key the row
 of the highest order wins, or for counts the sum of all changes.  ``fold``
-merges the folders so far into one, so that readers need fewer of them.
+merges the folders so far into one, so that readers need fewer of them; a
+table folds itself after every ``FOLD_AFTER`` folders.
 Nothing is deleted or overwritten: a reader keeps its rows for as long as it
 likes, and a replayed version is written once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from pyspark.sql import types as T
 from hiresight.sinks import fs
 
 
+FOLD_AFTER = 50
+
+
 class _Folders:
     """Numbered folders of rows; a ``base`` replaces all before it."""
 
@@ -39,9 +43,15 @@ class _Folders:
         done = self.committed()
         version = max(done, default=-1) + 1 if version is None else version
         if version not in done:
+            names = list(done.values())
+            if kind == "rows" and len(names) - max((i for i, n in enumerate(names) if n.startswith("base=")), default=0) > FOLD_AFTER:
+                self.fold()
             rows.write.mode("overwrite").parquet(f"{self.path}/{kind}={version:012d}")
         return version
 
+    def fold(self) -> None:
+        """Write the merged rows as one folder that later reads start from; without a merge, nothing."""
+
     def rebase(self, rows: DataFrame) -> None:
         """Let ``rows``, the merge of all folders, stand for them under the last one's version."""
         version = max(self.committed())
@@ -101,17 +111,22 @@ class KeyedTable(_Folders):
         """Write the complete table as one new version."""
         return self.write(rows.select(*self.schema.names, F.lit(version or 0).alias("_version")), version, "base")
 
-    def _merged(self, before: int | None = None) -> DataFrame | None:
+    def _merged(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
         rows = self.read(before)
         if rows is None:
             return None
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
         kept = [c for c in rows.columns if c.startswith("_")]  # _version, and _order where one was given
         rows = rows.select(*self.schema.names, F.struct(*kept).alias("_kept"), F.struct(*sorted(kept)).alias("_order"))
         return self._winners(rows, [*self.schema.names, "_kept"]).select(*self.schema.names, "_kept.*")
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version; empty if nothing is stored."""
-        merged = self._merged(before)
+    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before a version; empty if nothing is stored.
+
+        ``only`` holds the keys (or some of the key columns) whose rows are wanted; no others are merged.
+        """
+        merged = self._merged(before, only)
         return self.none() if merged is None else merged.select(*self.schema.names)
 
     def fold(self) -> None:
@@ -143,3 +158,30 @@ class CountTable(_Folders):
         """Write the sums as one folder that later reads start from."""
         if self.committed():
             self.rebase(self.current())
+
+
+class SummaryTable(_Folders):
+    """Summaries per key that merge, such as sums, extremes and sketches.
+
+    ``merge`` names the aggregate that joins two values of each column that is
+    no key.  Writers add summaries of new rows only, without reading the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, merge: Mapping[str, Callable[[str], Column]]):
+        super().__init__(spark, path, schema)
+        self.merge = dict(merge)
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        keys = [c for c in self.schema.names if c not in self.merge]
+        return rows.groupBy(*keys).agg(*[join(c).alias(c) for c, join in self.merge.items()]).select(*self.schema.names)
+
+    def add(self, summaries: DataFrame, version: int | None = None) -> int:
+        return self.write(self._joined(summaries), version)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        rows = self.read(before)
+        return self.none() if rows is None else self._joined(rows)
+
+    def fold(self) -> None:
+        if self.committed():
+            self.rebase(self.current())

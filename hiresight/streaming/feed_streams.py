@@ -134,8 +134,8 @@ def latest_group_counts(records: DataFrame, group_field: str, jobs: KeyedTable,
         version = batch_id + 1
         jobs.upsert(batch, [F.col(c) for c in feed.RECENCY], version)
         touched = batch.select("job").distinct()
-        now = jobs.current(version + 1).join(touched, "job", "left_semi").select("job", "grp", F.lit(1).alias("n"))
-        before = jobs.current(version).join(touched, "job", "left_semi").select("job", "grp", F.lit(-1).alias("n"))
+        now = jobs.current(version + 1, touched).select("job", "grp", F.lit(1).alias("n"))
+        before = jobs.current(version, touched).select("job", "grp", F.lit(-1).alias("n"))
         counts.add(now.unionByName(before).select(F.col("grp").alias(group_field), F.col("n").alias("jobs")), version)
 
     return start(keyed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
@@ -157,7 +157,7 @@ def rescrape_alerts(records: DataFrame, scrapes: KeyedTable, alerts: KeyedTable
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         scrapes.upsert(batch, [F.col(c) for c in feed.RECENCY], version)
-        known = scrapes.current(version + 1).join(batch.select("joburl").distinct(), "joburl", "left_semi")
+        known = scrapes.current(version + 1, batch.select("joburl").distinct())
         recency = F.struct(*feed.RECENCY)
         last = known.groupBy("joburl").agg(F.max_by(F.struct("pair", "title", "salary", "timestamp"), recency).alias("last"))
         earlier = known.join(last, "joburl").where(F.col("pair") != F.col("last.pair"))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from hiresight.plans import batch, feed, live, models, report
+from hiresight.plans import batch, feed, history, live, market, models, report
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def empty_tables(spark, sf0001, tmp_path_factory):
 
 
 def all_jobs():
-    for module in (batch, feed, live, models, report):
+    for module in (batch, feed, history, live, market, models, report):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 if list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]:
