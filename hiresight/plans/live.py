@@ -32,7 +32,7 @@ from hiresight.sinks.files import sink_text
 from hiresight.sinks.keyed import CountTable, KeyedTable
 from hiresight.sources.streams import stream_table
 from hiresight.sources.tables import read_table
-from hiresight.streaming import closings, feed_streams, location_streams, word_streams
+from hiresight.streaming import closings, feed_streams, location_streams, rising_words, word_streams
 from hiresight.streaming.runner import finish, start
 
 LINES_SCHEMA = T.StructType([
@@ -225,6 +225,17 @@ def live_closed_jobs(spark: SparkSession, base_dir: str, work_dir: str | None =
     return closings.closed_jobs(table, days)
 
 
+def live_rising_words(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                      max_files: int | None = None, *, records: DataFrame | None = None,
+                      trigger: dict | None = None) -> DataFrame:
+    """The twenty words whose share of the postings rises most, this week
+    against the last months, kept in a sketch of fixed size."""
+    d = _dir(spark, "live_rising_words", work_dir)
+    words = rising_words.RisingWords(spark, d)
+    finish([rising_words.follow_words(_records(spark, base_dir, "feed_messages", max_files, records), words, f"{d}/checkpoint", trigger)])
+    return words.top()
+
+
 # ---------------------------------------------------------------- locations topic
 
 def live_trending_locations(spark: SparkSession, base_dir: str, work_dir: str | None = None,
