@@ -14,6 +14,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -67,17 +68,18 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
     Lines that are no header are passed over.  A last record that is cut off
     comes with what there is of it.
     """
-    names = ARC_FIELDS["1"]
+    names, opened = ARC_FIELDS["1"], False
     while line := stream.readline():
         parts = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(names) - 1)
-        if line.startswith(b"filedesc://"):
+        about_file = line.startswith(b"filedesc://") and not opened  # a later page may have such an address
+        if about_file:
             parts = line.decode("utf-8", "replace").split()
         elif len(parts) < len(names):
             continue
         if not parts[-1].isdecimal():
             continue
-        content = stream.read(int(parts[-1]))
-        if line.startswith(b"filedesc://"):
+        content, opened = stream.read(int(parts[-1])), True
+        if about_file:
             about = content.decode("utf-8", "replace").split("\n")
             named = about[1].split() if len(about) > 1 else []
             names = named if "Archive-length" in named else ARC_FIELDS.get(about[0][:1], names)
@@ -89,11 +91,34 @@ def base32_sha1(data: bytes) -> str:
     return b32encode(hashlib.sha1(data).digest()).decode()
 
 
+class _Unpacked(io.RawIOBase):
+    """The contents of a gzip file, up to where it breaks off."""
+
+    def __init__(self, raw: BinaryIO):
+        self.raw, self.left, self.unpacker = raw, b"", zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            if self.unpacker.eof:  # the next member follows, or zeros that fill up the file
+                self.left, self.unpacker = self.left.lstrip(b"\0"), zlib.decompressobj(wbits=31)
+            self.left = self.left or self.raw.read(1 << 16)
+            if not self.left:
+                return 0
+            data = self.unpacker.decompress(self.left, len(buffer))
+            self.left = self.unpacker.unconsumed_tail or self.unpacker.unused_data
+            if data:
+                buffer[:len(data)] = data
+                return len(data)
+
+
 def _open(path: str) -> BinaryIO:
     """A file of any file system pyarrow knows, unpacked if its name ends in .gz."""
     store, name = pyarrow.fs.FileSystem.from_uri(path)
     raw = store.open_input_stream(name, compression=None)
-    return io.BufferedReader(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw)
+    return io.BufferedReader(_Unpacked(raw) if path.endswith(".gz") else raw, 1 << 16)
 
 
 def _record_id(path: str, place: int) -> str:

@@ -67,3 +67,20 @@ def test_warc_records_are_well_formed(converted):
 def test_no_archives(spark, tmp_path):
     none = archives.convert_archives(spark.createDataFrame([], "path string"), f"file://{tmp_path}/out", "X-Key")
     assert archives.read_archives(none, "X-Key").count() == 0
+
+
+@pytest.mark.parametrize("end", [1, 9, 30, 200, 5000])
+def test_packed_file_that_breaks_off(tmp_path, end):
+    members = [record(f"u{k}", bytes(range(256)) * 40 + b"%d" % k, " 200 - - 0 b") for k in range(3)]
+    data = gzip.compress(V2) + b"".join(map(gzip.compress, members)) + b"\0" * 7
+    (tmp_path / "whole.arc.gz").write_bytes(data)
+    (tmp_path / "cut.arc.gz").write_bytes(data[:-7 - end])
+    whole = list(archives.read_arc(archives._open(f"file://{tmp_path}/whole.arc.gz")))
+    got = list(archives.read_arc(archives._open(f"file://{tmp_path}/cut.arc.gz")))
+    assert len(whole) == 3 and all(r.whole for r in whole)
+    assert got[:2] == (whole[:2] if len(got) > 1 else got) and all(w.content.startswith(g.content) for w, g in zip(whole, got))
+
+
+def test_page_with_the_address_of_a_version_record():
+    data = V2 + record("filedesc://page", b"kept", " 200 - - 0 b.arc") + record("http://z/", b"too", " 200 - - 0 b.arc")
+    assert [r.content for r in archives.read_arc(io.BytesIO(data))] == [b"kept", b"too"]
