@@ -88,8 +88,8 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
                           max_iter: int = 30) -> DataFrame:
     """Train a linear model of log yearly salary on title, location,
     experience level, currency and skills of postings with a salary above 0,
-    and score every posting.  A robust loss keeps misread salaries, however
-    large or small, from pulling the fit.
+    and score every posting.  Salaries beyond the outer hundredths count as
+    those, so that misread ones, however large or small, do not pull the fit.
 
     Returns ``job_id, split, yearly_salary, predicted_salary``.
     """
@@ -113,11 +113,13 @@ def salary_estimate_model(postings: DataFrame, num_features: int = 1 << 14, reg_
         FeatureHasher(inputCols=["location", "level", "currency"], outputCol="categories", numFeatures=1 << 14),
         VectorAssembler(inputCols=["title_tfidf", "skills_tfidf", "categories"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
-                         elasticNetParam=0.0, tol=1e-4, loss="huber"),
+                         elasticNetParam=0.0, tol=1e-4, solver="l-bfgs"),
     ]
     train = docs.where(F.col("split") == "train")
     if train.isEmpty():
         return docs.select("job_id", "split", "yearly_salary", F.lit(None).cast("double").alias("predicted_salary"))
+    low, high = train.agg(F.percentile_approx("label", [0.01, 0.99])).first()[0]
+    train = train.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
     scored = Pipeline(stages=stages).fit(train).transform(docs)
     return scored.select("job_id", "split", "yearly_salary", F.exp("prediction").alias("predicted_salary"))
 
