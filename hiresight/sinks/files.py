@@ -30,10 +30,10 @@ def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str
 
 def sink_kv_text(df: DataFrame, path: str, key: str, value: str, mode: str = "overwrite") -> None:
     """Tab-separated key and value per line, no header, as classic
-    map-reduce output.  Rows keep the DataFrame's order."""
-    line = F.concat_ws("\t", F.coalesce(F.col(key).cast("string"), F.lit("")),
-                       F.coalesce(F.col(value).cast("string"), F.lit("")))
-    df.select(line.alias("value")).write.mode(mode).text(path)
+    map-reduce output.  Rows keep the DataFrame's order.  Tabs and line breaks
+    become spaces, so that every row is one line of two fields; null is empty."""
+    fields = [F.regexp_replace(F.coalesce(F.col(c).cast("string"), F.lit("")), r"[\t\r\n]", " ") for c in (key, value)]
+    df.select(F.concat_ws("\t", *fields).alias("value")).write.mode(mode).text(path)
 
 
 def sink_json_lines(df: DataFrame, path: str, mode: str = "append") -> None:

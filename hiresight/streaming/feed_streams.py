@@ -74,8 +74,10 @@ def distinct_values_stream(values: DataFrame, column: str, alias: str) -> DataFr
 
 def sink_text_stream(sdf: DataFrame, column: str, path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Append one value per line to a text folder with the exactly-once file sink."""
-    return start(sdf.select(F.col(column).alias("value")).writeStream.format("text").option("path", path),
+    """Append one value per line to a text folder with the exactly-once file
+    sink.  Nulls are dropped and line breaks become spaces."""
+    lines = sdf.where(F.col(column).isNotNull()).select(replace_newlines(column).alias("value"))
+    return start(lines.writeStream.format("text").option("path", path),
                  checkpoint, trigger)
 
 

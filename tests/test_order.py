@@ -1,5 +1,7 @@
 """Sorted jobs return and write sorted rows, however many files hold them."""
 
+import re
+
 import pytest
 
 from hiresight.plans import batch
@@ -26,6 +28,6 @@ def test_sorted(spark, sf0001, scratch, many_files, name):
     assert len(rows) > 4 and rows == sorted(rows, key=JOBS[name])
     written = spark.sparkContext.wholeTextFiles(f"{scratch}/out/part-*").sortByKey().values().collect()
     assert len(written) > 1
-    if name != "keyword_ranking":  # lines of keys that hold no line break or tab themselves
-        keys = [line.split("\t")[0] for text in written for line in text.split("\n") if line.count("\t") == 1]
-        assert [k for k in keys if k] == [r[0] for r in rows if r[0] and not {"\n", "\t"} & set(r[0])]
+    if name != "keyword_ranking":
+        lines = [line for text in written for line in text.split("\n") if line]
+        assert lines == [f"{re.sub('[\\t\\r\\n]', ' ', r[0] or '')}\t{r[1]}" for r in rows]
