@@ -74,7 +74,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal all documents into 24 shards of equal row counts.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 8; a null text has
-    no bytes), text_crc32 (null for a null text), law (``rows``: counts differ by
+    no bytes), text_crc32 (0 for a null text), law (``rows``: counts differ by
     one at most), shard, slot and grown_shard (null under this law).
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
