@@ -32,7 +32,7 @@ from hiresight.sinks.files import sink_text
 from hiresight.sinks.keyed import CountTable, KeyedTable
 from hiresight.sources.streams import stream_table
 from hiresight.sources.tables import read_table
-from hiresight.streaming import closings, feed_streams, location_streams, rising_words, word_streams
+from hiresight.streaming import closings, feed_streams, first_sightings, location_streams, rising_words, word_streams
 from hiresight.streaming.runner import finish, start
 
 LINES_SCHEMA = T.StructType([
@@ -195,6 +195,18 @@ def approx_live_distinct_titles(spark: SparkSession, base_dir: str, work_dir: st
     return table.current().select("approx_titles")
 
 
+def live_first_titles(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                      max_files: int | None = None, *, records: DataFrame | None = None,
+                      trigger: dict | None = None) -> DataFrame:
+    """Each feed title the first time it appears, found with a filter of fixed
+    size: no title comes twice, and fewer than one in a thousand is missed."""
+    d = _dir(spark, "live_first_titles", work_dir)
+    titles = feed_streams.feed_titles(_records(spark, base_dir, "feed_messages", max_files, records))
+    seen = first_sightings.seen_values(spark, f"{d}/seen")
+    finish([first_sightings.follow_new_values(titles, "title", f"{d}/titles", seen, f"{d}/checkpoint", trigger=trigger)])
+    return spark.read.schema("value string, batch long").text(f"{d}/titles").select(F.col("value").alias("title"))
+
+
 def live_rescrape_alerts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                          max_files: int | None = None, *, records: DataFrame | None = None,
                          trigger: dict | None = None, writer: feed_streams.BatchWriter | None = None) -> DataFrame:

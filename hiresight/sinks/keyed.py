@@ -178,9 +178,12 @@ class SummaryTable(_Folders):
     def add(self, summaries: DataFrame, version: int | None = None) -> int:
         return self.write(self._joined(summaries), version)
 
-    def current(self, before: int | None = None) -> DataFrame:
+    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The merged summaries; with ``only``, those of the keys that it holds."""
         rows = self.read(before)
-        return self.none() if rows is None else self._joined(rows)
+        if rows is None:
+            return self.none()
+        return self._joined(rows if only is None else rows.join(only, only.columns, "left_semi"))
 
     def fold(self) -> None:
         if self.committed():
