@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from hiresight.llm.batches import by_bytes
 from hiresight.llm.token_files import WHITE, WORDS
+from hiresight.llm.windows import encode_in_windows
 from hiresight.sources.tables import read_table
 
 KNOWN_PIECES = 700_000
 KNOWN_CHARS = 100
+#: Longer words are encoded in windows of this size.
+WINDOW_BYTES = 1 << 19
 PLACE = (1 << 32) - 1
 ID_BITS = 24
 ID = (1 << ID_BITS) - 1
@@ -87,6 +90,17 @@ class PairEncoder(dict):
 
     def merge(self, data: bytes) -> array:
         """The ids of one word."""
+        if len(data) <= WINDOW_BYTES:
+            return self._merge(data)
+
+        def part(first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+            ids = np.frombuffer(self._merge(data[first:last]), dtype=np.int32)
+            sizes = np.fromiter((len(self.pieces[i]) for i in ids), np.int64, len(ids))
+            return first + np.cumsum(sizes) - sizes, ids
+
+        return array("i", encode_in_windows(part, len(data), WINDOW_BYTES)[1].tobytes())
+
+    def _merge(self, data: bytes) -> array:
         find, ids = self.merges.get, list(map(self.byte_id.__getitem__, data))
         n = len(ids)
         queue = [found << 32 | i for i, found in enumerate(map(find, zip(ids, ids[1:]))) if found]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -23,6 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiresight.llm.windows import encode_in_windows
 from hiresight.sources.tables import read_table
 
 SPACE = "▁"
@@ -192,6 +193,18 @@ class PieceModel:
                     heappush(heap, e)
         return np.r_[start + np.flatnonzero(alive), stop]
 
+    def _pieces(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ids of the pieces, word ends included; the id is -1 for a character without a piece."""
+        table = self.edges(codes)
+        start = self.relax(codes, table)
+        span = np.diff(np.r_[start, len(codes)])
+        return start, np.where(span == 1, self.char_id[codes[start]], table[start, np.minimum(span, self.longest)]).astype(np.int64)
+
+    def _part_pieces(self, text: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ids of the pieces of a part of one word."""
+        start, piece = self._pieces(np.r_[self.code[text[first:last]], 0])
+        return start[:-1] + first, piece[:-1]
+
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every word, each with a space before it, as offsets and flat ids."""
         lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False) + 2
@@ -201,16 +214,16 @@ class PieceModel:
             j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + INDEX_CHARS, "right")))
             text = np.frombuffer((SPACE + ("\0" + SPACE).join(words[i:j].to_pylist()) + "\0").encode("utf-32-le"), dtype="<u4")
             stops = np.cumsum(lengths[i:j]) - 1
-            codes = self.code[text]
-            codes[stops] = 0
-            table = self.edges(codes)
-            start = self.relax(codes, table)
-            span = np.diff(np.r_[start, len(codes)])
-            single = span == 1
-            piece = np.where(single, self.char_id[codes[start]], table[start, np.minimum(span, self.longest)])
-            real = codes[start] != 0
-            word = np.cumsum(~real)[real]
-            start, piece = start[real], piece[real].astype(np.int64)
+            if len(text) > INDEX_CHARS:  # one long word, and the end behind it
+                start, piece = encode_in_windows(partial(self._part_pieces, text), len(text) - 1, INDEX_CHARS)
+                word = np.zeros(len(start), dtype=np.int64)
+            else:
+                codes = self.code[text]
+                codes[stops] = 0
+                start, piece = self._pieces(codes)
+                real = codes[start] != 0
+                word = np.cumsum(~real)[real]
+                start, piece = start[real], piece[real]
             strange = np.flatnonzero(piece < 0)  # characters without a piece are spelt in bytes
             if len(strange):
                 spelt = [chr(c).encode() for c in text[start[strange]]]
