@@ -1,9 +1,11 @@
 """Exact top-k search by inner product as a Voronoi join.
 
 Pivots cut the space into cells.  Small summaries of the cells bound the k-th
-best score of all queries in a cell from below and the score of any vector
-with them from above.  A vector goes only to the query groups that it may
-still serve, and each group is solved locally, in blocks of bounded size.
+best score of all queries in a cell from below, and their score with the
+vectors of any other cell from above.  Queries of neighbouring cells form
+groups, and vectors of neighbouring cells form blocks.  A query goes only to
+the blocks whose cells may serve it, and a vector only to the groups that it
+may serve itself.  Each pair of a group and a block is solved locally.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ GROUP_QUERIES = 16_384
 BLOCK_VECTORS = 32_768
 SCORES = 1 << 22
 SLACK = 1e-9
+#: Ids are dealt out, and pivots drawn, by a hash below this number.
+SPREAD = 1 << 31
+#: Vectors that are looked at for each pivot chosen.
+DRAWN_PER_PIVOT = 4
 
 
 def matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -62,6 +68,26 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray,
     return tuple(np.concatenate(found, axis=1))
 
 
+def _far_apart(vectors: np.ndarray, wanted: int) -> np.ndarray:
+    """The first vector, then always the one farthest from those chosen, so that no cluster goes without."""
+    chosen, away = [0], np.full(len(vectors), np.inf)
+    while len(chosen) < min(wanted, len(vectors)):
+        away = np.minimum(away, ((vectors - vectors[chosen[-1]]) ** 2).sum(axis=1))
+        chosen.append(int(np.argmax(away)))
+    return vectors[chosen]
+
+
+def _in_neighbouring_order(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in a chain that goes on to the nearest one left."""
+    left, chain = pivots.copy(), []
+    at = 0
+    while len(left):
+        chain.append(left[at])
+        left = np.delete(left, at, axis=0)
+        at = int(np.argmin(((left - chain[-1]) ** 2).sum(axis=1))) if len(left) else 0
+    return np.array(chain)
+
+
 def _assign(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add the nearest pivot as ``cell`` and the distance to it as ``away``."""
     squares = (pivots ** 2).sum(axis=1)
@@ -71,10 +97,10 @@ def _assign(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             x = matrix(batch["vector"], pivots.shape[1])
             cell = np.argmin(squares - 2 * x @ pivots.T, axis=1) if len(x) else np.empty(0, dtype=int)
             away = np.sqrt(((x - pivots[cell]) ** 2).sum(axis=1))
-            yield pa.record_batch([batch["id"], batch["vector"], batch["query"], pa.array(cell, pa.int32()), pa.array(away)],
-                                  names=["id", "vector", "query", "cell", "away"])
+            yield pa.record_batch([*batch.columns, pa.array(cell, pa.int32()), pa.array(away)], names=[*batch.schema.names, "cell", "away"])
 
-    return vectors.mapInArrow(assign, "id long, vector array<double>, query boolean, cell int, away double")
+    return vectors.select("id", "vector", "query", "spread").mapInArrow(
+        assign, "id long, vector array<double>, query boolean, spread long, cell int, away double")
 
 
 def _least_scores(pivots: np.ndarray, radius: np.ndarray, near: list, k: int) -> np.ndarray:
@@ -91,12 +117,19 @@ def _least_scores(pivots: np.ndarray, radius: np.ndarray, near: list, k: int) ->
     return -np.partition(-least, k, axis=1)[:, k]
 
 
-def _query_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every cell its first group and over how many groups its queries are dealt.
+def serving_cells(pivots: np.ndarray, query_radius: np.ndarray, radius: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Table of (query cell, cell): whether a vector of the cell can score as high as ``least`` with a query."""
+    length = np.sqrt((pivots ** 2).sum(axis=1))
+    most = pivots @ pivots.T + query_radius[:, None] * length + (length + query_radius)[:, None] * radius
+    return most + SLACK * np.abs(most) + SLACK >= least[:, None]
 
-    Small cells share a group; no group gets many more than twice ``GROUP_QUERIES``.
+
+def _shares(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every cell its first part and over how many parts its rows are dealt.
+
+    Small neighbouring cells share a part; none gets many more than twice ``size`` rows.
     """
-    return (np.cumsum(counts) - counts) // GROUP_QUERIES, -(-counts // GROUP_QUERIES)
+    return (np.cumsum(counts) - counts) // size, -(-counts // size)
 
 
 def top_k(vectors: DataFrame, k: int) -> DataFrame:
@@ -110,42 +143,60 @@ def top_k(vectors: DataFrame, k: int) -> DataFrame:
     Scores are exact below 2**53.
     """
     vectors = stored(vectors.where("id is not null and vector is not null").groupBy("id")
-                     .agg(F.min("vector").alias("vector"), F.max("query").alias("query")), "vectors")
+                     .agg(F.min("vector").alias("vector"), F.max("query").alias("query"))
+                     .withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(SPREAD))), "vectors")
     n, n_queries, width = vectors.agg(F.count(F.lit(1)), F.count_if("query"), F.max(F.size("vector"))).first()
     width = max(width or 0, 1)
-    # Bounded by MAX_PIVOTS.
     wanted = min(MAX_PIVOTS, int(np.ceil(np.sqrt(n_queries))))
-    drawn = [r[0] for r in vectors.orderBy(F.xxhash64("id")).limit(wanted).select("vector").collect()]
-    pivots = matrix(pa.array(drawn or [[]], pa.list_(pa.float64())), width)
+    looked_at = DRAWN_PER_PIVOT * wanted  # 2,048 at most; the limit on the hash keeps nearly all other rows from being sorted
+    few = vectors.where(F.col("spread") <= 2 * SPREAD * (looked_at + 10) // max(n, 1))
+    drawn = [r[0] for r in few.orderBy("spread", "id").limit(looked_at).select("vector").collect()]
+    pivots = _in_neighbouring_order(_far_apart(matrix(pa.array(drawn or [[]], pa.list_(pa.float64())), width), wanted))
     cells = stored(_assign(vectors, pivots), "cells")
     nearest = Window.partitionBy("cell").orderBy("away", "id")
     near = cells.select("cell", "away", F.row_number().over(nearest).alias("n")).where(F.col("n") <= k + 1).collect()
-    radius, counts = np.zeros(len(pivots)), np.zeros(len(pivots), dtype=int)
-    for cell, away, count in cells.where("query").groupBy("cell").agg(F.max("away"), F.count(F.lit(1))).collect():
-        radius[cell], counts[cell] = away, count
-    least = _least_scores(pivots, radius, near, k)
-    group, parts = _query_groups(counts)
-    blocks = max(1, -(-n // BLOCK_VECTORS))
-    used = counts > 0
-
-    def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    query_radius, radius = np.zeros(len(pivots)), np.zeros(len(pivots))
+    query_counts, counts = np.zeros(len(pivots), dtype=int), np.zeros(len(pivots), dtype=int)
+    for cell, *found in cells.groupBy("cell").agg(F.coalesce(F.max(F.when(F.col("query"), F.col("away"))), F.lit(0.0)), F.max("away"),
+                                                  F.count_if("query"), F.count(F.lit(1))).collect():
+        query_radius[cell], radius[cell], query_counts[cell], counts[cell] = found
+    least = _least_scores(pivots, query_radius, near, k)
+    used = query_counts > 0
+    serving = serving_cells(pivots, query_radius, radius, least) & used[:, None] & (counts > 0)
+    group, groups = _shares(query_counts, GROUP_QUERIES)
+    block, blocks = _shares(counts, BLOCK_VECTORS)
+
+    def part(batch: pa.RecordBatch, first: np.ndarray, among: np.ndarray) -> np.ndarray:
+        cell = batch["cell"].to_numpy()
+        return first[cell] + batch["spread"].to_numpy() % np.maximum(among[cell], 1)
+
+    def send(batch: pa.RecordBatch, rows: np.ndarray, group: np.ndarray, block: np.ndarray) -> pa.RecordBatch:
+        at = pa.array(rows)
+        return pa.record_batch([pa.array(group, pa.int64()), pa.array(block, pa.int64()), batch["id"].take(at), batch["vector"].take(at)],
+                               names=["group", "block", "id", "vector"])
+
+    def send_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send every query to the blocks of the cells that may serve it."""
+        for batch in batches:
+            own, cell = part(batch, group, groups), batch["cell"].to_numpy()
+            for b in range((block + blocks).max()):
+                rows = np.flatnonzero(serving[:, (block <= b) & (b < block + blocks)].any(axis=1)[cell])
+                if len(rows):
+                    yield send(batch, rows, own[rows], np.full(len(rows), b))
+
+    def send_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send every vector to the groups that it may serve."""
         for batch in batches:
-            x = matrix(batch["vector"], width)
-            length = np.sqrt((x ** 2).sum(axis=1))
-            most = x @ pivots.T + length[:, None] * radius
-            serves = (most + SLACK * np.abs(most) + SLACK >= least) & used
-            for g in range((group + parts).max()):
-                row = np.flatnonzero(serves[:, (group <= g) & (g < group + parts)].any(axis=1))
-                yield pa.record_batch([pa.array(np.full(len(row), g), pa.int64()), batch["id"].take(pa.array(row)),
-                                       batch["vector"].take(pa.array(row))], names=["group", "id", "vector"])
-
-    data = cells.mapInArrow(replicate, "group long, id long, vector array<double>").withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    first, among = (F.get(F.from_json(F.lit(str(x.tolist())), "array<bigint>"), F.col("cell")) for x in (group, parts))
-    group_of = first + F.pmod(F.xxhash64("id"), among)
-    queries = cells.where("query").select(group_of.alias("group"), "id", "vector", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+            x, own = matrix(batch["vector"], width), part(batch, block, blocks)
+            most = x @ pivots.T + np.sqrt((x ** 2).sum(axis=1))[:, None] * query_radius
+            serves = (most + SLACK * np.abs(most) + SLACK >= least) & serving.T[batch["cell"].to_numpy()]
+            for g in range((group + groups).max()):
+                rows = np.flatnonzero(serves[:, (group <= g) & (g < group + groups)].any(axis=1))
+                if len(rows):
+                    yield send(batch, rows, np.full(len(rows), g), own[rows])
+
+    sent = "group long, block long, id long, vector array<double>"
+    queries, data = cells.where("query").mapInArrow(send_queries, sent), cells.mapInArrow(send_vectors, sent)
 
     def solve(key: tuple, mine: pa.Table, others: pa.Table) -> pa.Table:
         others = others.sort_by("id")

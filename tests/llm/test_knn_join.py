@@ -37,15 +37,32 @@ def test_matches_brute_force(spark, tmp_path, monkeypatch, group_queries, block_
     assert sorted(map(tuple, got)) == brute_force([(i, whole(v)) for i, v in rows], 5)
 
 
-def test_queries_of_a_large_cell_are_split(monkeypatch):
-    monkeypatch.setattr(knn_join, "GROUP_QUERIES", 10)
+def test_rows_of_a_large_cell_are_split():
     counts = np.array([2, 1000, 0, 5, 9, 31, 1])
     load = np.zeros(200)
-    for count, first, among in zip(counts, *knn_join._query_groups(counts)):
+    for count, first, among in zip(counts, *knn_join._shares(counts, 10)):
         load[first:first + among] += count / max(among, 1)
     assert load.sum() == pytest.approx(counts.sum()) and load.max() <= 20
 
 
+def test_most_cells_are_skipped_where_vectors_cluster(spark, monkeypatch):
+    monkeypatch.setattr(knn_join, "GROUP_QUERIES", 20)
+    monkeypatch.setattr(knn_join, "BLOCK_VECTORS", 100)
+    tables, bounds = [], knn_join.serving_cells
+    monkeypatch.setattr(knn_join, "serving_cells", lambda *x: tables.append(bounds(*x)) or tables[-1])
+    rng = np.random.default_rng(2)
+    # Sixteen clusters at right angles to each other, which share no large inner product.
+    vectors = np.floor(np.eye(16)[rng.integers(16, size=4000)] * 5000 + rng.standard_normal((4000, 16)) * 40)
+    rows = [(i, v.tolist(), i % 10 == 0) for i, v in enumerate(vectors)]
+    got = sorted(map(tuple, knn_join.top_k(spark.createDataFrame(rows, "id long, vector array<double>, query boolean"), 5).collect()))
+    scores, expected = vectors @ vectors.T, []
+    for q in range(0, 4000, 10):
+        best = [i for i in np.lexsort((np.arange(4000), -scores[q])) if i != q][:5]
+        expected += [(q, r, int(i), int(scores[q, i])) for r, i in enumerate(best, 1)]
+    assert got == expected
+    assert tables[0].mean() < 0.2
+
+
 def test_far_groups_get_no_data():
     pivots = np.array([[10.0, 0], [-10.0, 0]])
     near = [(c, 0.1) for c in (0, 1) for _ in range(4)]
