@@ -19,20 +19,28 @@ def utc_date(time: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
 
 
+def _stretches(rows: DataFrame, keys: list[str], order: list[str], number: str) -> DataFrame:
+    """Join neighbouring rows of equal ``v`` and number what is left from 1."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    new = (F.row_number().over(window) == 1) | ~F.col("v").eqNullSafe(F.lag("v").over(window))
+    numbered = rows.withColumn("new", new).withColumn(number, F.sum(F.col("new").cast("int")).over(window).cast("int"))
+    return numbered.groupBy(*keys, number).agg(
+        F.first("v").alias("v"), F.sum("scrapes").alias("scrapes"), F.min("valid_from").alias("valid_from"))
+
+
 def posting_versions(rows: DataFrame) -> DataFrame:
     """The versions of every job in time order, each with the time it held.
 
     Neighbouring scrapes that agree in all fields form a version; null and
-    ``""`` are one missing value.  Only the scrapes of one job are ordered
-    together.
+    ``""`` are one missing value.  Scrapes are ordered within a job and day;
+    only what changed on each day is then ordered within the job.
     """
-    order = Window.partitionBy("joburl").orderBy(*RECENCY)
     values = F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in VERSION_FIELDS])
-    seen = (rows.where(F.col("joburl").isNotNull()).select("joburl", *RECENCY, values.alias("v"))
-            .withColumn("new", (F.row_number().over(order) == 1) | ~F.col("v").eqNullSafe(F.lag("v").over(order)))
-            .withColumn("version", F.sum(F.col("new").cast("int")).over(order).cast("int")))
-    held = seen.groupBy("joburl", "version").agg(
-        F.first("v").alias("v"), F.count(F.lit(1)).alias("scrapes"), F.min("timestamp").alias("valid_from"))
+    scrapes = rows.where(F.col("joburl").isNotNull()).select(
+        "joburl", utc_date(F.col("timestamp")).alias("day"), *RECENCY, values.alias("v"),
+        F.lit(1).alias("scrapes"), F.col("timestamp").alias("valid_from"))
+    daily = _stretches(scrapes, ["joburl", "day"], RECENCY, "of_day")
+    held = _stretches(daily, ["joburl"], ["day", "of_day"], "version")
     following = F.lead("valid_from").over(Window.partitionBy("joburl").orderBy("version"))
     return held.select("joburl", "version", "v.*", "scrapes", "valid_from", following.alias("valid_to"))
 
