@@ -2,12 +2,15 @@
 
 Each description becomes the set of its 5-word shingles; identical sets are
 collapsed to one representative.  ``bands * rows``
-MinHash values are computed in one aggregation over the exploded shingles
-(each value is a min, so partial aggregation keeps the shuffle at one row per
-document and task).  Documents sharing one band of the signature become
-candidates; every candidate is then verified with its exact Jaccard
+MinHash values are computed in one aggregation over the exploded shingles,
+where the texts already lie by id.  Documents sharing one band of the signature
+become candidates; every candidate is then verified with its exact Jaccard
 similarity, so no reported pair is false and the similarity is exact.
 
+Shingle sets are larger than their texts and hardly compress.  They are
+therefore neither shuffled nor written as a whole: only hashes of them are
+kept, and the sets of candidates are built again from their texts.
+
 With 12 bands of 5 rows a pair at similarity 0.8 becomes a candidate with
 probability 1 - (1 - 0.8^5)^12 > 0.99, and higher similarities more often.
 """
@@ -39,29 +42,28 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = SHINGLE_W
     return with_words.select("id", shingles.alias("shingles"))
 
 
-def minhash_signatures(sets: DataFrame, num_hashes: int) -> DataFrame:
-    """``id, sig``: ``num_hashes`` MinHash values per shingle set."""
-    exploded = sets.select("id", F.explode("shingles").alias("h"))
-    mins = [F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}") for i in range(num_hashes)]
-    sig = exploded.groupBy("id").agg(*mins)
-    return sig.select("id", F.array(*[f"m{i}" for i in range(num_hashes)]).alias("sig"))
+def _set_keys(sets: DataFrame) -> DataFrame:
+    """``id, k1, k2, shingles``: two independent hashes of the array (96 bits) name the set."""
+    return sets.select("id", F.xxhash64("shingles").alias("k1"), F.hash("shingles").alias("k2"), "shingles")
+
 
+def band_buckets(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``id, k1, k2, buckets``: one hash for each band of ``rows`` MinHash values of a shingle set.
 
-def _band_keys(sig: Column, bands: int, rows: int) -> Column:
-    return F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[sig[b * rows + r] for r in range(rows)]).alias("bucket"))
-        for b in range(bands)])
+    No set is empty, so ``explode_outer`` gives the rows of ``explode``, for
+    which the optimizer would build every set once more to test its size.
+    """
+    exploded = _set_keys(sets).select("id", "k1", "k2", F.explode_outer("shingles").alias("h"))
+    mins = [F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}") for i in range(bands * rows)]
+    buckets = [F.xxhash64(F.lit(b), *[f"m{b * rows + r}" for r in range(rows)]) for b in range(bands)]
+    return exploded.groupBy("id", "k1", "k2").agg(*mins).select("id", "k1", "k2", F.array(*buckets).alias("buckets"))
 
 
-def _candidate_pairs(sigs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Pairs of ids sharing at least one band of their signatures."""
-    buckets = sigs.select("id", F.explode(_band_keys(F.col("sig"), bands, rows)).alias("k")).select(
-        "id", "k.band", "k.bucket")
-    a = buckets.select(F.col("id").alias("id_a"), "band", "bucket")
-    b = buckets.select(F.col("id").alias("id_b"), "band", "bucket")
-    return (a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b"))
-            .select("id_a", "id_b").distinct())
+def _candidate_pairs(signed: DataFrame) -> DataFrame:
+    """Pairs of ids sharing at least one bucket."""
+    buckets = signed.select("id", F.explode("buckets").alias("bucket"))
+    a, b = (buckets.select(F.col("id").alias(name), "bucket") for name in ("id_a", "id_b"))
+    return a.join(b, "bucket").where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str = "job_id", text_col: str = "description",
@@ -75,25 +77,25 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str = "job_id", text_col: str
     distinct set.  Representative pairs are then expanded to their members,
     and members of one set pair with each other at similarity 1.
     """
-    # Each set feeds the signatures and the verification, so it is built once.
-    sets = stored(shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col), "shingle-sets")
-    # Identical texts give identical arrays; two independent hashes of the
-    # array (96 bits) name the set without shuffling the arrays themselves.
-    keyed = sets.select("id", "shingles", F.xxhash64("shingles").alias("k1"), F.hash("shingles").alias("k2"))
-    rep_of = keyed.groupBy("k1", "k2").agg(F.min("id").alias("rep"))
-    members = stored(keyed.join(rep_of, ["k1", "k2"]).select("id", "rep", "shingles"), "shingle-members")
-    reps = members.where(F.col("id") == F.col("rep")).select("id", "shingles")
-
-    candidates = _candidate_pairs(minhash_signatures(reps, bands * rows), bands, rows)
-    sa = reps.select(F.col("id").alias("id_a"), F.col("shingles").alias("sa"))
-    sb = reps.select(F.col("id").alias("id_b"), F.col("shingles").alias("sb"))
+    signed = stored(band_buckets(shingle_sets(docs.dropDuplicates([id_col]), id_col, text_col), bands, rows), "shingle-buckets")
+    keys = signed.select("id", "k1", "k2")
+    rep_of = keys.groupBy("k1", "k2").agg(F.min("id").alias("rep"))
+    members = stored(keys.join(rep_of, ["k1", "k2"]).select("id", "rep"), "shingle-members")
+    reps = members.where(F.col("id") == F.col("rep")).select("id")
+    candidates = stored(_candidate_pairs(signed.join(reps, "id")), "shingle-candidates")
+
+    # Where rows of one id differ in their text, the keys find the one whose buckets were compared.
+    wanted = candidates.select(F.explode(F.array("id_a", "id_b")).alias(id_col)).distinct()
+    found = _set_keys(shingle_sets(docs.join(wanted, id_col, "left_semi"), id_col, text_col))
+    sets = stored(found.join(keys, ["id", "k1", "k2"]).dropDuplicates(["id"]).select("id", "shingles"), "shingle-sets")
+    sa = sets.select(F.col("id").alias("id_a"), F.col("shingles").alias("sa"))
+    sb = sets.select(F.col("id").alias("id_b"), F.col("shingles").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))
     sim = (inter / (F.size("sa") + F.size("sb") - inter)).cast("double")
     rep_pairs = (candidates.join(sa, "id_a").join(sb, "id_b")
                  .select("id_a", "id_b", sim.alias("similarity"))
                  .where(F.col("similarity") >= threshold))
 
-    members = members.select("id", "rep")
     ma = members.select(F.col("id").alias("x"), F.col("rep").alias("id_a"))
     mb = members.select(F.col("id").alias("y"), F.col("rep").alias("id_b"))
     across = rep_pairs.join(ma, "id_a").join(mb, "id_b").select("x", "y", "similarity")

@@ -7,11 +7,13 @@ import csv
 import io
 import os
 import random
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from hiresight.operators import feed, sketches
+from hiresight import runtime
+from hiresight.operators import feed, near_duplicates, sketches
 from hiresight.operators.aliases import alias_groups
 from hiresight.operators.export_lines import parse_export_lines
 from hiresight.operators.models import remote_flag_model, salary_estimate_model
@@ -268,6 +270,31 @@ def test_near_duplicates_identical_texts_pair_once_each(spark):
     assert got == [(10, 11, 1.0), (10, 12, 1.0), (10, 13, near), (11, 12, 1.0), (11, 13, near), (12, 13, near)]
 
 
+def test_near_duplicates_write_less_than_their_texts(spark, monkeypatch):
+    # Made-up descriptions of random words, without near copies but for the last two.
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(400))) for i in range(300)]
+    rows += [(300, rows[7][1] + " extra")]
+    written = []
+
+    def stored(df, name):
+        table = runtime.stored(df, name)
+        written.extend(os.path.getsize(urlparse(file).path) for file in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    got = near_duplicate_pairs(spark.createDataFrame(rows, "job_id bigint, description string")).collect()
+    assert [tuple(r) for r in got] == [(7, 300, 396 / 397)]
+    assert sum(written) < sum(len(text) for _, text in rows) / 4
+
+
+def test_near_duplicates_take_one_text_for_each_id(spark):
+    # Made-up descriptions: the rows of id 1 hold two texts, of which one counts.
+    a, b = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    df = spark.createDataFrame([(1, a), (1, b), (2, a + " extra"), (3, b + " extra")], "job_id bigint, description string")
+    assert [tuple(r) for r in near_duplicate_pairs(df).collect()] in ([(1, 2, 56 / 57)], [(1, 3, 56 / 57)])
+
+
 def test_alias_groups_long_chain(spark):
     # Made-up chain of 300 names linked pairwise through 299 pages.
     rows = [(f"n{i:03d}", f"p{i}") for i in range(299)] + [(f"n{i + 1:03d}", f"p{i}") for i in range(299)]
